@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MEMORY = 20
+_MAX_TRIALS = 25
 # A fit ends when its next step promises less than this share of the objective.
 _SMOOTH_TOLERANCE = 1e-7
 _HINGE_TOLERANCE = 2e-5
@@ -63,31 +64,54 @@ def _direction(gradient: np.ndarray, history: deque, shape: Preconditioner, curv
     return -direction
 
 
+def _line_search(
+    point: np.ndarray, direction: np.ndarray, softness: float, here: Evaluation
+) -> Generator[tuple[np.ndarray, float], Evaluation, tuple[float, Evaluation]]:
+    """Find a step length that lowers the objective and flattens its slope; nearly always it is 1."""
+    start_slope = here.gradient @ direction
+    short, at_short, long, at_long, length = 0.0, here, None, None, 1.0
+    for _ in range(_MAX_TRIALS):
+        there = yield point + length * direction, softness
+        if there.objective > here.objective + 1e-4 * length * start_slope:
+            long, at_long = length, there
+        elif there.gradient @ direction < 0.9 * start_slope:
+            short, at_short = length, there
+        else:
+            return length, there
+        if long is None:
+            length *= 4
+            continue
+        # Try where the tangents at both ends cross, which is exactly where a single corner lies.
+        falling, rising = at_short.gradient @ direction, at_long.gradient @ direction
+        mean_slope = (at_long.objective - at_short.objective) / (long - short)
+        length = short + (long - short) * np.clip((rising - mean_slope) / (rising - falling), 1e-3, 0.9)
+    return short, at_short
+
+
 def descend(
-    shape: Preconditioner, c: float, hinge: bool, max_passes: int
+    shape: Preconditioner, c: float, hinge: bool, max_iterations: int
 ) -> Generator[tuple[np.ndarray, float], Evaluation, np.ndarray]:
     """Yield (coefficients, softness) to be evaluated, and finally return the best coefficients."""
     softness, tolerance = (_FIRST_SOFTNESS, _HINGE_TOLERANCE) if hinge else (1.0, _SMOOTH_TOLERANCE)
-    point, history = np.zeros(len(shape.moments)), deque(maxlen=_MEMORY)
-    curvature, length = c / 4, 1.0
+    point, history, curvature = np.zeros(len(shape.moments)), deque(maxlen=_MEMORY), c / 4
     here = yield point, softness
-    for _ in range(max_passes):
+    gain = here.objective
+    for _ in range(max_iterations):
         direction = _direction(here.gradient, history, shape, curvature)
         promise = -here.gradient @ direction
         too_soft = hinge and here.softening_cost > _SOFTENING_TOLERANCE * here.objective
         if too_soft and promise < here.softening_cost / 10:
-            softness *= 0.4
+            softness *= np.clip(0.7 * _SOFTENING_TOLERANCE * here.objective / here.softening_cost, 0.2, 0.6)
             here = yield point, softness
             continue
-        if promise <= tolerance * here.objective:
+        # The promise rests on the last step's curvature, which after a long step may be far off.
+        if max(promise, gain / 100) <= tolerance * here.objective:
             break
-        step = length * direction
-        there = yield point + step, softness
-        if step @ (change := there.gradient - here.gradient) > 0:
-            history.append((step, change))
-            curvature = shape.curvature(step, change)
-        if there.objective <= here.objective - 1e-4 * length * promise:
-            point, here, length = point + step, there, 1.0
-        else:
-            length /= 2
+        length, there = yield from _line_search(point, direction, softness, here)
+        step, change = length * direction, there.gradient - here.gradient
+        point, here, gain = point + step, there, here.objective - there.objective
+        if not step @ change > 0:
+            break
+        history.append((step, change))
+        curvature = shape.curvature(step, change)
     return point

@@ -88,6 +88,8 @@ def frequent_terms(texts: DataFrame, rules: TermRules, tracked: int = _TRACKED_T
         occurrences.withColumn("lane", F.spark_partition_id() % lanes)
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) as sketch"))
+        # Without a grouping key, this merge fails on any partition that has no sketch.
+        .groupBy(F.lit(ALL))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) as (term, count)")
     )

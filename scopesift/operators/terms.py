@@ -1,7 +1,7 @@
 """Terms, vocabularies and TF-IDF vectors."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
 from pyspark.sql import DataFrame, Window
@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 
 from scopesift.functions import vectors
 from scopesift.functions.text import tokenize
+from scopesift.operators.relational import collect_lookup
 from scopesift.settings import TermRules
 
 # No text has the empty term, so it can stand for "any row" in counts and pad an empty vocabulary.
 _NO_TERM = ""
 
 
+def rules_from_table(stop_words: DataFrame) -> TermRules:
+    """The default rules with the stop words in the table's ``word`` column."""
+    words = collect_lookup(stop_words.select("word"), "stop word list")
+    return TermRules(stop_words=tuple(sorted(row.word for row in words)))
+
+
+def _stop_words(rules: TermRules) -> tuple[str, ...]:
+    if rules.stop_words is None:
+        return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+    return rules.stop_words
+
+
 def with_terms(rows: DataFrame, rules: TermRules, text: str = "text_excerpt") -> DataFrame:
     """Add ``terms``: the text's tokens, and the n-grams formed once stop words are gone.
 
@@ -25,7 +38,7 @@ def with_terms(rows: DataFrame, rules: TermRules, text: str = "text_excerpt") ->
     remover = StopWordsRemover(
         inputCol="_words",
         outputCol="_grams1",
-        stopWords=[_NO_TERM, *rules.stop_words],
+        stopWords=[_NO_TERM, *_stop_words(rules)],
         caseSensitive=True,
     )
     rows = remover.transform(rows)
@@ -95,6 +108,7 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, train: DataFrame, rules: TermRules) -> "Vectorizer":
+        rules = replace(rules, stop_words=_stop_words(rules))
         chosen = sorted(vocabulary(train, rules).select("term_index", "term", "idf").collect())
         return cls(rules, tuple(row.term for row in chosen), tuple(row.idf for row in chosen))
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from scopesift.functions.vectors import is_usable
 from scopesift.operators.classifiers import TextClassifier
 from scopesift.operators.embedding import TokenEncoder
-from scopesift.operators.relational import collect_lookup
 from scopesift.operators.sampling import has_valid_label
-from scopesift.operators.terms import Vectorizer
+from scopesift.operators.terms import Vectorizer, rules_from_table
 from scopesift.plans.collect import Captures
 from scopesift.settings import TermRules, TrainingSettings
 from scopesift.sources.tables import read_table
@@ -49,8 +48,7 @@ def usable_vectors(spark: SparkSession, folder: str, *splits: str) -> DataFrame:
 
 
 def term_rules(spark: SparkSession, folder: str) -> TermRules:
-    words = collect_lookup(read_table(spark, folder, "stop_words"), "stop word list")
-    return TermRules(stop_words=tuple(sorted(row.word for row in words)))
+    return rules_from_table(read_table(spark, folder, "stop_words"))
 
 
 def vectorizer(spark: SparkSession, folder: str) -> Vectorizer:

@@ -105,7 +105,8 @@ class TermRules:
     ``min_token_chars=1`` tells them apart.
     """
 
-    stop_words: tuple[str, ...] = ()
+    # None stands for Spark's English list.
+    stop_words: tuple[str, ...] | None = None
     min_token_chars: int = 2
     max_words: int = 2
     vocabulary_size: int = 600

@@ -37,7 +37,7 @@ class Output:
 
     def _versions(self) -> dict[int, str | None]:
         """Every version number in rising order, with its marker or None if it is unfinished."""
-        names = sorted(storage.list_names(self.spark, self.path))
+        names = sorted(storage.list_names(self.spark, self.path, "v[0-9]*"))
         markers = {int(entry[1]): entry[2] for entry in map(_ENTRY.fullmatch, names) if entry}
         return dict(sorted(markers.items()))
 

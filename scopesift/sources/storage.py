@@ -49,12 +49,13 @@ def holds_less_than(spark: SparkSession, path: str, n_bytes: int, max_files: int
     return False
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder of few entries; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The few names in a folder that match a glob; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+    if not filesystem.isDirectory(location):
         return []
-    entries = filesystem.listStatus(location)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = filesystem.listStatus(location, matching)
     return [entries[index].getPath().getName() for index in range(len(entries))]
 
 

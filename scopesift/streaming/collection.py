@@ -7,7 +7,6 @@ from scopesift.functions.urls import response_error, succeeded
 from scopesift.operators import crawl, downloads, pages
 from scopesift.operators.relational import broadcast_if_small, latest_per
 from scopesift.settings import CrawlRules
-from scopesift.sources.storage import checkpoint
 from scopesift.sources.stores import Store, pdf_store, with_fingerprint
 from scopesift.sources.tables import SCHEMAS
 from scopesift.streaming.job import StreamJob

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from scopesift.sources.stores import Store
+
 # Without a watermark state only grows, so it is kept on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,8 +77,15 @@ class StreamJob(ABC):
         """Look for new rows every ``interval``, such as '1 minute'; without one, until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        progress = f"{self.output}/checkpoints/{type(self).__name__}"
         with _defaults(stream.sparkSession, _STATE_SETTINGS):
-            return writer.foreachBatch(self.apply).start(checkpointLocation=f"{self.output}/checkpoint")
+            return writer.foreachBatch(self.apply).start(checkpointLocation=progress)
+
+    def compact(self) -> None:
+        """Fold the upserts of each store into one version. Call it while the stream isn't running."""
+        for member in vars(self).values():
+            if isinstance(member, Store):
+                member.compact()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
