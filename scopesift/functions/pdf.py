@@ -24,7 +24,7 @@ _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 
 
 def simple_pages(data: bytes) -> list[str]:
-    """Read a plain PDF: a classic cross-reference table, WinAnsi text, one ``Tj`` string per line.
+    """Read a plain PDF: a classic xref table, WinAnsi text, one ``Tj`` string per line.
 
     This needs no library. Files that place text in other ways are refused rather than read as
     blank; ``layout_extractor`` handles them.
@@ -49,7 +49,7 @@ def simple_pages(data: bytes) -> list[str]:
 
 def _object_offsets(table: bytes) -> dict[int, int]:
     if not table.lstrip().startswith(b"xref"):
-        raise ValueError("no classic cross-reference table")
+        raise ValueError("no classic xref table")
     offsets, number = {}, 0
     for first, _, kind in _XREF_LINE.findall(table):
         if kind == b"n":

@@ -1,6 +1,7 @@
 """Decoding, cleaning and tokenising text."""
 
 import operator
+import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -44,20 +45,26 @@ def _lower(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit(MISSING_TEXT)))
 
 
+def _without_punctuation(text: Column) -> Column:
+    # Java steps over a class of characters listed one by one five times faster than it tests each
+    # against the Unicode categories, so the common ones are skipped first.
+    common = string.ascii_lowercase + string.digits + r" \n"
+    return F.regexp_replace(text, f"([{common}]*[{WORD}{SPACE}]?)[^{WORD}{SPACE}]*", "$1")
+
+
 def normalize(text: Column) -> Column:
     """Lower-case, strip, collapse white space, then delete all but word characters and spaces.
 
     Punctuation is deleted rather than spaced, so 'Scope-3' gives 'scope3' and 'a - b' keeps both
     of its spaces.
     """
-    collapsed = F.regexp_replace(strip(_lower(text)), f"[{SPACE}]+", " ")
-    return F.regexp_replace(collapsed, f"[^a-z {WORD}]+", "")
+    return _without_punctuation(F.regexp_replace(strip(_lower(text)), f"[{SPACE}]+", " "))
 
 
 def tokenize(text: Column, min_chars: int = 1) -> Column:
     """The pieces of ``normalize(text)`` between spaces that have at least ``min_chars``."""
-    words_only = F.regexp_replace(_lower(text), f"[^a-z {WORD}{SPACE}]+", "")
-    return F.regexp_extract_all(words_only, F.lit(f"[a-z{WORD}]{{{min_chars},}}"), 0)
+    token = F.lit(f"[a-z{WORD}]{{{min_chars},}}")
+    return F.regexp_extract_all(_without_punctuation(_lower(text)), token, 0)
 
 
 def join_pages(page_texts: Column) -> Column:

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scopesift.functions.scores import sigmoid
+from scopesift.operators.relational import join_lookup
 from scopesift.sources.storage import checkpoint
 
 # Scores are pooled when their distances from the group's median agree to one part in this many.
@@ -15,65 +16,71 @@ _RESOLUTION = 1 << 14
 _MAX_NEWTON_STEPS = 200
 
 
-def _fit_sigmoid(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """The (slope, offset) of least cross-entropy against the smoothed labels, by Newton's method."""
-    positives, negatives = counts[labels == 1].sum(), counts[labels == 0].sum()
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    shares = counts / counts.sum()
-    slope, offset = 0.0, np.log(shares @ targets / (shares @ (1 - targets)))
-    if scores.min() == scores.max():
-        return slope, offset
-    scale = np.abs(scores).max()
-    scores = scores / scale
+def _fit_histograms(histograms: pa.Array) -> pa.Array:
+    """Each histogram's (slope, offset) of least cross-entropy against its smoothed labels.
+
+    Newton's method runs on all histograms at once: every array has one entry per pool.
+    """
+    sizes = pc.list_value_length(histograms).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    scores, labels, counts = (field.to_numpy() for field in histograms.flatten().flatten())
+
+    def total(values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        return np.repeat(combine.reduceat(values, starts), sizes)
 
-    def loss(log_odds: np.ndarray) -> float:
-        return shares @ (np.logaddexp(0, log_odds) - targets * log_odds)
+    def loss(log_odds: np.ndarray) -> np.ndarray:
+        return total(shares * (np.logaddexp(0, log_odds) - targets * log_odds))
 
+    positives, negatives = total(counts * labels), total(counts * (1 - labels))
+    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    shares = counts / total(counts)
+    varies = total(scores, np.minimum) < total(scores, np.maximum)
+    scale = np.where(varies, total(np.abs(scores), np.maximum), np.inf)
+    scores = scores / scale
+    slope, offset = np.zeros(len(scores)), np.log(total(shares * targets) / total(shares * (1 - targets)))
     for _ in range(_MAX_NEWTON_STEPS):
         log_odds = slope * scores + offset
         fitted = np.exp(-np.logaddexp(0, -log_odds))
         errors, curvature = shares * (fitted - targets), shares * (fitted * (1 - fitted) + 1e-14)
         # Measured from this pivot, slope and offset don't interact and are solved for separately.
-        pivot = curvature @ scores / curvature.sum()
-        slope_step = errors @ (scores - pivot) / (curvature @ (scores - pivot) ** 2)
-        offset_step = errors.sum() / curvature.sum() - pivot * slope_step
-        change, length, ceiling = slope_step * scores + offset_step, 1.0, loss(log_odds) + 1e-14
-        while loss(log_odds - length * change) > ceiling:
-            length /= 2
+        pivot = total(curvature * scores) / total(curvature)
+        spread = np.where(varies, total(curvature * (scores - pivot) ** 2), 1.0)
+        slope_step = total(errors * (scores - pivot)) / spread
+        offset_step = total(errors) / total(curvature) - pivot * slope_step
+        change, length = slope_step * scores + offset_step, np.ones(len(scores))
+        ceiling = loss(log_odds) + 1e-14
+        while (worse := loss(log_odds - length * change) > ceiling).any():
+            length[worse] /= 2
         slope, offset = slope - length * slope_step, offset - length * offset_step
-        if np.abs(change).max() < 1e-7:
+        if np.abs(change).max(initial=0) < 1e-7:
             break
-    return slope / scale, offset
+    return pa.StructArray.from_arrays([(slope / scale)[starts], offset[starts]], ["slope", "offset"])
 
 
 def fit_sigmoids(held_out: DataFrame, group: str) -> DataFrame:
     """(group, center, slope, offset) from rows with a finite ``score`` and a ``label`` of 0 or 1.
 
     A group of any size is first reduced, by ordinary aggregation, to a histogram whose size depends
-    only on how many orders of magnitude its scores span. Only that histogram goes to one task.
+    only on how many orders of magnitude its scores span. Only that histogram is gathered in one row.
     """
-
-    def fit(key: tuple[pa.Scalar, ...], pools: pa.Table) -> pa.Table:
-        columns = (pools[name].to_numpy() for name in ("half_distance", "label", "count"))
-        slope, offset = _fit_sigmoid(*columns)
-        fitted = {"slope": [slope / 2], "offset": [offset]}
-        return pa.table({group: [key[0]], "center": [key[1]]} | fitted)
-
-    held_out = checkpoint(held_out.select(group, "label", "score"))
-    centers = held_out.groupBy(group).agg(F.percentile_approx("score", 0.5, 100).alias("center"))
-    fields = StructType.fromDDL("center double, slope double, offset double").fields
+    held_out = checkpoint(held_out.groupBy(group, "label", "score").count())
+    # An approximate median may come out otherwise when a task is retried, so it is fixed here.
+    centers = checkpoint(held_out.groupBy(group).agg(F.percentile_approx("score", 0.5, 100).alias("center")))
+    fit = F.arrow_udf(_fit_histograms, "slope double, offset double")
     return (
-        held_out.join(centers, group)
+        join_lookup(held_out, centers, [group], spread="score")
         .withColumn("half_distance", F.expr("score / 2 - center / 2"))
         .withColumn("magnitude", F.expr(f"floor(ln(abs(half_distance)) * {_RESOLUTION})"))
         .withColumn("pool", F.expr(f"nvl(signum(half_distance) * exp(magnitude / {_RESOLUTION}), 0)"))
         .groupBy(group, "center", "label", "pool")
         .agg(
-            F.count("*").alias("count"),
-            F.expr("nvl(pool * avg(try_divide(half_distance, pool)), 0) as half_distance"),
+            F.sum("count").alias("count"),
+            F.expr("nvl(pool * (sum(count * try_divide(half_distance, pool)) / sum(count)), 0) as mean"),
         )
         .groupBy(group, "center")
-        .applyInArrow(fit, StructType([held_out.schema[group], *fields]))
+        .agg(F.collect_list(F.struct("mean", "label", "count")).alias("histogram"))
+        .withColumn("fit", fit("histogram"))
+        .selectExpr(group, "center", "fit.slope / 2 as slope", "fit.offset")
     )
 
 
@@ -84,8 +91,8 @@ def calibrated(
     return sigmoid((score / 2 - center / 2) * slope * 2 + offset)
 
 
-def calibrate(held_out: DataFrame, rows: DataFrame, group: str) -> DataFrame:
-    """Add ``probability`` to the rows of every group that has held-out rows to fit on."""
+def calibrate(held_out: DataFrame, rows: DataFrame, group: str, key: str) -> DataFrame:
+    """Add ``probability`` to the rows, told apart by ``key``, of each group with held-out rows."""
     probability = calibrated(*map(F.col, ("score", "center", "slope", "offset")))
-    joined = rows.join(fit_sigmoids(held_out, group), group)
+    joined = join_lookup(rows, checkpoint(fit_sigmoids(held_out, group)), [group], spread=key)
     return joined.select(*rows.columns, probability.alias("probability"))

@@ -69,7 +69,7 @@ def blank_on_error(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def label_files(files: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
-    """``excerpt_files`` with label and reason, which judge the excerpt alone."""
+    """``excerpt_files`` with label and reason, which come from the excerpt alone."""
     labeled = with_rule_label(excerpt_files(files, rules).drop("text"), rules.lexicon)
     return blank_on_error(labeled, "label", "reason")
 

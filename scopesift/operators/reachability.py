@@ -1,14 +1,17 @@
 """Breadth-first search over directory paging and links between companies, to any depth."""
 
+import itertools
+from collections import defaultdict, deque
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.functions.urls import succeeded
 from scopesift.operators import links
 from scopesift.operators.crawl import seed_urls
-from scopesift.operators.relational import MAX_BROADCAST_BYTES, size_in_bytes
+from scopesift.operators.relational import broadcast_if_small
 from scopesift.settings import CrawlRules
 from scopesift.sources.storage import checkpoint
 
@@ -32,38 +35,49 @@ def _edges(sites: DataFrame, fetches: DataFrame, rules: CrawlRules) -> DataFrame
     )
 
 
-def _union(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, levels)
+def _search_small_site(edges: pa.Table) -> pa.Table:
+    """(site_id, url, steps) of what a site's few remaining edges reach from its frontier."""
+    targets = defaultdict(list)
+    for source, url in zip(edges["source"].to_pylist(), edges["url"].to_pylist()):
+        targets[source].append(url)
+    steps = dict.fromkeys(edges["url"].filter(edges["from_frontier"]).to_pylist(), 1)
+    pending = deque(steps)
+    while pending:
+        source = pending.popleft()
+        for url in targets[source]:
+            if url not in steps:
+                steps[url] = steps[source] + 1
+                pending.append(url)
+    urls, counts = pa.array(list(steps), pa.string()), pa.array(list(steps.values()), pa.int32())
+    return pa.table({"site_id": edges["site_id"][: len(steps)], "url": urls, "steps": counts})
 
 
 def reachable_pages(
-    sites: DataFrame,
-    fetches: DataFrame,
-    rules: CrawlRules = CrawlRules(),
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules(), max_task_edges: int = 20_000
 ) -> DataFrame:
     """(site_id, url, depth, captured) for every page that links lead to from the site's seeds.
 
-    Link graphs have a few huge levels and then a long tail of tiny ones. While the recently
-    reached pages are few, they are broadcast, and a step scans the edges without shuffling them.
-    Once they outgrow the limit, all edges into them are dropped for good, which both shrinks the
-    graph and lets the search forget those pages. Every level is checkpointed.
+    The search advances a level at a time by joins. Each level drops the edges into the pages just
+    reached, so the graph shrinks and no list of visited pages is needed. Link graphs end in a long
+    tail of tiny levels; to spare a job for each, a site is finished by one task as soon as no more
+    than ``max_task_edges`` of its edges are left.
     """
-    edges = checkpoint(_edges(sites, fetches, rules))
-    frontier = checkpoint(seed_urls(sites, rules).select(*_PAGE))
-    levels, recent, recent_bytes = [frontier], [], 0
-    while n_bytes := size_in_bytes(frontier):
-        recent.append(frontier)
-        recent_bytes += n_bytes
-        sources = frontier.withColumnRenamed("url", "source")
-        if recent_bytes <= max_broadcast_bytes:
-            unseen = edges.join(F.broadcast(_union(recent)), _PAGE, "left_anti")
-            sources = F.broadcast(sources)
-        else:
-            unseen = edges = checkpoint(edges.join(_union(recent), _PAGE, "left_anti"))
-            recent, recent_bytes = [], 0
-        reached = unseen.join(sources, ["site_id", "source"], "left_semi")
-        frontier = checkpoint(reached.select(*_PAGE).distinct())
-        levels.append(frontier)
-    pages = _union([level.withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels)])
-    return links.with_captured(pages, fetches).select(*_PAGE, "depth", "captured")
+    edges, reached, found = _edges(sites, fetches, rules), seed_urls(sites, rules).select(*_PAGE), []
+    for depth in itertools.count():
+        frontier = broadcast_if_small(reached)
+        sources = frontier.selectExpr("site_id", "url as source", "true as from_frontier")
+        edges = edges.join(frontier, _PAGE, "left_anti").join(sources, ["site_id", "source"], "left")
+        edges = checkpoint(edges)
+        large = broadcast_if_small(edges.groupBy("site_id").count().where(F.col("count") > max_task_edges))
+
+        small = edges.join(large, "site_id", "left_anti").groupBy("site_id")
+        tails = small.applyInArrow(_search_small_site, "site_id bigint, url string, steps int")
+        level = reached.withColumn("steps", F.lit(0)).union(tails)
+        found.append(level.select(*_PAGE, (F.col("steps") + depth).alias("depth")))
+
+        edges = edges.join(large, "site_id", "left_semi")
+        reached = checkpoint(edges.where("from_frontier").select(*_PAGE).distinct())
+        edges = edges.where("from_frontier is null").drop("from_frontier")
+        if reached.isEmpty():
+            break
+    return links.with_captured(reduce(DataFrame.union, found), fetches).select(*_PAGE, "depth", "captured")

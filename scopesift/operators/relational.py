@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from scopesift.errors import InputError
 from scopesift.sources.storage import checkpoint
@@ -14,6 +14,8 @@ from scopesift.sources.storage import checkpoint
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LOOKUP_ROWS = 500_000
 
+_MIN_SALTS = 256
+
 
 def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by ``order``.
@@ -25,11 +27,21 @@ def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes. The elements of an array count as numbers."""
+    match kind:
+        case StructType():
+            return " + ".join(["8L", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+        case ArrayType():
+            return f"8L * (2 + nvl(array_size({value}), 0))"
+        case StringType() | BinaryType():
+            return f"8L + nvl(octet_length({value}), 0)"
+    return "8L"
+
+
 def size_in_bytes(rows: DataFrame) -> int:
-    """The memory that rows of numbers and strings take in a join; 0 only if there are none."""
-    strings = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    parts = [f"{8 + 8 * len(rows.columns)}L", *(f"nvl(octet_length(`{s}`), 0)" for s in strings)]
-    return rows.selectExpr(f"nvl(sum({' + '.join(parts)}), 0)").first()[0]
+    """About how much memory the rows take in a join; 0 only if there are none."""
+    return rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -42,6 +54,23 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size_in_bytes(rows) <= max_bytes else rows.hint("merge")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Inner-join rows, most of which may share one key, with a lookup that has few rows per key.
+
+    A lookup that measures small is broadcast. Otherwise each key's rows are salted by their
+    ``spread`` column, and a lookup row is copied once for each salt that its key occurs with. Both
+    inputs may be read twice.
+    """
+    if size_in_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(key))
+    n_salts = rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), max(n_salts, _MIN_SALTS)))
+    copies = salted.select(*key, "_salt").distinct().join(lookup.hint("merge"), list(key))
+    return salted.join(copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
 def collect_lookup(rows: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
     """Fetch a table that is part of a model, such as its stop words, refusing an oversized one."""
     found = rows.limit(max_rows + 1).collect()

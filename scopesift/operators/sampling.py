@@ -53,19 +53,20 @@ def draw_per_class(
     A class with enough rows is drawn without replacement. A smaller one has all its draws made with
     replacement, by joining each draw to the row whose rank it picked.
     """
-    if n_draws:
-        require_both_labels(sizes)
-    sample = rows.limit(0).withColumn("draw_no", F.lit(0).cast("bigint"))
-    for label in LABELS if n_draws else ():
-        members = rows.where(F.col("label") == label)
-        ranked = with_random_rank(members, [key], ["label"], seed, "sample", limit=n_draws)
-        if sizes[label] >= n_draws:
-            drawn = ranked.withColumn("draw_no", F.col("rank") + 1)
-        else:
-            picks = rows.sparkSession.range(1, n_draws + 1).toDF("draw_no")
-            rank = random_below(sizes[label], seed, f"pick {label}", "draw_no")
-            drawn = picks.withColumn("rank", rank).join(ranked, "rank")
-        sample = sample.union(drawn.select(*sample.columns))
+    if not n_draws:
+        return rows.limit(0).withColumn("draw_no", F.lit(0).cast("bigint"))
+    require_both_labels(sizes)
+
+    def ranked(*labels: int) -> DataFrame:
+        members = rows.where(F.col("label").isin(*labels))
+        return with_random_rank(members, [key], ["label"], seed, "sample", limit=n_draws)
+
+    ample = [label for label in LABELS if sizes[label] >= n_draws]
+    sample = ranked(*ample).select(*rows.columns, (F.col("rank") + 1).alias("draw_no"))
+    for label in sorted(set(LABELS) - set(ample)):
+        picks = rows.sparkSession.range(1, n_draws + 1).toDF("draw_no")
+        picks = picks.withColumn("rank", random_below(sizes[label], seed, f"pick {label}", "draw_no"))
+        sample = sample.union(picks.join(ranked(label), "rank").select(*sample.columns))
     return sample
 
 

@@ -69,8 +69,7 @@ def _without_text(pdfs: Store, texts: Store) -> DataFrame:
     """The current PDFs that no stored text was made from."""
     done = texts.read().where("download_id is not null")
     pending = pdfs.read().select("download_id").join(done, "download_id", "left_anti")
-    found = pdfs.history().join(broadcast_if_small(pending), "download_id", "left_semi")
-    return found.select("filename", "download_id", "url", "content")
+    return pdfs.history(broadcast_if_small(pending)).select("filename", "download_id", "url", "content")
 
 
 def collect(

@@ -90,4 +90,4 @@ def calibrate_svm_scores(spark: SparkSession, folder: str) -> DataFrame:
     margins = _log(spark, folder).where((F.col("model") == SVM) & is_finite(F.col("score")))
     held_out = margins.where("stage = 'cv'").where(has_valid_label())
     final = run_logs.once_each(margins.where("stage = 'final'"), "run_id", "score")
-    return calibrate(run_logs.once_each(held_out, "run_id", "label", "score"), final, "run_id")
+    return calibrate(run_logs.once_each(held_out, "run_id", "label", "score"), final, "run_id", "log_id")

@@ -51,9 +51,23 @@ class Store:
             return local_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*folders)
 
-    def history(self) -> DataFrame:
-        """All stored rows, superseded ones too. Unlike ``read``, this never shuffles."""
-        return self._scan(self.output.live())
+    def _rows(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
+        """The rows in the folders that agree with ``matching``, each with the path of its ``_file``."""
+        rows = self._scan(folders)
+        if not folders:
+            return rows
+        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        if matching is None:
+            return rows
+        if len(folders) > 1:
+            # A pass over the matched columns alone finds the few files whose documents are needed.
+            hits = rows.join(matching, matching.columns, "left_semi").select("_file").distinct()
+            rows = rows.where(F.col("_file").isin([hit["_file"] for hit in hits.collect()]))
+        return rows.join(matching, matching.columns, "left_semi")
+
+    def history(self, matching: DataFrame | None = None) -> DataFrame:
+        """All stored rows, superseded ones too, or those that agree with ``matching``'s columns."""
+        return self._rows(self.output.live(), matching).select(*self.schema.names)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The winning row of each key, or of the keys that agree with ``matching``'s columns.
@@ -62,14 +76,10 @@ class Store:
         doesn't use are pruned before the shuffle.
         """
         folders = self.output.live()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("bigint")
-            rows = rows.withColumn("_version", version)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = self._rows(folders, matching)
         if len(folders) > 1:
-            contest = Window.partitionBy(*self.key).orderBy(*self.prefer, F.desc("_version"))
+            version = F.regexp_extract("_file", r"/v(\d+)/[^/]+$", 1).cast("bigint")
+            contest = Window.partitionBy(*self.key).orderBy(*self.prefer, version.desc())
             rows = rows.withColumn("_place", F.row_number().over(contest)).where("_place = 1")
         return rows.select(*self.schema.names)
 

@@ -49,7 +49,7 @@ def _table_path(spark: SparkSession, folder: str, name: str) -> str:
 def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = storage.holds_less_than(spark, path, cores * _SMALLEST_SPLIT_BYTES * 3 // 4, cores)
+    is_small = storage.holds_less_than(spark, path, cores * _SMALLEST_SPLIT_BYTES // 2, cores)
     return table.repartition(cores) if is_small else table
 
 
@@ -71,6 +71,7 @@ def stream_table(
     path = _table_path(spark, folder, name)
     # File streams take a folder or a pattern, so a single file is named by a pattern.
     source = re.sub(r"(.)\Z", r"[\1]", path) if storage.is_file(spark, path) else path
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    # By default a file that is a week older than the newest one would be passed over.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    stream = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(source)
     return _spread_if_small(stream, path) if spread else stream

@@ -89,7 +89,7 @@ class ReportAssembly(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.pages.upsert(batch.dropDuplicates(["record_id"]))
         touched = broadcast_if_small(arrived.select("filename").distinct())
-        records = self.pages.history().join(touched, "filename", "left_semi")
+        records = self.pages.history(touched)
         n_records = records.groupBy("filename").agg(F.count_distinct("record_id").alias("n_records"))
         self.reports.upsert(
             pages.assemble_reports(records)

@@ -12,7 +12,7 @@ from tests.support import load, sql_records
 
 
 def pdf_pages(data: bytes | None) -> list[str] | None:
-    """Read a PDF by searching for its objects, without the cross-reference table."""
+    """Read a PDF by searching for its objects, without the xref table."""
     if not data or not data.startswith(b"%PDF-") or not data.rstrip().endswith(b"%%EOF"):
         return None
 

@@ -68,7 +68,7 @@ def test_calibration_of_huge_shifted_separable_and_extreme_groups(spark):
     table = local_table(spark, rows, "name string, label int, score double")
     fits = {name: fitted_sigmoid(*pair) for name, pair in groups.items()}
     fits["extreme"] = lambda score: 0.75 if score > 0 else 0.25
-    found = calibrate(table, table, "name").collect()
+    found = calibrate(table, table, "name", key="score").collect()
     assert len(found) == len(rows)
     assert [row.probability for row in found] == pytest.approx([fits[r.name](r.score) for r in found], abs=1e-7)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
-from scopesift.operators.relational import broadcast_if_small, collect_lookup, local_table
+from scopesift.operators.relational import broadcast_if_small, collect_lookup, join_lookup, local_table
 from scopesift.sources.folders import read_folder
 from scopesift.sources.outputs import Output
 from scopesift.sources.storage import scratch_folder, shared_folder
@@ -95,6 +95,15 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(other.join(broadcast_if_small(names, 100), "name"))
 
 
+@pytest.mark.parametrize("max_bytes", [0, 10_000])
+def test_a_lookup_join_spreads_a_hot_key_if_it_cannot_broadcast(spark, max_bytes):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 7) as key", "id")
+    lookup = spark.range(5).selectExpr("id as key", "struct(array(id, id)) as found")
+    joined = join_lookup(rows, lookup, ["key"], spread="id", max_bytes=max_bytes)
+    assert ("_salt" in physical_plan(joined)) == (max_bytes == 0)
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
+
+
 def test_an_oversized_lookup_is_refused(spark):
     with pytest.raises(InputError, match="more than 5 rows"):
         collect_lookup(spark.range(6), "list", max_rows=5)
