@@ -1,13 +1,17 @@
 """Distance kernels that a task runs on one block of vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _QUERY_TILE = 256
 _POINT_TILE = 2048
 _TILE_VALUES = 1 << 20
+# Single precision can't tell squared distances below this from 0.
+_UNDERFLOW = 1e-30
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
     return np.maximum(squares, 0.0)
 
@@ -22,7 +26,7 @@ def nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     origin = np.median(centers, axis=0)
     centers = centers - origin
     tiles = row_tiles(len(vectors), len(centers))
-    return np.concatenate([squared_distances(vectors[t] - origin, centers).argmin(1) for t in tiles])
+    return np.concatenate([_squared_distances(vectors[t] - origin, centers).argmin(1) for t in tiles])
 
 
 def cell_distances(vectors: np.ndarray, centers: np.ndarray, home: int) -> np.ndarray:
@@ -37,36 +41,37 @@ def cell_distances(vectors: np.ndarray, centers: np.ndarray, home: int) -> np.nd
     return lengths * (0.5 - 1e-6) - along - 1e-6 * np.linalg.norm(offsets, axis=1)[:, None]
 
 
-def _close_pairs(queries: np.ndarray, points: np.ndarray, n: int, radius: np.ndarray):
+def _close_pairs(queries: np.ndarray, points: np.ndarray, n: int, radius: np.ndarray) -> Iterator[np.ndarray]:
     """Yield index pairs that include each query's ``n`` nearest points within its radius.
 
-    Squared distances come from single-precision matrix products. Every threshold is widened by a
-    bound on their rounding error, so no true neighbour and no tie is lost.
+    Squared distances come from single-precision matrix products, which are off by at most ``error``
+    times the squared lengths of the two vectors. Taking that much off makes them lower bounds, so no
+    true neighbour and no tie is lost.
     """
     origin = np.median(points[:_QUERY_TILE], axis=0)
     queries, points = queries - origin, points - origin
     scale = max(np.abs(queries).max(initial=0), np.abs(points).max(initial=0)) or 1.0
     queries, points = queries / scale, points / scale
-    query_norms, point_norms = (queries**2).sum(axis=1), (points**2).sum(axis=1)
-    left = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32)
-    right = np.column_stack([-2 * points, point_norms]).astype(np.float32)
-    rounding = (left.shape[1] + 4) * float(np.finfo(np.float32).eps)
-    error = rounding * (query_norms + point_norms.max()) + 1e-30
-    # A product is the squared distance less the query's own squared length.
-    limit = (radius / scale) ** 2 - query_norms + error
+    query_squares, point_squares = (queries**2).sum(axis=1), (points**2).sum(axis=1)
+    error = (points.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    left = np.column_stack([queries, np.ones(len(queries)), (1 - error) * query_squares]).astype(np.float32)
+    right = np.column_stack([-2 * points, (1 - error) * point_squares, np.ones(len(points))]).astype(np.float32)
+    limit = (radius / scale) ** 2 + _UNDERFLOW
 
     for first in range(0, len(queries), _QUERY_TILE):
         tile = slice(first, first + _QUERY_TILE)
         pairs = []
         for start in range(0, len(points), _POINT_TILE):
-            products = left[tile] @ right[start : start + _POINT_TILE].T
-            hits = np.flatnonzero(products.min(axis=1) <= limit[tile])
-            products, hits = products[hits], hits + first
-            if products.shape[1] >= n:
-                nth = np.partition(products, n - 1, axis=1)[:, n - 1]
-                limit[hits] = np.minimum(limit[hits], nth + 2 * error[hits])
-            close = np.flatnonzero(products <= limit[hits, None].astype(np.float32))
-            rows, columns = np.divmod(close, products.shape[1])
+            bounds = left[tile] @ right[start : start + _POINT_TILE].T
+            hits = np.flatnonzero(bounds.min(axis=1) <= limit[tile])
+            bounds, hits = bounds[hits], hits + first
+            if bounds.shape[1] >= n:
+                # A near point is not much longer than the query, which caps what was taken off.
+                nth = np.partition(bounds, n - 1, axis=1)[:, n - 1]
+                at_most = (nth + 6 * error * query_squares[hits] + _UNDERFLOW) / (1 - 4 * error)
+                limit[hits] = np.minimum(limit[hits], at_most)
+            close = np.flatnonzero(bounds <= limit[hits, None].astype(np.float32))
+            rows, columns = np.divmod(close, bounds.shape[1])
             pairs.append(np.stack([hits[rows], columns + start]))
         yield np.concatenate(pairs, axis=1)
 

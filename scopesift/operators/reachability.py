@@ -53,7 +53,7 @@ def _search_small_site(edges: pa.Table) -> pa.Table:
 
 
 def reachable_pages(
-    sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules(), max_task_edges: int = 20_000
+    sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules(), max_task_edges: int = 50_000
 ) -> DataFrame:
     """(site_id, url, depth, captured) for every page that links lead to from the site's seeds.
 
@@ -62,7 +62,9 @@ def reachable_pages(
     tail of tiny levels; to spare a job for each, a site is finished by one task as soon as no more
     than ``max_task_edges`` of its edges are left.
     """
-    edges, reached, found = _edges(sites, fetches, rules), seed_urls(sites, rules).select(*_PAGE), []
+    edges = _edges(sites, fetches, rules)
+    reached = seed_urls(sites, rules).select(*_PAGE)
+    found = []
     for depth in itertools.count():
         frontier = broadcast_if_small(reached)
         sources = frontier.selectExpr("site_id", "url as source", "true as from_frontier")

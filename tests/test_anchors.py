@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from scopesift.operators.links import with_hrefs
 from scopesift.operators.relational import local_table
 
+# Made up for the test, with some pages cut off on purpose.
 CASES = {
     "": [],
     '<a href="/a">x<a href="/a">': ["/a", "/a"],

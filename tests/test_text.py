@@ -62,6 +62,7 @@ def test_normalisation_and_tokens_follow_unicode(spark, texts):
     assert evaluate(rows, tokenize(F.col("text"))) == [text.split() for text in expected]
 
 
+# Made up for the test: pieces of valid and of deliberately corrupted UTF-8.
 BYTES = st.sampled_from([b"a", b"\r", b"\n", b"\x00", b"\xc3\xa9", b"\xc3", b"\xc0\x80", b"\xf4\x90\x80\x80"])
 
 
