@@ -53,6 +53,7 @@ _OPTIONS = {
     "--model": {"required": True, "help": "saved model folder, or .parquet table of coefficients"},
     "--stop-words": {"help": "Parquet table with a word column (default: Spark's English list)"},
     "--encoder": {"help": ".parquet table of token vectors, or folder of an ONNX transformer"},
+    "--embedding-width": {"type": int, "default": TrainingSettings.embedding_width, "help": "of an embedding column"},
     "--layout": {"action": "store_true", "help": "read arbitrary PDFs, with pdfplumber"},
     "--approximate": {"action": "store_true", "help": "oversample from approximate neighbours"},
     "--compact": {"action": "store_true", "help": "then fold each store into a single version"},
@@ -84,8 +85,12 @@ def _encoder(spark: SparkSession, args: Namespace) -> Encoder | None:
 
 
 def _training_settings(spark: SparkSession, args: Namespace) -> TrainingSettings:
-    terms = _term_rules(spark, args)
-    return TrainingSettings(terms=terms, exact_neighbors=not args.approximate, seed=args.seed)
+    return TrainingSettings(
+        terms=_term_rules(spark, args),
+        exact_neighbors=not args.approximate,
+        embedding_width=args.embedding_width,
+        seed=args.seed,
+    )
 
 
 def _model(spark: SparkSession, args: Namespace) -> Classifier:
@@ -208,7 +213,7 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     return {"rows": n_rows, "table": output.current()}
 
 
-_LEARNING = "--stop-words --encoder --approximate --seed"
+_LEARNING = "--stop-words --encoder --embedding-width --approximate --seed"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], dict], str]] = {
     "collect": (_collect, "--tables --output --layout --run --compact"),
     "extract": (_extract, "--pdfs --output --layout --run"),

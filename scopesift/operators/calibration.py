@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scopesift.functions.scores import sigmoid
 from scopesift.operators.relational import join_lookup
-from scopesift.sources.storage import checkpoint
+from scopesift.scratch import checkpoint
 
 # Scores are pooled when their distances from the group's median agree to one part in this many.
 # A pool stands at its mean, so the fit moves only by the square of that: about one part in 1e9.
@@ -68,7 +68,7 @@ def fit_sigmoids(held_out: DataFrame, group: str) -> DataFrame:
     centers = checkpoint(held_out.groupBy(group).agg(F.percentile_approx("score", 0.5, 100).alias("center")))
     fit = F.arrow_udf(_fit_histograms, "slope double, offset double")
     return (
-        join_lookup(held_out, centers, [group], spread="score")
+        join_lookup(held_out, centers, [group], spread=["score"])
         .withColumn("half_distance", F.expr("score / 2 - center / 2"))
         .withColumn("magnitude", F.expr(f"floor(ln(abs(half_distance)) * {_RESOLUTION})"))
         .withColumn("pool", F.expr(f"nvl(signum(half_distance) * exp(magnitude / {_RESOLUTION}), 0)"))
@@ -94,5 +94,5 @@ def calibrated(
 def calibrate(held_out: DataFrame, rows: DataFrame, group: str, key: str) -> DataFrame:
     """Add ``probability`` to the rows, told apart by ``key``, of each group with held-out rows."""
     probability = calibrated(*map(F.col, ("score", "center", "slope", "offset")))
-    joined = join_lookup(rows, checkpoint(fit_sigmoids(held_out, group)), [group], spread=key)
+    joined = join_lookup(rows, checkpoint(fit_sigmoids(held_out, group)), [group], spread=[key])
     return joined.select(*rows.columns, probability.alias("probability"))

@@ -13,8 +13,8 @@ from scopesift.functions.distances import cell_distances, nearest_center, row_ti
 from scopesift.functions.draws import random_fraction
 from scopesift.functions.vectors import to_matrix
 from scopesift.operators.relational import local_table
+from scopesift.scratch import checkpoint
 from scopesift.settings import SEED
-from scopesift.sources.storage import checkpoint
 
 _MAX_MATRIX_VALUES = 1 << 22
 _SAMPLE_PER_CELL = 32

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from scopesift.functions import urls
 from scopesift.operators import links
+from scopesift.operators.relational import join_lookup
+from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
-from scopesift.sources.storage import checkpoint
 
 
 def _directory_pages(rules: CrawlRules) -> list[dict]:
@@ -39,13 +40,10 @@ def company_listings(sites: DataFrame, fetches: DataFrame, rules: CrawlRules) ->
     url = F.col("url")
     may_be_seed = url.contains(rules.directory_marker) & url.rlike(rf"(?:{paths})\z")
     directories = fetches.where(urls.succeeded() & may_be_seed)
-    return (
-        links.distinct_hrefs(directories, "url", "fetch_id", "fetched_at")
-        .where(F.col("href").contains(rules.company_marker))
-        .join(seed_urls(sites, rules), "url")
-        .withColumn("company_url", F.concat("base_url", "href"))
-        .drop("url", "href")
-    )
+    hrefs = links.distinct_hrefs(directories, "url", "fetch_id", "fetched_at")
+    companies = hrefs.where(F.col("href").contains(rules.company_marker))
+    listed = join_lookup(companies, seed_urls(sites, rules), ["url"], spread=["fetch_id", "href"])
+    return listed.withColumn("company_url", F.concat("base_url", "href")).drop("url", "href")
 
 
 def _company_pages(fetches: DataFrame, rules: CrawlRules) -> DataFrame:
@@ -65,9 +63,9 @@ def report_offers(fetches: DataFrame, rules: CrawlRules) -> DataFrame:
 
 
 def link_paths(listings: DataFrame, offers: DataFrame, rules: CrawlRules) -> DataFrame:
-    """Pair listings with the offers of their companies, adding the report link as ``url``."""
+    """Pair distinct listings with the distinct offers of their companies, adding the report link as ``url``."""
     link = urls.resolve_href(F.col("href"), F.col("base_url"))
-    paired = listings.join(offers, "company_url").withColumn("url", link)
+    paired = join_lookup(offers, listings, ["company_url"], spread=["href"]).withColumn("url", link)
     return paired.where(urls.is_wanted_report(F.col("url"), rules)).drop("href", "base_url")
 
 
@@ -146,9 +144,9 @@ def company_register(
 def screen_links(sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules()) -> DataFrame:
     """Every link on a site's company pages, listed or not, with the verdict of each report filter."""
     link = F.col("link")
+    hrefs = links.distinct_hrefs(_company_pages(fetches, rules), "site_id", "url")
     return (
-        links.distinct_hrefs(_company_pages(fetches, rules), "site_id", "url")
-        .join(sites, "site_id")
+        join_lookup(hrefs, sites, ["site_id"], spread=["url", "href"])
         .groupBy("site_id", urls.resolve_href(F.col("href"), F.col("base_url")).alias("link"))
         .agg(F.count_distinct("url").alias("n_pages"))
         .withColumn("is_report", urls.is_report_link(link, rules))

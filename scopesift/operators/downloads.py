@@ -17,7 +17,7 @@ from scopesift.functions.text import join_pages
 from scopesift.functions.urls import succeeded, url_filename
 from scopesift.operators import links
 from scopesift.operators.relational import broadcast_if_small, latest_per
-from scopesift.sources.storage import checkpoint
+from scopesift.scratch import checkpoint
 
 RECENCY = ("fetched_at", "download_id")
 

@@ -12,8 +12,8 @@ from scopesift.functions.urls import succeeded
 from scopesift.operators.disclosure import ALL
 from scopesift.operators.links import with_hrefs
 from scopesift.operators.terms import with_terms
+from scopesift.scratch import checkpoint
 from scopesift.settings import TermRules
-from scopesift.sources.storage import checkpoint
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14

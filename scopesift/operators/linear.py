@@ -29,7 +29,7 @@ from scopesift.settings import LABELS, LOGISTIC_REGRESSION, SVM
 MAX_ITERATIONS = 1000
 MAX_SHARED_WIDTH = 2048
 
-_TILE_VALUES = 1 << 19
+_TILE_VALUES = 1 << 18
 
 
 @dataclass(frozen=True)

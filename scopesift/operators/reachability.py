@@ -2,7 +2,6 @@
 
 import itertools
 from collections import defaultdict, deque
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 from scopesift.functions.urls import succeeded
 from scopesift.operators import links
 from scopesift.operators.crawl import seed_urls
-from scopesift.operators.relational import broadcast_if_small
+from scopesift.operators.relational import broadcast_if_small, join_lookup, union_all
+from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
-from scopesift.sources.storage import checkpoint
 
 _PAGE = ["site_id", "url"]
 
@@ -24,15 +23,15 @@ def _edges(sites: DataFrame, fetches: DataFrame, rules: CrawlRules) -> DataFrame
     followed = href.startswith(rules.directory_marker) | href.startswith(rules.company_marker)
     # A site's address is whatever precedes one of the slashes in the page's URL.
     slashes = F.explode(F.sequence(F.lit(0), F.regexp_count("url", F.lit("/"))))
-    return (
+    hrefs = (
         links.distinct_hrefs(fetches.where(succeeded()), "url")
         .where(followed)
+        .distinct()
         .withColumn("slash", slashes)
         .withColumn("base_url", F.expr("substring_index(url, '/', slash)"))
-        .join(sites, "base_url")
-        .selectExpr("site_id", "url as source", "concat(base_url, href) as url")
-        .distinct()
     )
+    placed = join_lookup(hrefs, sites, ["base_url"], spread=["url", "href"])
+    return placed.selectExpr("site_id", "url as source", "concat(base_url, href) as url")
 
 
 def _search_small_site(edges: pa.Table) -> pa.Table:
@@ -63,23 +62,22 @@ def reachable_pages(
     than ``max_task_edges`` of its edges are left.
     """
     edges = _edges(sites, fetches, rules)
-    reached = seed_urls(sites, rules).select(*_PAGE)
+    frontier = seed_urls(sites, rules).select(*_PAGE)
     found = []
     for depth in itertools.count():
-        frontier = broadcast_if_small(reached)
         sources = frontier.selectExpr("site_id", "url as source", "true as from_frontier")
-        edges = edges.join(frontier, _PAGE, "left_anti").join(sources, ["site_id", "source"], "left")
-        edges = checkpoint(edges)
+        edges = join_lookup(edges, frontier, _PAGE, spread=["source"], how="left_anti")
+        edges = checkpoint(join_lookup(edges, sources, ["site_id", "source"], spread=["url"], how="left"))
         large = broadcast_if_small(edges.groupBy("site_id").count().where(F.col("count") > max_task_edges))
 
         small = edges.join(large, "site_id", "left_anti").groupBy("site_id")
         tails = small.applyInArrow(_search_small_site, "site_id bigint, url string, steps int")
-        level = reached.withColumn("steps", F.lit(0)).union(tails)
-        found.append(level.select(*_PAGE, (F.col("steps") + depth).alias("depth")))
+        reached = frontier.withColumn("steps", F.lit(0)).union(tails)
+        found.append(reached.select(*_PAGE, (F.col("steps") + depth).alias("depth")))
 
         edges = edges.join(large, "site_id", "left_semi")
-        reached = checkpoint(edges.where("from_frontier").select(*_PAGE).distinct())
+        frontier = checkpoint(edges.where("from_frontier").select(*_PAGE).distinct())
         edges = edges.where("from_frontier is null").drop("from_frontier")
-        if reached.isEmpty():
+        if frontier.isEmpty():
             break
-    return links.with_captured(reduce(DataFrame.union, found), fetches).select(*_PAGE, "depth", "captured")
+    return links.with_captured(union_all(found), fetches).select(*_PAGE, "depth", "captured")

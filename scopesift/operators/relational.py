@@ -1,6 +1,7 @@
 """Relational building blocks that stay safe when a key is hot or a table is larger than hoped."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,12 +10,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from scopesift.errors import InputError
-from scopesift.sources.storage import checkpoint
+from scopesift.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_LOOKUP_ROWS = 500_000
 
-_MIN_SALTS = 256
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a shuffle is meant to feed, even if few executors have started yet."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,36 +47,36 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take in a join; 0 only if there are none."""
+def _size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take in a join."""
     return rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` and measure them; mark them for broadcast only if they are small.
 
     Adaptive execution learns a side's size only after shuffling both. Measuring first lets the
     other side, typically documents, stay where it is. Beyond the limit the join shuffles as usual.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if size_in_bytes(rows) <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if _size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread: str, max_bytes: int = MAX_BROADCAST_BYTES
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner-join rows, most of which may share one key, with a lookup that has few rows per key.
+    """Join rows, most of which may share one key, with a lookup that has few rows per key.
 
     A lookup that measures small is broadcast. Otherwise each key's rows are salted by their
-    ``spread`` column, and a lookup row is copied once for each salt that its key occurs with. Both
-    inputs may be read twice.
+    ``spread`` columns, and a lookup row is copied once for each salt that its key occurs with. The
+    lookup is read twice, so checkpoint one that is costly to compute.
     """
-    if size_in_bytes(lookup) <= max_bytes:
-        return rows.join(F.broadcast(lookup), list(key))
-    n_salts = rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), max(n_salts, _MIN_SALTS)))
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    n_salts = 8 * parallelism(rows.sparkSession)
+    salted = checkpoint(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), n_salts)))
     copies = salted.select(*key, "_salt").distinct().join(lookup.hint("merge"), list(key))
-    return salted.join(copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def collect_lookup(rows: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:

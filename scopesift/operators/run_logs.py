@@ -7,8 +7,8 @@ from scopesift.functions import scores
 from scopesift.operators import metrics
 from scopesift.operators.labeling import with_rule_label
 from scopesift.operators.relational import broadcast_if_small
+from scopesift.scratch import checkpoint
 from scopesift.settings import LOGISTIC_REGRESSION, NETWORK, TIE_TOLERANCE, NetworkSettings
-from scopesift.sources.storage import checkpoint
 
 # Losses are averaged at this exact scale, so that a sum of huge ones can't overflow.
 _LOSS_SCALE = 2.0**-64

@@ -16,9 +16,9 @@ from scopesift.operators.downloads import downloaded_texts, fetch_by_id, link_re
 from scopesift.operators.links import rejects
 from scopesift.operators.relational import broadcast_if_small
 from scopesift.plans.texts import extract_texts
+from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import checkpoint
 from scopesift.sources.stores import Store, pdf_store, text_store, with_fingerprint
 
 log = logging.getLogger(__name__)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from scopesift.operators import sampling
 from scopesift.operators.labeling import RECORD_COLUMNS, label_files, labeled_records
+from scopesift.scratch import checkpoint
 from scopesift.settings import DatasetSettings, LabelRules
 from scopesift.sources.labeled_csv import write_dataset
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import checkpoint
 from scopesift.sources.stores import label_store
 
 log = logging.getLogger(__name__)

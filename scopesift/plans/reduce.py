@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.operators.pca import Projection
+from scopesift.scratch import checkpoint
 from scopesift.settings import NetworkSettings
 from scopesift.sources.models import save_model
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import checkpoint
 
 
 def fit_projection(train: DataFrame, output: str, k: int = NetworkSettings.components) -> Projection:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from scopesift.functions.pdf import PageExtractor, simple_pages
 from scopesift.operators import downloads, pages
+from scopesift.scratch import checkpoint
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import checkpoint
 from scopesift.sources.stores import Store, text_store, with_fingerprint
 
 

@@ -11,7 +11,7 @@ from scopesift.operators.labeling import label_files
 from scopesift.operators.reachability import reachable_pages
 from scopesift.plans import collect, texts
 from scopesift.queries import inputs
-from scopesift.sources.storage import scratch_folder
+from scopesift.scratch import scratch_folder
 from scopesift.sources.tables import read_table
 
 

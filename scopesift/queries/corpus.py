@@ -8,7 +8,7 @@ from scopesift.operators import disclosure, estimates, labeling, pages, rule_aud
 from scopesift.plans import label
 from scopesift.plans.classify import classify_corpus
 from scopesift.queries import inputs
-from scopesift.sources.storage import scratch_folder
+from scopesift.scratch import scratch_folder
 from scopesift.sources.tables import read_table
 
 

@@ -8,9 +8,9 @@ from scopesift.operators.labeling import with_rule_label
 from scopesift.plans.intake import load_uploads
 from scopesift.queries import inputs
 from scopesift.queries.inputs import KEY, TRAIN
+from scopesift.scratch import scratch_folder
 from scopesift.settings import Lexicon
 from scopesift.sources.labeled_csv import read_dataset, write_dataset
-from scopesift.sources.storage import scratch_folder
 from scopesift.sources.tables import read_table
 
 

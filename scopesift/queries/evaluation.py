@@ -7,9 +7,9 @@ from scopesift.functions.scores import is_finite
 from scopesift.operators import metrics, run_logs
 from scopesift.operators.calibration import calibrate
 from scopesift.operators.sampling import has_valid_label
+from scopesift.scratch import checkpoint, scratch_folder
 from scopesift.settings import SVM
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import checkpoint, scratch_folder
 from scopesift.sources.tables import read_table
 
 _RUN_AND_MODEL = ("run_id", "model")

@@ -11,8 +11,8 @@ from scopesift.operators.smote import synthetic_rows
 from scopesift.plans.reduce import fit_projection, reduce_embeddings
 from scopesift.queries import inputs
 from scopesift.queries.inputs import KEY, TRAIN, VALIDATION
+from scopesift.scratch import checkpoint, scratch_folder
 from scopesift.settings import TrainingSettings
-from scopesift.sources.storage import checkpoint, scratch_folder
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:

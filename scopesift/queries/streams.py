@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scopesift.queries import inputs
-from scopesift.sources.storage import scratch_folder
+from scopesift.scratch import scratch_folder
 from scopesift.sources.tables import read_table, stream_table
 from scopesift.streaming.collection import LinkDiscovery, PdfIntake, ReportAssembly
 from scopesift.streaming.labeling import DownloadClassification, ReportLabeling

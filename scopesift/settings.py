@@ -32,6 +32,7 @@ class CrawlRules:
         "retail",
     )
     pages_per_industry: int = 5
+    # Filled in with an industry and a page number.
     directory_path: str = "/company-directory/industry/%s?page=%d"
     directory_marker: str = "/company-directory/"
     company_marker: str = "/Company/"
@@ -40,6 +41,10 @@ class CrawlRules:
     years: tuple[int, ...] = tuple(range(2020, 2026))
     min_links: int = 50
 
+    def __post_init__(self):
+        if self.directory_marker not in self.directory_path:
+            raise ValueError("directory_path must contain directory_marker")
+
 
 @dataclass(frozen=True)
 class ExcerptRules:

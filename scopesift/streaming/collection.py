@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scopesift.functions.urls import response_error, succeeded
 from scopesift.operators import crawl, downloads, pages
 from scopesift.operators.relational import broadcast_if_small, latest_per
+from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
 from scopesift.sources.stores import Store, pdf_store, with_fingerprint
 from scopesift.sources.tables import SCHEMAS
@@ -44,7 +45,8 @@ class LinkDiscovery(StreamJob):
 
         mentioned = listed.select("company_url").union(offered.select("company_url")).distinct()
         mentioned = broadcast_if_small(mentioned)
-        paths = crawl.link_paths(self.listings.read(mentioned), self.offers.read(mentioned), self.rules)
+        listings = checkpoint(self.listings.read(mentioned))
+        paths = crawl.link_paths(listings, self.offers.read(mentioned), self.rules)
         paths = paths.withColumn("complete_at", F.greatest("listed_at", "offered_at"))
         self.links.upsert(self._earliest(paths, self.links, "complete_at"))
 

@@ -10,8 +10,8 @@ from scopesift.functions.urls import succeeded
 from scopesift.operators.classifiers import TextClassifier
 from scopesift.operators.downloads import extract_pages
 from scopesift.operators.labeling import RECORD_COLUMNS, label_files, with_excerpts, with_rule_label
+from scopesift.scratch import checkpoint
 from scopesift.settings import LabelRules
-from scopesift.sources.storage import checkpoint
 from scopesift.sources.stores import Store, label_store
 from scopesift.streaming.job import StreamJob
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
+from scopesift.operators import relational
 from scopesift.operators.relational import broadcast_if_small, collect_lookup, join_lookup, local_table
+from scopesift.scratch import scratch_folder, shared_folder
 from scopesift.sources.folders import read_folder
 from scopesift.sources.outputs import Output
-from scopesift.sources.storage import scratch_folder, shared_folder
 from scopesift.sources.stores import Store
 from scopesift.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan
@@ -88,20 +89,23 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_only_a_side_that_measures_small_is_broadcast(spark):
-    names = local_table(spark, [("x" * 100,)], "name string")
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(200, True), (100, False)])
+def test_only_a_side_that_measures_small_is_broadcast(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
+    names = broadcast_if_small(local_table(spark, [("x" * 100,)], "name string"))
     other = spark.range(10).selectExpr("string(id) as name")
-    assert "Broadcast" in physical_plan(other.join(broadcast_if_small(names, 200), "name"))
-    assert "Broadcast" not in physical_plan(other.join(broadcast_if_small(names, 100), "name"))
+    assert ("Broadcast" in physical_plan(other.join(names, "name"))) == is_broadcast
 
 
-@pytest.mark.parametrize("max_bytes", [0, 10_000])
-def test_a_lookup_join_spreads_a_hot_key_if_it_cannot_broadcast(spark, max_bytes):
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_lookup_join_spreads_a_hot_key_if_it_cannot_broadcast(spark, monkeypatch, limit, how):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 7) as key", "id")
     lookup = spark.range(5).selectExpr("id as key", "struct(array(id, id)) as found")
-    joined = join_lookup(rows, lookup, ["key"], spread="id", max_bytes=max_bytes)
-    assert ("_salt" in physical_plan(joined)) == (max_bytes == 0)
-    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key").collect())
+    joined = join_lookup(rows, lookup, ["key"], ["id"], how)
+    assert ("_salt" in physical_plan(joined)) == (limit == 0)
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", how).collect())
 
 
 def test_an_oversized_lookup_is_refused(spark):

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from scopesift.errors import InputError
+from scopesift.operators import relational
 from scopesift.queries.catalog import QUERIES
 from scopesift.sources import storage
-from tests.support import physical_plan, write_tables
+from tests.support import assert_same_rows, physical_plan, write_tables
 
 
 @pytest.fixture
@@ -63,6 +64,23 @@ def test_rows_are_numbered_within_buckets_and_never_within_a_whole_class(plan, n
     assert windows and all("_bucket" in window for window in windows)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collect_reports",
+        "screen_report_links",
+        "crawl_reachability",
+        "smote_oversample",
+        "calibrate_svm_scores",
+        "misclassified_excerpts",
+    ],
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward, monkeypatch, name):
+    expected = QUERIES[name](spark, awkward).toArrow()
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    assert_same_rows(QUERIES[name](spark, awkward), expected)
+
+
 NEED_ROWS = {
     "random_undersample",
     "embed_excerpts",
