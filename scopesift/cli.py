@@ -61,8 +61,9 @@ _OPTIONS = {
     "--seed": {"type": int, "default": SEED, "help": "seed of all random draws"},
     "--run": {"type": int, "default": 1, "help": "number to record on the texts that change"},
     "--interval": {"help": "keep running and poll this often, such as '1 minute'"},
+    "--compact-every": {"type": int, "help": "fold each store into one version after this many batches"},
     "job": {"choices": STREAMS},
-    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of the queries below"},
 }
 
 
@@ -200,9 +201,7 @@ def _stream_job(spark: SparkSession, name: str, tables: str, output: str) -> tup
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Keep a result current as files arrive in a table, resuming where the last run stopped."""
     job, stream = _stream_job(spark, args.job, args.tables, args.output)
-    job.start(stream, args.interval).awaitTermination()
-    if args.compact:
-        job.compact()
+    job.start(stream, args.interval, args.compact_every).awaitTermination()
     return {"rows": job.current().count()}
 
 
@@ -224,7 +223,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], dict], str]] = {
     "train": (_train, f"--train --validation --output {_LEARNING}"),
     "classify": (_classify, "--corpus --model --output --stop-words --encoder"),
     "run": (_run, f"--tables --validation --output --layout --run --cap {_LEARNING}"),
-    "stream": (_stream, "job --tables --output --interval --compact"),
+    "stream": (_stream, "job --tables --output --interval --compact-every"),
     "query": (_query, "name --tables --output"),
 }
 
@@ -238,6 +237,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     return parser
 
 

@@ -17,7 +17,7 @@ from scopesift.operators.calibration import calibrated
 from scopesift.operators.linear import Fit, fit_linear
 from scopesift.operators.network import Network
 from scopesift.operators.pca import Projection
-from scopesift.operators.relational import collect_lookup, local_table
+from scopesift.operators.relational import collect_bounded, local_table
 from scopesift.operators.terms import Vectorizer
 from scopesift.settings import LOGISTIC_REGRESSION, TermRules
 
@@ -50,7 +50,7 @@ class TextClassifier:
     @classmethod
     def from_table(cls, table: DataFrame, rules: TermRules) -> "TextClassifier":
         """Load a table of term, idf and weight. Terms without an idf are ignored."""
-        rows = sorted(collect_lookup(table.select("term", "idf", "weight"), "model table"))
+        rows = sorted(collect_bounded(table.select("term", "idf", "weight"), "model table"))
         intercept = next((row.weight for row in rows if row.term == INTERCEPT), 0.0)
         known = [row for row in rows if row.idf is not None]
         terms, idf, weights = (tuple(row[field] for row in known) for field in range(3))

@@ -5,7 +5,7 @@ Each task summarises its rows in a sketch of fixed size, and only sketches are s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.functions.urls import succeeded
@@ -93,8 +93,7 @@ def frequent_terms(texts: DataFrame, rules: TermRules, tracked: int = _TRACKED_T
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {size})) as (term, count)")
     )
-    order = [F.desc("count"), "term"]
     if top.count() < size:
-        top = occurrences.groupBy("term").count().orderBy(*order).limit(size)
-    rank = F.row_number().over(Window.orderBy(*order))
-    return top.select(rank.alias("term_rank"), "term", F.col("count").alias("estimated_count"))
+        top = occurrences.groupBy("term").count().orderBy(F.desc("count"), "term").limit(size)
+    in_order = top.selectExpr("posexplode(sort_array(collect_list(struct(-count, term, count)))) as (place, entry)")
+    return in_order.selectExpr("place + 1 as term_rank", "entry.term", "entry.count as estimated_count")

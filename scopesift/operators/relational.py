@@ -13,7 +13,7 @@ from scopesift.errors import InputError
 from scopesift.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_LOOKUP_ROWS = 500_000
+MAX_COLLECTED_ROWS = 500_000
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -79,11 +79,11 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
-def collect_lookup(rows: DataFrame, what: str, max_rows: int = MAX_LOOKUP_ROWS) -> list[Row]:
-    """Fetch a table that is part of a model, such as its stop words, refusing an oversized one."""
+def collect_bounded(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
+    """Fetch a table that is small by its nature, such as a model's stop words; refuse an oversized one."""
     found = rows.limit(max_rows + 1).collect()
     if len(found) > max_rows:
-        raise InputError(f"The {what} has more than {max_rows} rows, too many for a model")
+        raise InputError(f"The {what} has more than {max_rows} rows")
     return found
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.functions import rule
@@ -27,9 +27,10 @@ def outcome_counts(labeled_files: DataFrame, min_files: int = DatasetSettings.mi
         F.count("*").alias("n_files"),
         F.count_if(name_pattern(F.col("filename")) == 0).alias("n_unparsed_names"),
     )
-    # The window sees one row per outcome and anchor, a few dozen at most.
-    total = F.sum("n_files").over(Window.partitionBy())
-    return counts.withColumns({"share": F.col("n_files") / total, "enough_files": total >= min_files})
+    # There is one row per outcome and anchor, a few dozen at most.
+    gathered = counts.selectExpr("collect_list(struct(*)) as outcomes", "sum(n_files) as total")
+    overall = {"share": F.expr("n_files / total"), "enough_files": F.col("total") >= min_files}
+    return gathered.selectExpr("inline(outcomes)", "total").withColumns(overall).drop("total")
 
 
 def later_disclosures(texts: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:

@@ -4,12 +4,12 @@ import json
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import CountVectorizerModel, NGram, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.functions import vectors
 from scopesift.functions.text import tokenize
-from scopesift.operators.relational import collect_lookup
+from scopesift.operators.relational import collect_bounded
 from scopesift.settings import TermRules
 
 # No text has the empty term, so it can stand for "any row" in counts and pad an empty vocabulary.
@@ -18,7 +18,7 @@ _NO_TERM = ""
 
 def rules_from_table(stop_words: DataFrame) -> TermRules:
     """The default rules with the stop words in the table's ``word`` column."""
-    words = collect_lookup(stop_words.select("word"), "stop word list")
+    words = collect_bounded(stop_words.select("word"), "stop word list")
     return TermRules(stop_words=tuple(sorted(row.word for row in words)))
 
 
@@ -86,16 +86,17 @@ def vocabulary(train: DataFrame, rules: TermRules) -> DataFrame:
         .orderBy(is_row_count.desc(), F.desc("total_count"), "term")
         .limit(rules.vocabulary_size + 1)
     )
-    # The window sees the chosen terms only. The row count sorts first and so takes index -1.
-    in_order = Window.orderBy("term")
-    n_rows = F.first("doc_count").over(in_order)
-    return chosen.select(
-        "term",
-        (F.row_number().over(in_order) - 2).alias("term_index"),
-        "total_count",
-        "doc_count",
-        (F.log((1 + n_rows) / (1 + F.col("doc_count"))) + 1).alias("idf"),
-    ).where("term_index >= 0")
+    # The row count sorts before every term.
+    in_order = chosen.selectExpr("sort_array(collect_list(struct(term, total_count, doc_count))) as terms")
+    return in_order.selectExpr(
+        "get(terms, 0).doc_count as n_rows", "posexplode(slice(terms, 2, size(terms))) as (term_index, entry)"
+    ).selectExpr(
+        "entry.term",
+        "term_index",
+        "entry.total_count",
+        "entry.doc_count",
+        "ln((1 + n_rows) / (1 + entry.doc_count)) + 1 as idf",
+    )
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,12 @@ from pyspark.sql import SparkSession
 from scopesift.errors import InputError
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,11 +51,11 @@ def holds_less_than(spark: SparkSession, path: str, n_bytes: int, max_files: int
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The few names in a folder that match a glob; none if there is no such folder."""
+    """The names in a folder that match a glob; none if there is no such folder."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
         return []
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    matching = _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
     entries = filesystem.listStatus(location, matching)
     return [entries[index].getPath().getName() for index in range(len(entries))]
 

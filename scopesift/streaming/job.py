@@ -73,20 +73,30 @@ class StreamJob(ABC):
     def current(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new rows every ``interval``, such as '1 minute'; without one, until caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        progress = f"{self.output}/checkpoints/{type(self).__name__}"
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
-            return writer.foreachBatch(self.apply).start(checkpointLocation=progress)
-
     def compact(self) -> None:
-        """Fold the upserts of each store into one version. Call it while the stream isn't running."""
+        """Fold the upserts of each store into one version. No batch may be running meanwhile."""
         for member in vars(self).values():
             if isinstance(member, Store):
                 member.compact()
 
+    def start(self, stream: DataFrame, interval: str | None = None, compact_every: int | None = None) -> StreamingQuery:
+        """Look for new rows every ``interval``, such as '1 minute'; without one, stop once caught up.
+
+        Every batch adds a version to the stores. ``compact_every`` rewrites them after that many
+        batches, which keeps reading them fast.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                self.compact()
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        progress = f"{self.output}/checkpoints/{type(self).__name__}"
+        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+            return writer.foreachBatch(on_batch).start(checkpointLocation=progress)
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()

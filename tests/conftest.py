@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -37,7 +38,9 @@ def spark(tmp_path_factory):
         # Not a whole number of hours from UTC, to expose any result that depends on the time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", options)
+    # Started from elsewhere, the Python workers can't import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

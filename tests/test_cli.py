@@ -42,7 +42,7 @@ def test_commands_on_the_standard_tables(run, awkward):
     assert run(f"collect --tables {awkward} --compact")["texts"] == 7
     assert run(f"merge --tables {awkward} --run 2") == {"kept": 6, "replaced": 1, "inserted": 3}
     assert run(f"merge --tables {awkward} --run 3") == {"kept": 6, "replaced": 4}
-    assert run(f"stream reports --tables {awkward} --compact") == {"rows": 5}
+    assert run(f"stream reports --tables {awkward} --compact-every 1") == {"rows": 5}
     assert run(f"query crawl_funnel --tables {awkward}")["rows"] == 4
     classify = f"classify --corpus {awkward}/text_files.parquet --model {awkward}/saved_model.parquet"
     assert run(f"{classify} --stop-words {awkward}/stop_words.parquet")["reports"] == 14

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
 from scopesift.operators import relational
-from scopesift.operators.relational import broadcast_if_small, collect_lookup, join_lookup, local_table
+from scopesift.operators.relational import broadcast_if_small, collect_bounded, join_lookup, local_table
 from scopesift.scratch import scratch_folder, shared_folder
 from scopesift.sources.folders import read_folder
 from scopesift.sources.outputs import Output
@@ -110,4 +110,4 @@ def test_a_lookup_join_spreads_a_hot_key_if_it_cannot_broadcast(spark, monkeypat
 
 def test_an_oversized_lookup_is_refused(spark):
     with pytest.raises(InputError, match="more than 5 rows"):
-        collect_lookup(spark.range(6), "list", max_rows=5)
+        collect_bounded(spark.range(6), "list", max_rows=5)

@@ -109,7 +109,10 @@ def test_a_report_is_published_corrected_and_withdrawn_as_pages_come(spark, tmp_
     for record_id, (page, texts) in enumerate(steps):
         deliver(tmp_path, "report_pages", arrow_table("report_pages", [(record_id, "x.pdf", *page)]))
         stream = stream_table(spark, str(tmp_path), "report_pages")
-        assert [row.text for row in ReportAssembly(spark, f"{tmp_path}/out").catch_up(stream).collect()] == texts
+        job = ReportAssembly(spark, f"{tmp_path}/out")
+        job.start(stream, compact_every=3).awaitTermination()
+        assert [row.text for row in job.current().collect()] == texts
+    assert len(job.pages.output.live()) == len(job.reports.output.live()) == 2
 
 
 def test_a_stream_leaves_the_sessions_settings_alone(spark, awkward):
