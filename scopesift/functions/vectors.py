@@ -63,10 +63,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Consecutive runs of ``values`` with the given lengths, as an Arrow column of arrays."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scopesift.functions.distances import cell_distances, nearest_center, row_tiles
 from scopesift.functions.draws import random_fraction
-from scopesift.functions.vectors import to_matrix
+from scopesift.functions.vectors import to_lists, to_matrix
 from scopesift.operators.relational import local_table
 from scopesift.scratch import checkpoint
 from scopesift.settings import SEED
@@ -34,17 +35,43 @@ class Cells:
     block_labels: np.ndarray
     block_cells: np.ndarray
 
-    def blocks_near(self, block: int, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, other block) for the blocks of its class that may come within a row's radius."""
+    def blocks_near(self, block: int, vectors: pa.Array, limits: np.ndarray) -> pa.Array:
+        """For each vector of a block, the other blocks of its class that may come within its limit."""
         label, cell = self.block_labels[block], self.block_cells[block]
-        others = np.setdiff1d(np.flatnonzero(self.block_labels == label), [block])
-        rows, blocks = [], []
-        for tile in row_tiles(len(vectors), len(self.block_cells)):
-            bounds = cell_distances(vectors[tile], self.centers[label], cell)[:, self.block_cells[others]]
-            row, other = np.nonzero(bounds <= radius[tile, None])
-            rows.append(row + tile.start)
-            blocks.append(others[other])
-        return np.concatenate(rows), np.concatenate(blocks).astype(np.int32)
+        centers = self.centers[label]
+        others = np.setdiff1d(np.flatnonzero(self.block_labels == label), [block]).astype(np.int32)
+        gaps = cell_distances(to_matrix(vectors, centers.shape[1]), centers, cell)[:, self.block_cells[others]]
+        near = gaps <= limits[:, None]
+        found = pa.StructArray.from_arrays([others[np.nonzero(near)[1]], gaps[near]], ["block", "gap"])
+        return to_lists(found, near.sum(axis=1))
+
+
+def plan_visits(seekers: DataFrame, cells: Cells, reach: float) -> DataFrame:
+    """A row per seeker and other ``block`` within ``reach`` times its radius, with the reach that it takes."""
+    # A broadcast value is pickled without its class, so only the fields are sent.
+    shared = seekers.sparkSession.sparkContext.broadcast(vars(cells))
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = Cells(**shared.value)
+        for tile in (batch[rows] for batch in batches for rows in row_tiles(len(batch), len(layout.block_cells))):
+            homes = tile["block"].to_numpy()
+            for block in np.unique(homes):
+                rows = tile.filter(homes == block)
+                visits = layout.blocks_near(block, rows["vector"], reach * rows["radius"].to_numpy())
+                yield rows.append_column("visits", visits)
+
+    added = StructType.fromDDL("visits array<struct<block: int, gap: double>>")
+    planned = seekers.mapInArrow(plan, StructType(seekers.schema.fields + added.fields))
+    visits = planned.drop("block").select("*", F.inline("visits"))
+    return visits.withColumn("reach", F.expr("greatest(try_divide(gap, radius), 0)")).drop("visits", "gap")
+
+
+def sample_classes(points: DataFrame, sizes: dict[int, int], wanted: dict[int, int], purpose: str) -> DataFrame:
+    """About ``wanted[label]`` random points of each class, with the ``draw`` that chose each."""
+    share = F.lit(0.0)
+    for label, n_rows in wanted.items():
+        share = F.when(F.col("label") == label, n_rows / max(1, sizes[label])).otherwise(share)
+    return points.withColumn("draw", random_fraction(SEED, purpose, "id")).where(F.col("draw") < share)
 
 
 def _k_means(sample: np.ndarray, n_centers: int) -> np.ndarray:
@@ -60,12 +87,8 @@ def _centers(points: DataFrame, width: int, sizes: dict[int, int], cell_rows: in
     """Centers from a bounded sample of each class. Poor ones make a search slower, never wrong."""
     limit = max_matrix_rows(width)
     n_cells = {label: min(math.ceil(size / cell_rows), limit // 4) for label, size in sizes.items() if size}
-    share = F.lit(0.0)
-    for label, n in n_cells.items():
-        n_sampled = min(_SAMPLE_PER_CELL * (n + 1), limit)
-        share = F.when(F.col("label") == label, n_sampled / sizes[label]).otherwise(share)
-    drawn = points.withColumn("draw", random_fraction(SEED, "centers", "id"))
-    sample = drawn.where(F.col("draw") < share).toArrow().sort_by("draw")
+    wanted = {label: min(_SAMPLE_PER_CELL * (n + 1), limit) for label, n in n_cells.items()}
+    sample = sample_classes(points, sizes, wanted, "centers").toArrow().sort_by("draw")
     vectors, labels = to_matrix(sample["vector"], width), sample["label"].to_numpy()
     return {label: _k_means(vectors[labels == label], n) for label, n in n_cells.items()}
 
