@@ -4,12 +4,15 @@ This is L-BFGS (Liu and Nocedal 1989), written as a generator so that many fits
 same pass over the data. It sees coefficient vectors only, never rows.
 """
 
+import logging
 from collections import deque
 from collections.abc import Generator
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _MEMORY = 20
 _MAX_TRIALS = 25
 # A fit ends when its next step promises less than this share of the objective.
@@ -53,7 +56,8 @@ class Preconditioner:
         return self.axes @ (gradient @ self.axes / (self.penalized + curvature * self.scatter))
 
 
-def _direction(gradient: np.ndarray, history: deque, shape: Preconditioner, curvature: float):
+def _direction(gradient: np.ndarray, history: deque, shape: Preconditioner, curvature: float) -> np.ndarray:
+    """The preconditioned way downhill, corrected by how the gradient changed over recent steps."""
     shares = []
     for step, change in reversed(history):
         shares.append(step @ gradient / (step @ change))
@@ -69,7 +73,10 @@ def _line_search(
 ) -> Generator[tuple[np.ndarray, float], Evaluation, tuple[float, Evaluation]]:
     """Find a step length that lowers the objective and flattens its slope; nearly always it is 1."""
     start_slope = here.gradient @ direction
-    short, at_short, long, at_long, length = 0.0, here, None, None, 1.0
+    # The longest length found too short and the shortest found too long, with their evaluations.
+    short, at_short = 0.0, here
+    long, at_long = None, None
+    length = 1.0
     for _ in range(_MAX_TRIALS):
         there = yield point + length * direction, softness
         if there.objective > here.objective + 1e-4 * length * start_slope:
@@ -114,4 +121,6 @@ def descend(
             break
         history.append((step, change))
         curvature = shape.curvature(step, change)
+    else:
+        log.warning("A fit with c = %s has not converged after %d iterations", c, max_iterations)
     return point

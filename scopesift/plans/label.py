@@ -37,7 +37,7 @@ def refresh_labels(changed_files: DataFrame, output: str, rules: LabelRules = La
     """Label new and changed files only, and upsert their records into ``<output>/labels``.
 
     Returns the whole table with each record's previous_label and a change of 'new', 'flipped' or
-    'same'.
+    'same'. A file that can no longer be read keeps its earlier record.
     """
     store = label_store(changed_files.sparkSession, f"{output}/labels")
     before = store.read().selectExpr("filename", "label as previous_label")

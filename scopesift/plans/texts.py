@@ -11,7 +11,7 @@ from scopesift.sources.stores import Store, text_store, with_fingerprint
 
 
 def upsert_texts(files: DataFrame, output: str, run: int) -> Store:
-    """Put files (filename, content) into ``<output>/texts``, writing only those that are news.
+    """Put files (filename, content) into ``<output>/texts``, writing only those that are new or changed.
 
     ``run`` is recorded on each file whose bytes it adds or changes.
     """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scopesift.operators import metrics, sampling, uploads
 from scopesift.operators.labeling import with_rule_label
+from scopesift.operators.relational import parallelism
 from scopesift.plans.intake import load_uploads
 from scopesift.queries import inputs
 from scopesift.queries.inputs import KEY, TRAIN
@@ -30,6 +31,15 @@ def load_labeled_csv(spark: SparkSession, folder: str) -> DataFrame:
     return load_uploads(files, "upload_id", scratch_folder(spark, "uploads"))
 
 
+def evaluate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved classifier's confusion cells and macro metrics with each upload as its validation set."""
+    parsed = uploads.parse_uploads(read_table(spark, folder, "label_uploads"))
+    # One upload may hold most of the records, so they are dealt out evenly before being scored.
+    rows = uploads.labeled_rows(parsed, "upload_id").repartition(parallelism(spark), "upload_id", "record_no")
+    predictions = inputs.saved_classifier(spark, folder).score(rows.where(sampling.has_valid_label()))
+    return metrics.with_macro_metrics(metrics.confusion(predictions, ["upload_id"]))
+
+
 def export_dataset_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the training split as CSV and return what reading it back gives."""
     path = scratch_folder(spark, "export")

@@ -80,10 +80,19 @@ def approx_class_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return _class_neighbors(spark, folder, exact=False)
 
 
-def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
-    """The synthetic TF-IDF rows that grow the smaller training class to the size of the larger."""
+def _synthetic_rows(spark: SparkSession, folder: str, exact: bool) -> DataFrame:
     vectorizer = inputs.vectorizer(spark, folder)
     features = vectorizer.transform(inputs.labeled(spark, folder, TRAIN, spread=True))
-    synthetic = synthetic_rows(features, KEY, NeighborSearch(vectorizer.width))
+    synthetic = synthetic_rows(features, KEY, NeighborSearch(vectorizer.width, exact=exact))
     parts = {"term_indexes": F.col("features.indices"), "weights": F.col("features.values")}
     return synthetic.withColumns(parts).drop("features")
+
+
+def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """The synthetic TF-IDF rows that grow the smaller training class to the size of the larger."""
+    return _synthetic_rows(spark, folder, exact=True)
+
+
+def approx_smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic TF-IDF rows between near neighbours, for a class too large to search exactly."""
+    return _synthetic_rows(spark, folder, exact=False)

@@ -79,7 +79,10 @@ def test_the_approximate_search_stays_close_whatever_the_dimension(spark, width)
     assert min(share_within_a_tenth(tuples(found.select(*COLUMNS)), exact, vectors)) >= 0.9
 
 
-def test_synthetic_rows_lie_between_a_row_and_one_of_its_two_nearest(spark, tables):
+@pytest.mark.parametrize(
+    ("query", "factor", "share"), [(features.smote_oversample, 1.0, 1.0), (features.approx_smote_oversample, 1.1, 0.9)]
+)
+def test_synthetic_rows_lie_between_a_row_and_one_of_its_two_nearest(spark, tables, query, factor, share):
     train = plain.tfidf(tables, "train")
     sizes = np.bincount(train.labels)
     label = sizes.argmin()
@@ -88,15 +91,16 @@ def test_synthetic_rows_lie_between_a_row_and_one_of_its_two_nearest(spark, tabl
     nearest = plain.neighbors(train.ids[members], train.labels[members], train.vectors[members])
     reach = {key: distance for key, rank, _, _, distance in nearest if rank == 2}
 
-    rows = features.smote_oversample(spark, tables).collect()
+    rows, is_near = query(spark, tables).collect(), []
     assert sorted(row.synthetic_no for row in rows) == list(range(1, np.ptp(sizes) + 1))
     for row in rows:
         base, neighbor = vectors[row.base_id], vectors[row.neighbor_id]
         assert row.label == label and row.base_id != row.neighbor_id and 0 <= row.gap < 1
-        assert np.linalg.norm(base - neighbor) <= reach[row.base_id] + 1e-6
+        is_near.append(np.linalg.norm(base - neighbor) <= factor * reach[row.base_id] + 1e-6)
         between = base + row.gap * (neighbor - base)
         assert row.term_indexes == np.flatnonzero(between).tolist()
         assert row.weights == pytest.approx(between[row.term_indexes])
+    assert np.mean(is_near) >= share
 
 
 def sparse_rows(spark, negatives, positives, partitions=2):
