@@ -1,12 +1,14 @@
 """Distance kernels that a task runs on one block of vectors."""
 
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 _QUERY_TILE = 256
 _POINT_TILE = 2048
 _TILE_VALUES = 1 << 20
+_DROPPED_VARIANCE = 0.05
+_MAX_PAIRS_PER_TILE = 20_000
 # Single precision can't tell squared distances below this from 0.
 _UNDERFLOW = 1e-30
 
@@ -41,39 +43,78 @@ def cell_distances(vectors: np.ndarray, centers: np.ndarray, home: int) -> np.nd
     return lengths * (0.5 - 1e-6) - along - 1e-6 * np.linalg.norm(offsets, axis=1)[:, None]
 
 
-def _close_pairs(queries: np.ndarray, points: np.ndarray, n: int, radius: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield index pairs that include each query's ``n`` nearest points within its radius.
+def _pair_distances(queries: np.ndarray, points: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    tiles = row_tiles(len(rows), 8 * points.shape[1])
+    return np.sqrt(np.concatenate([((queries[rows[t]] - points[columns[t]]) ** 2).sum(axis=1) for t in tiles]))
 
-    Squared distances come from single-precision matrix products, which are off by at most ``error``
-    times the squared lengths of the two vectors. Taking that much off makes them lower bounds, so no
-    true neighbour and no tie is lost.
+
+class _Screen:
+    """Rules out nearly all pairs of queries and points by cheap lower bounds on their distance.
+
+    For the bounds, each vector is cut down to its coordinates along the points' main axes and the
+    length of the rest, which can only bring two vectors closer. They are computed by matrix products
+    in single precision, less its worst rounding error, so no true neighbour and no tie is lost.
     """
-    origin = np.median(points[:_QUERY_TILE], axis=0)
-    queries, points = queries - origin, points - origin
-    scale = max(np.abs(queries).max(initial=0), np.abs(points).max(initial=0)) or 1.0
-    queries, points = queries / scale, points / scale
-    query_squares, point_squares = (queries**2).sum(axis=1), (points**2).sum(axis=1)
-    error = (points.shape[1] + 8) * float(np.finfo(np.float32).eps)
-    left = np.column_stack([queries, np.ones(len(queries)), (1 - error) * query_squares]).astype(np.float32)
-    right = np.column_stack([-2 * points, (1 - error) * point_squares, np.ones(len(points))]).astype(np.float32)
-    limit = (radius / scale) ** 2 + _UNDERFLOW
 
-    for first in range(0, len(queries), _QUERY_TILE):
-        tile = slice(first, first + _QUERY_TILE)
-        pairs = []
-        for start in range(0, len(points), _POINT_TILE):
-            bounds = left[tile] @ right[start : start + _POINT_TILE].T
-            hits = np.flatnonzero(bounds.min(axis=1) <= limit[tile])
-            bounds, hits = bounds[hits], hits + first
-            if bounds.shape[1] >= n:
-                # A near point is not much longer than the query, which caps what was taken off.
-                nth = np.partition(bounds, n - 1, axis=1)[:, n - 1]
-                at_most = (nth + 6 * error * query_squares[hits] + _UNDERFLOW) / (1 - 4 * error)
-                limit[hits] = np.minimum(limit[hits], at_most)
-            close = np.flatnonzero(bounds <= limit[hits, None].astype(np.float32))
-            rows, columns = np.divmod(close, bounds.shape[1])
-            pairs.append(np.stack([hits[rows], columns + start]))
-        yield np.concatenate(pairs, axis=1)
+    def __init__(self, queries: np.ndarray, points: np.ndarray, radius: np.ndarray):
+        self.queries, self.points = queries, points
+        self.origin = np.median(points[:_QUERY_TILE], axis=0)
+        corners = np.array([extreme(side, axis=0) for side in (queries, points) for extreme in (np.min, np.max)])
+        self.unit = np.abs(corners - self.origin).max(initial=0) or 1.0
+        self.limit = self._squared(radius)
+
+        sample = self._scaled(points[:_POINT_TILE])
+        variances, axes = np.linalg.eigh(sample.T @ sample)
+        axes = axes[:, np.cumsum(variances) > _DROPPED_VARIANCE * variances.sum()]
+        self.left, right = (
+            np.vstack([self._shortened(side[tile], axes) for tile in row_tiles(*side.shape)])
+            for side in (queries, points)
+        )
+        self.right = np.column_stack([-2 * right[:, :-2], right[:, -1], right[:, -2]])
+
+    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.origin) / self.unit
+
+    def _squared(self, distances: np.ndarray) -> np.ndarray:
+        return (distances / self.unit) ** 2 + _UNDERFLOW
+
+    def _shortened(self, vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """Each vector's coordinates and the length of its rest, then a 1 and its squared length."""
+        scaled = self._scaled(vectors)
+        squares, kept = np.einsum("rd,rd->r", scaled, scaled), scaled @ axes
+        rest = np.sqrt(np.maximum(squares - np.einsum("rd,rd->r", kept, kept), 0.0))
+        error = (axes.shape[1] + 8) * float(np.finfo(np.float32).eps)
+        return np.column_stack([kept, rest, np.ones(len(kept)), (1 - error) * squares]).astype(np.float32)
+
+    def _tighten(self, rows: np.ndarray, bounds: np.ndarray, start: int, n: int) -> None:
+        """Lower the queries' limits by measuring the most promising point of each of 2n strips."""
+        edges = np.linspace(0, bounds.shape[1], 2 * n + 1).astype(int)
+        best = np.column_stack([start + a + bounds[:, a:b].argmin(axis=1) for a, b in pairwise(edges)])
+        measured = _pair_distances(self.queries, self.points, rows.repeat(2 * n), best.ravel())
+        nth = np.sort(measured.reshape(best.shape), axis=1)[:, n - 1]
+        self.limit[rows] = np.minimum(self.limit[rows], self._squared(nth))
+
+    def close_pairs(self, first: int, start: int, n: int) -> np.ndarray:
+        """The index pairs in one tile of queries and points that may be among a query's n nearest."""
+        queries, points = slice(first, first + _QUERY_TILE), slice(start, start + _POINT_TILE)
+        bounds = self.left[queries] @ self.right[points].T
+        hits = np.flatnonzero(bounds.min(axis=1) <= self.limit[queries])
+        bounds, rows = bounds[hits], hits + first
+
+        def below_limit() -> np.ndarray:
+            return bounds <= self.limit[rows, None].astype(bounds.dtype)
+
+        def narrowed() -> np.ndarray:
+            if (loose := below_limit().sum(axis=1, dtype=np.uint16) > 4 * n).any():
+                self._tighten(rows[loose], bounds[loose], start, n)
+            return np.flatnonzero(below_limit())
+
+        if len(close := narrowed()) > _MAX_PAIRS_PER_TILE:
+            # The main axes don't tell these points apart, so use all of them, in double precision.
+            whole = _squared_distances(self._scaled(self.queries[rows]), self._scaled(self.points[points]))
+            bounds = whole - 1e-12 * len(self.origin)
+            close = narrowed()
+        return np.stack([rows[close // bounds.shape[1]], start + close % bounds.shape[1]])
 
 
 def nearest_points(
@@ -89,12 +130,14 @@ def nearest_points(
     Points beyond a query's radius may be left out. Distances are measured again in double
     precision, and ties go to the smaller id.
     """
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for pairs in _close_pairs(queries, points, k + 1, radius):
+    if not len(queries):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    screen, found = _Screen(queries, points, radius), []
+    for first in range(0, len(queries), _QUERY_TILE):
+        # One more than k, as a query may be among the points itself.
+        pairs = np.hstack([screen.close_pairs(first, start, k + 1) for start in range(0, len(points), _POINT_TILE)])
         rows, columns = pairs[:, query_ids[pairs[0]] != point_ids[pairs[1]]]
-        tiles = row_tiles(len(rows), points.shape[1])
-        squares = [((queries[rows[t]] - points[columns[t]]) ** 2).sum(axis=1) for t in tiles]
-        ids, distances = point_ids[columns], np.sqrt(np.concatenate(squares))
+        ids, distances = point_ids[columns], _pair_distances(queries, points, rows, columns)
         order = np.lexsort((ids, distances, rows))
         best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
         found.append((rows[best], ids[best], distances[best]))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from scopesift.errors import InputError
+from scopesift.functions.distances import nearest_points
 from scopesift.operators.neighbors import NeighborSearch
 from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
@@ -63,6 +64,25 @@ def test_many_small_cells_give_the_same_as_measuring_every_pair(spark, name):
     assert_same_rows(found.select(*COLUMNS), plain.neighbors(ids, labels, vectors))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_the_kernel_loses_no_neighbour_and_no_tie_to_rounding(seed):
+    draw = np.random.default_rng(seed)
+    noise = draw.normal(size=(2300, 12))
+    vectors = [
+        np.round(noise) / 10 + 0.1,
+        noise * 0.5 ** np.arange(12),
+        noise * 10.0 ** draw.integers(-12, 12, size=(2300, 1)),
+        noise * 1e-5 + 1000 * draw.integers(0, 3, size=(2300, 1)),
+        noise + 100 * draw.normal(size=(4, 12))[np.arange(2300) % 4],
+        np.round(noise[:, :1], 2),
+    ][seed]
+    ids = draw.permutation(2300)
+    expected = plain.neighbors(ids, np.zeros(2300, int), vectors)
+    for radius in (np.full(2300, np.inf), np.array([row[4] for row in expected[1::2]])):
+        _, found, distances = nearest_points(vectors, ids, vectors, ids, 2, radius)
+        assert list(zip(found, distances)) == [row[3:] for row in expected]
+
+
 @pytest.mark.parametrize("labels", [[], [1], [0, 1, 1], [0, 0, 0, 0, 0]])
 def test_small_classes_get_fewer_neighbours(spark, labels):
     labels, vectors = np.array(labels, dtype=int), np.ones((len(labels), 2))
