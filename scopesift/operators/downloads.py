@@ -1,7 +1,7 @@
 """Choosing which download stands for a link or a file name, and reading the text of PDFs.
 
 Winners are always chosen on the narrow columns of the download log. The bytes are fetched
-afterwards, by id, so those of losing downloads are neither sorted nor parsed.
+afterwards, by id, so those of losing downloads are never parsed.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from scopesift.functions.pdf import PageExtractor, simple_pages
 from scopesift.functions.text import join_pages
 from scopesift.functions.urls import succeeded, url_filename
 from scopesift.operators import links
-from scopesift.operators.relational import broadcast_if_small, latest_per
+from scopesift.operators.relational import fits_broadcast, latest_per
 from scopesift.scratch import checkpoint
 
 RECENCY = ("fetched_at", "download_id")
@@ -33,9 +33,12 @@ def named_successes(downloads: DataFrame) -> DataFrame:
 
 
 def fetch_by_id(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The named downloads whose download_id is in ``wanted``. One logged twice comes twice."""
-    ids = broadcast_if_small(wanted.select("download_id"))
-    return named_successes(downloads.join(ids, "download_id", "left_semi"))
+    """The named downloads whose download_id is in ``wanted``. One logged twice may come twice."""
+    ids, named = checkpoint(wanted.select("download_id")), named_successes(downloads)
+    if fits_broadcast(ids):
+        return named.join(F.broadcast(ids), "download_id", "left_semi")
+    # The bytes have to be shuffled by id, so copies are collapsed on the way and none can be hot.
+    return named.dropDuplicates(["download_id"]).join(ids.hint("merge"), "download_id", "left_semi")
 
 
 def newest_per_name(downloads: DataFrame) -> DataFrame:
@@ -96,11 +99,11 @@ def extract_pages(pdfs: DataFrame, extractor: PageExtractor = simple_pages) -> D
     A file that fails on any page has null pages and the reason in ``error``. It never stops the job.
     """
 
-    def read(content: bytes | None) -> tuple[list[str] | None, str | None]:
+    def read(content: bytes | None) -> tuple[list[bytes] | None, str | None]:
         if content is None:
             return None, "no content"
         try:
-            return extractor(content), None
+            return [page.encode() for page in extractor(content)], None
         except (ImportError, MemoryError):
             # These tell of the executor, not of the file.
             raise
@@ -136,7 +139,7 @@ def downloaded_texts(
 ) -> DataFrame:
     """``text_files`` of the wanted downloads, parsed where they are read.
 
-    A download logged twice comes twice: drop repeats by download_id once the rows are small.
+    A download logged twice may come twice: drop repeats by download_id once the rows are small.
     """
     pdfs = fetch_by_id(downloads, wanted).select("filename", "download_id", "url", "content")
     return text_files(pdfs, extractor)

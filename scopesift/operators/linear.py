@@ -5,7 +5,7 @@ counts n / (2 * size of its class) and the intercept isn't penalised.
 
 Tuning needs dozens of fits to the same rows. With MLlib each makes its own 40 to 400 passes over
 them. Here one pass evaluates all fits with a single matrix product per block, and all are done in
-about 30 passes. That needs a width-by-width matrix, so MLlib takes over for wide vocabularies.
+30 to 50 passes. That needs a width-by-width matrix, so MLlib takes over for wide vocabularies.
 """
 
 from collections.abc import Iterator, Sequence

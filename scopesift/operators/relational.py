@@ -47,9 +47,10 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take in a join."""
-    return rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Run a job to measure whether the rows are small enough to be sent to every executor."""
+    n_bytes = rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
+    return n_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     other side, typically documents, stay where it is. Beyond the limit the join shuffles as usual.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if _size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def join_lookup(
@@ -71,7 +72,7 @@ def join_lookup(
     ``spread`` columns, and a lookup row is copied once for each salt that its key occurs with. The
     lookup is read twice, so checkpoint one that is costly to compute.
     """
-    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     n_salts = 8 * parallelism(rows.sparkSession)
     salted = checkpoint(rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), n_salts)))

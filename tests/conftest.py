@@ -30,9 +30,10 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        # The jobs are tiny, so the JVM's optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m",
+        # The jobs are tiny, and run faster when they keep reusing a little memory.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Not a whole number of hours from UTC, to expose any result that depends on the time zone.

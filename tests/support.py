@@ -2,7 +2,9 @@
 
 import math
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +12,9 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from scopesift.queries.catalog import QUERIES
 from scopesift.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -92,6 +95,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def running_ahead(spark: SparkSession, folder: str, names: Iterable[str]) -> Iterator[Callable[[str], pa.Table]]:
+    """Yield a function that gives a query's result. Batch queries this small are run several at once."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        started = {name: pool.submit(run, name) for name in names if not name.startswith("stream_")}
+        yield lambda name: started[name].result() if name in started else run(name)
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

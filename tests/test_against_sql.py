@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from scopesift.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, running_ahead
 
 STATEMENTS = {
     name: statement
@@ -14,9 +14,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, tables):
+    with running_ahead(spark, tables, STATEMENTS) as result_of:
+        yield result_of
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, tables, name):
-    actual, expected = QUERIES[name](spark, tables), run_sql(tables, STATEMENTS[name])
+def test_query_matches_its_sql(result_of, tables, name):
+    actual, expected = result_of(name), run_sql(tables, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)

@@ -52,6 +52,12 @@ def test_any_extractor_can_be_plugged_in(spark):
     assert extract_pages(files, lambda data: data.decode().split("\f")).first().pages == ["one", "two"]
 
 
+def test_text_that_is_not_valid_unicode_fails_only_its_own_file(spark):
+    files = local_table(spark, [(b"fine",), (b"\xff",)], "content binary")
+    extracted = extract_pages(files, lambda data: [data.decode(errors="surrogateescape")])
+    assert [row.pages for row in extracted.collect()] == [["fine"], None]
+
+
 def test_layout_extraction_without_its_library_is_a_clear_error(monkeypatch):
     monkeypatch.setattr(importlib.util, "find_spec", lambda name: None)
     with pytest.raises(InputError, match="pdfplumber"):
