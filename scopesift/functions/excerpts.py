@@ -4,7 +4,9 @@ Positions count code points from 1. They are found in the lower-cased text and a
 original.
 """
 
-from collections.abc import Iterator
+import re
+import sys
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from scopesift.settings import ExcerptRules
 
 PARAGRAPH_BREAK = "\n\n"
 
+_BREAK = re.compile(PARAGRAPH_BREAK)
+_VISIBLE = re.compile(r"\S")
+_NOWHERE = sys.maxsize
+
 
 def find_anchor(lowered: Column, rules: ExcerptRules) -> Column:
     """The keyword of highest priority that occurs anywhere in the text, else null."""
@@ -41,20 +47,28 @@ def every_passage(text: str, rules: ExcerptRules) -> Iterator[tuple[int, str]]:
     call, which is quadratic for a long report that uses the anchor often.
     """
     lowered, anchor = text.lower(), rules.anchors[0]
-    start, next_break = lowered.find(anchor), lowered.find(PARAGRAPH_BREAK)
-    while start >= 0:
-        earliest = start + rules.min_chars
-        if 0 <= next_break < earliest:
-            next_break = lowered.find(PARAGRAPH_BREAK, earliest)
-        yield start + 1, _stripped_head(text, start, max(next_break, earliest), rules.max_chars)
-        start = lowered.find(anchor, start + 1)
-
-
-def _stripped_head(text: str, start: int, end: int, max_chars: int) -> str:
-    """``text[start:end].strip()[:max_chars]``, without copying a span that may be very long."""
-    end = min(end, len(text))
-    while start < end and text[start].isspace():
-        start += 1
-    while start < end and text[end - 1].isspace():
-        end -= 1
-    return text[start : min(end, start + max_chars)]
+    next_break = _forward_search(_BREAK, lowered)
+    first_visible, visible_after_cut = _forward_search(_VISIBLE, text), _forward_search(_VISIBLE, text)
+    position = lowered.find(anchor)
+    while position >= 0:
+        earliest = position + rules.min_chars
+        end = earliest if (found := next_break(earliest)) == _NOWHERE else found
+        start = min(first_visible(position), end)
+        cut = start + rules.max_chars
+        # Stripping comes before cutting, so trailing white space stays if the passage goes on after it.
+        goes_on = cut < end and visible_after_cut(cut) < end
+        yield position + 1, text[start:cut] if goes_on else text[start : min(cut, end)].rstrip()
+        position = lowered.find(anchor, position + 1)
+
+
+def _forward_search(pattern: re.Pattern, text: str) -> Callable[[int], int]:
+    """Find the pattern from positions that never fall, scanning no part of the text twice."""
+    found = -1
+
+    def search(position: int) -> int:
+        nonlocal found
+        if found < position:
+            found = match.start() if (match := pattern.search(text, position)) else _NOWHERE
+        return found
+
+    return search

@@ -1,7 +1,7 @@
 """Excerpts, file names, the rule and normalisation, on single values."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -50,6 +50,21 @@ def test_the_first_of_every_passage_is_the_excerpt(spark, texts):
         assert next(every_passage(row.text, rules), None) == expected
 
 
+@settings(max_examples=1000)
+@given(st.lists(WORDS, min_size=4, max_size=30).map("".join), st.integers(0, 9), st.integers(1, 12))
+def test_every_passage_is_the_span_to_its_break_stripped_and_cut(text, min_chars, max_chars):
+    lowered, expected = text.lower(), []
+    for start in (place for place in range(len(lowered)) if lowered.startswith("scope", place)):
+        end = max(lowered.find("\n\n", start + min_chars), start + min_chars)
+        expected.append((start + 1, text[start:end].strip()[:max_chars]))
+    assert list(every_passage(text, ExcerptRules(min_chars=min_chars, max_chars=max_chars))) == expected
+
+
+def test_many_anchors_before_a_distant_break_take_linear_time():
+    passages = list(every_passage("scope " * 20_000 + " " * 5_000_000 + "\n\n", ExcerptRules()))
+    assert (len(passages), passages[-1][1]) == (20_000, "scope")
+
+
 ALPHABET = "aZ09_ -.\t\n\x0b\x1c\x85\xa0\u2003\u2028\u200b\ufeffÉßİΣς½٣漢𝔸\u0301"
 
 
