@@ -1,6 +1,6 @@
 """Sketch-based profiles of the crawl and the corpus, for sizing jobs and judging their limits.
 
-Each task summarises its rows in a sketch of fixed size, and only sketches are shuffled.
+Each task summarises its rows in a sketch of bounded size, so links, terms and lengths are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ _HLL_BITS = 14
 # Three quarters of a map of 2**18 counters. No count is off by more than 3.5 / 2**18 of the total.
 _TRACKED_TERMS = 196_608
 # Percentiles have a rank error of at most one in this many values.
-_PERCENTILE_ACCURACY = 2000
+_PERCENTILE_ACCURACY = 500
 
 
 def distinct_links(fetches: DataFrame) -> DataFrame:
