@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -14,6 +14,8 @@ from scopesift.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_COLLECTED_ROWS = 500_000
+MAX_SALTED_KEYS = 100_000
+_ROWS_PER_SALT = 64
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -80,6 +82,27 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """Inner-join rows with a large lookup, given ``sizes``: about how many rows ``n`` each key has.
+
+    The most frequent keys are salted by the ``spread`` columns, in proportion to their size. Only that
+    bounded list is broadcast, and any key beyond it holds under 1 / ``MAX_SALTED_KEYS`` of the rows.
+    Unlike ``join_lookup``, this reads either side once.
+    """
+    n_salts = F.least(F.ceil(F.col("n") / _ROWS_PER_SALT), F.lit(8 * parallelism(rows.sparkSession)))
+    frequent = sizes.where(F.col("n") > _ROWS_PER_SALT).orderBy(F.desc("n"), *key).limit(MAX_SALTED_KEYS)
+    frequent = F.broadcast(frequent.select(*key, n_salts.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(frequent, list(key), "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, F.pmod(F.xxhash64(*spread), salts)).join(copies, [*key, "_salt"]).drop("_salt")
+
+
 def collect_bounded(rows: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch a table that is small by its nature, such as a model's stop words; refuse an oversized one."""
     found = rows.limit(max_rows + 1).collect()

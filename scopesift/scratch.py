@@ -34,3 +34,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and read them from there from now on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller on disk, and later reads take only their columns."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

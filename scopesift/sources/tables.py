@@ -53,14 +53,16 @@ def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
     return table.repartition(cores) if is_small else table
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, which may be one file or a folder of them.
+def read_table(
+    spark: SparkSession, folder: str, name: str, spread: bool = False, schema: str | None = None
+) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, one file or a folder. Standard tables need no ``schema``.
 
     Pass ``spread`` when costly per-row work follows: a table too small to give every core a scan
     task is then dealt out evenly. Larger tables are never shuffled for this.
     """
     path = _table_path(spark, folder, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(schema or SCHEMAS[name]).parquet(path)
     return _spread_if_small(table, path) if spread else table
 
 
