@@ -10,7 +10,7 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "propriet
 class Template:
     """``keys`` are the words that tell this wording from similar ones. A match must align all of them.
 
-    The first should be rare in ordinary text, as the search starts from it.
+    The first should be rare in ordinary text, as the search starts from it. A long wording needs none.
     """
 
     license: str
@@ -82,13 +82,13 @@ def _creative_commons(terms: str, spelled: str, category: str) -> list[Template]
 
 TEMPLATES = (
     *_named("MIT", "permissive", "mit license", "the MIT License"),
-    Template("MIT", "permissive", "sublicense", _MIT),
+    Template("MIT", "permissive", "", _MIT),
     *_named("ISC", "permissive", "isc license", "the ISC License"),
-    Template("ISC", "permissive", "hereby fee", _ISC),
+    Template("ISC", "permissive", "", _ISC),
     *_named("BSD-2-Clause", "permissive", "bsd 2 clause", "the BSD 2-Clause License"),
-    Template("BSD-2-Clause", "permissive", "redistributions", _BSD),
+    Template("BSD-2-Clause", "permissive", "", _BSD),
     *_named("BSD-3-Clause", "permissive", "bsd 3 clause", "the BSD 3-Clause License"),
-    Template("BSD-3-Clause", "permissive", "redistributions endorse", f"{_BSD} {_NO_ENDORSEMENT}"),
+    Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD} {_NO_ENDORSEMENT}"),
     *_named("Apache-2.0", "permissive", "apache 2.0", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     Template("Apache-2.0", "permissive", "apache 2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "apache 2.0", _APACHE),
@@ -109,6 +109,6 @@ TEMPLATES = (
     *_named("CC0-1.0", "public_domain", "cc0", "CC0"),
     Template("CC0-1.0", "public_domain", "cc0", "CC0 1.0 Universal"),
     *_named("Unlicense", "public_domain", "unlicense", "the Unlicense"),
-    Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
+    Template("Unlicense", "public_domain", "", _UNLICENSE),
     Template("All-Rights-Reserved", "proprietary", "reserved rights all", "All rights reserved"),
 )

@@ -5,6 +5,7 @@ anchors is aligned, and the gaps between them are aligned in the same way. The s
 that end up aligned is the coverage. Texts are scanned where they are read; nothing is shuffled.
 """
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -113,26 +114,35 @@ def _densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class _Pattern:
     """A template prepared for matching."""
 
-    def __init__(self, template: Template):
+    def __init__(self, template: Template, rules: LicenseRules):
         self.template, self.words, self.keys = template, _words(template.text), _words(template.keys)
-        if not self.keys or not set(self.keys) <= set(self.words) or template.category not in CATEGORIES:
-            raise InputError(f"A template of {template.license} needs keys from its text and a known category")
-        self.counts = Counter(self.words)
+        if not self.words or not set(self.keys) <= set(self.words) or template.category not in CATEGORIES:
+            raise InputError(f"A template of {template.license} needs a text with its keys and a known category")
+        self.rules, self.counts = rules, Counter(self.words)
+        # A match has the first key, and it can't lack more than its allowance of the longest words.
+        allowance = math.ceil((1 - rules.min_coverage) * len(self.words))
+        self.seeds = set(self.keys[:1] or sorted(self.words, key=len, reverse=True)[: allowance + 1])
 
-    def matches(self, words: list[str], seeds: list[int], rules: LicenseRules) -> Iterator[Match]:
-        """Matches in word positions, looked for around each place where the first key stands.
+    def may_be_in(self, counts: Counter) -> bool:
+        """Whether these words would make a match if they stood in the right order."""
+        has_keys = all(key in counts for key in self.keys)
+        return has_keys and (self.counts & counts).total() / len(self.words) >= self.rules.min_coverage
+
+    def matches(self, words: list[str]) -> Iterator[Match]:
+        """Matches in word positions, looked for around each seed.
 
         A narrow look can't mistake a neighbouring notice for this one; a wide one allows for inserted words.
         """
-        size, lead, done = len(self.words), self.words.index(self.keys[0]), 0
-        for seed in seeds:
+        rules, size, done = self.rules, len(self.words), 0
+        for seed in (place for place, word in enumerate(words) if word in self.seeds):
             if seed < done:
                 continue
+            lead = self.words.index(words[seed])
             found = []
             for slack in (0, size // 4 + 3):
                 start = max(seed - lead - slack, done)
                 region = words[start : seed - lead + size + slack]
-                if (self.counts & Counter(region)).total() < rules.min_coverage * size:
+                if not self.may_be_in(Counter(region)):
                     continue
                 pairs = _densest(align(self.words, region))
                 if len(pairs) / size >= rules.min_coverage and {self.words[i] for i, _ in pairs} >= set(self.keys):
@@ -144,15 +154,10 @@ class _Pattern:
                 yield Match(self.template.license, self.template.category, first, done, n_words, n_words / size)
 
 
-def _scan(text: str, patterns: list[_Pattern], rules: LicenseRules) -> list[Match]:
+def _scan(text: str, patterns: list[_Pattern]) -> list[Match]:
     words = _words(text)
-    present = set(words)
-    patterns = [pattern for pattern in patterns if present.issuperset(pattern.keys)]
-    seeds = {pattern.keys[0]: [] for pattern in patterns}
-    for place, word in enumerate(words):
-        if word in seeds:
-            seeds[word].append(place)
-    found = [match for pattern in patterns for match in pattern.matches(words, seeds[pattern.keys[0]], rules)]
+    counts = Counter(words)
+    found = [match for pattern in patterns if pattern.may_be_in(counts) for match in pattern.matches(words)]
     if not found:
         return []
 
@@ -172,15 +177,15 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     and coverage are the first match's, and category is the strictest of all. A text without a match, such as a
     null or empty one, has a coverage of 0 and a null license and category.
     """
-    patterns, layout = list(map(_Pattern, rules.templates)), to_arrow_type(DataType.fromDDL(_MATCHES))
-    seeds = {pattern.keys[0] for pattern in patterns}
+    patterns = [_Pattern(template, rules) for template in rules.templates]
+    seeds, layout = {seed for pattern in patterns for seed in pattern.seeds}, to_arrow_type(DataType.fromDDL(_MATCHES))
     spellings = sorted(seeds | {word for word, meaning in _SYNONYMS.items() if meaning in seeds})
     has_seed = rf"(?i)(?:^|[^a-z])(?:{'|'.join(map(re.escape, spellings))})(?:$|[^a-z]|v\d)"
 
     def scan(texts: pa.Array) -> pa.Array:
         matches = [[]] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, has_seed)).to_pylist():
-            matches[row] = _scan(texts[row].as_py(), patterns, rules)
+            matches[row] = _scan(texts[row].as_py(), patterns)
         return pa.array(matches, layout)
 
     best = F.get("matches", 0)
