@@ -64,15 +64,13 @@ class Features:
         return cls(words, coded.indices.to_numpy(), np.column_stack(stems).view(np.int64))
 
     def peak_density(self, cues: np.ndarray, weights: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
-        """Each text's greatest weight per word in a window. A word weighs as its heaviest cue, an echo nothing."""
+        """Each text's greatest weight per word in a window. A word weighs as much as its heaviest cue."""
         counts, peaks = self.words.counts, np.zeros(len(self.words.counts), np.int64)
         if len(cues):
             places = np.minimum(np.searchsorted(cues, self.stems), len(cues) - 1)
             by_word = (weights[places] * (cues[places] == self.stems)).max(axis=1)[self.kinds]
             at = np.flatnonzero(by_word)
             rows = np.searchsorted(self.words.bounds, at, "right") - 1
-            is_new = (at == self.words.bounds[rows]) | (self.kinds[at] != self.kinds[at - 1])
-            at, rows = at[is_new], rows[is_new]
             running = np.append(0, np.cumsum(by_word[at], dtype=np.int64))
             ends = np.searchsorted(at, np.minimum(at + settings.window_words, self.words.bounds[rows + 1]))
             np.maximum.at(peaks, rows, running[ends] - running[:-1])
@@ -124,21 +122,27 @@ def _training_rows(sample: DataFrame, restorer: Restorer) -> DataFrame:
 
 
 def _feature_counts(training: DataFrame) -> DataFrame:
-    """(feature, counts): how many clean texts of each fold have the feature, and then how many toxic ones."""
+    """(feature, counts): how many clean texts of each fold have the feature, and then how many toxic ones.
+
+    A stem that begins several words of a text is better evidence, so the text counts as the root of their number.
+    """
     names = [f"n{cell}" for cell in range(2 * _N_FOLDS)]
 
     def count(slices: Slices) -> Iterator[Sequence]:
         for rows in slices:
             features = Features.of(rows["text"])
             distinct, numbers = np.unique(features.stems, return_inverse=True)
-            numbers = numbers.reshape(features.stems.shape)[features.kinds]
-            pairs = np.sort((numbers * len(rows) + owners(features.words.counts)[:, None]).ravel())
-            number, row = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(rows))
+            uses = np.unique_counts(features.kinds.astype(np.int64) * len(rows) + owners(features.words.counts))
+            kind, row = np.divmod(uses.values, len(rows))
+            numbers = numbers.reshape(features.stems.shape)[kind]
+            pairs = np.unique_counts((numbers * len(rows) + row[:, None])[np.diff(numbers, prepend=-1) != 0])
+            number, row = np.divmod(pairs.values, len(rows))
+            counts = np.zeros((len(names), len(distinct)))
             cells = rows["label"].to_numpy() * _N_FOLDS + rows["fold"].to_numpy()
-            counts = np.bincount(cells[row] * len(distinct) + number, minlength=len(names) * len(distinct))
-            yield distinct, *counts.reshape(len(names), -1)
+            np.add.at(counts, (cells[row], number), np.sqrt(pairs.counts))
+            yield distinct, *counts
 
-    partial = map_slices(training, count, ", ".join(f"{name} bigint" for name in ["feature", *names]))
+    partial = map_slices(training, count, ", ".join(["feature bigint", *(f"{name} double" for name in names)]))
     return partial.groupBy("feature").agg(F.array(*map(F.sum, names)).alias("counts"))
 
 
