@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.operators.relational import join_lookup
-from scopesift.scratch import checkpoint
+from scopesift.scratch import checkpoint, materialize
 
 
 def _downwards(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grandparent, and any other edge to the parents of both its ends (Liu and Tarjan, 2019). The edges never
     grow in number, and paths halve, so few passes are needed. Edges with a null end are ignored.
     """
-    edges = checkpoint(_downwards(edges))
+    edges = materialize(_downwards(edges), "edges")
     while True:
         parents = checkpoint(edges.groupBy("node").agg(F.min("lower").alias("root")))
         linked = join_lookup(edges, parents, ["node"], ["lower"])
@@ -27,4 +27,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         linked = checkpoint(linked.withColumn("b", F.coalesce("beyond", "lower")))
         if linked.where("root != b").isEmpty():
             return parents
-        edges = checkpoint(_downwards(linked.withColumn("a", F.expr("if(lower = root, node, root)"))))
+        edges = materialize(_downwards(linked.withColumn("a", F.expr("if(lower = root, node, root)"))), "edges")
