@@ -49,10 +49,14 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """Run a job to measure how much memory the rows take."""
+    return rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Run a job to measure whether the rows are small enough to be sent to every executor."""
-    n_bytes = rows.alias("row").selectExpr(f"nvl(sum({_bytes_of('row', rows.schema)}), 0)").first()[0]
-    return n_bytes <= MAX_BROADCAST_BYTES
+    """Whether the rows measure small enough to be sent to every executor."""
+    return measure_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

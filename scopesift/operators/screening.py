@@ -4,42 +4,67 @@ The wanted keys set bits in a bitmap of fixed size (a blocked Bloom filter), whi
 many keys there are. It lets through every wanted row and a few others, so an exact join must follow.
 """
 
+import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scopesift.operators.relational import fits_broadcast
+
 # The setting for the number of 64-bit words in a bitmap. With 8 keys to a word, 3% of other rows get through.
 BITMAP_WORDS = "spark.scopesift.bitmapWords"
 _DEFAULT_WORDS = 1 << 19
 _BITS_PER_KEY = 4
 
 
-def _word_and_bits(key: Column, n_words: int) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
+def _probe(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str, may_pass: Column | bool = True
+) -> DataFrame:
+    hashed = F.xxhash64(*(F.col(name).cast(wanted.schema[name].dataType) for name in key))
     places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
-def _probe(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
     n_words = int(rows.sparkSession.conf.get(BITMAP_WORDS, str(_DEFAULT_WORDS)))
-    word, bits = _word_and_bits(F.col(key).cast(wanted.schema[key].dataType), n_words)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_words))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (bitmap["_word"] == word) & (bitmap["_bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bitmap), is_set & F.col(key).isNotNull(), how)
+    return rows.join(F.broadcast(bitmap), is_set & may_pass, how)
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def screen(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """The rows whose key may be in ``wanted``, found without a shuffle of the rows."""
     return _probe(rows, wanted, key, "left_semi")
 
 
+def _matched(rows: DataFrame, keys: DataFrame, strategy: str, how: str) -> DataFrame:
+    other = keys.toDF(*(f"_key{n}" for n in range(len(keys.columns))))
+    equal = (F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(keys.columns, other.columns))
+    return rows.join(other.hint(strategy), reduce(operator.and_, equal), how)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns. The keys are read more than once."""
+    if fits_broadcast(keys):
+        return _matched(rows, keys, "broadcast", "left_semi")
+    return _matched(screen(rows, keys, *keys.columns), keys, "merge", "left_semi")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``among`` leaves out. Even with very many keys, most of them aren't shuffled."""
+    if fits_broadcast(keys):
+        return _matched(rows, keys, "broadcast", "left_anti")
+    cleared = _matched(screen(rows, keys, *keys.columns), keys, "merge", "left_anti")
+    return cleared.union(_probe(rows, keys, keys.columns, "left_anti"))
+
+
 def attach(rows: DataFrame, extras: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
     """Left-join ``extras`` that concern a minority of the rows; the other rows stay where they are.
 
     Both are read twice. If the extras are costly, pass a cheaper table with all of their ``keys``.
     """
-    keys = extras if keys is None else keys
-    concerned = screen(rows, keys, key).join(extras.hint("merge"), key, "left")
-    return concerned.unionByName(_probe(rows, keys, key, "left_anti"), allowMissingColumns=True)
+    keys, is_named = extras if keys is None else keys, F.col(key).isNotNull()
+    concerned = screen(rows.where(is_named), keys, key).join(extras.hint("merge"), key, "left")
+    others = _probe(rows, keys, [key], "left_anti", is_named)
+    return concerned.unionByName(others, allowMissingColumns=True)

@@ -37,7 +37,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: smaller on disk, and later reads take only their columns."""
+    """Like ``checkpoint``, but as Parquet: smaller on disk, and later reads take only their columns.
+
+    Use this in a loop of joins. A checkpoint keeps its plan's size estimate, and each join multiplies two of
+    those, so after some twenty passes that one number would fill the memory.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.option("compression", "zstd").parquet(folder)
