@@ -19,8 +19,8 @@ from tests.llm.support import by_id, documents, prose, table
 from tests.support import load
 
 PIECES = st.sampled_from(
-    [*"aZ7.,'<\n\t\r\x1c\x00\x85\xa0\xad   　’éÿЖ漢😀́", " ", "  ", "'s", "'ll", "the", "2024"]
-    + ["<|endoftext|>", "unbelievably", " " * 40, "ab" * 30]
+    [*"aZ7.,'<\n\t\r\x1c\x00\x85\xa0\xad\u1680\u2003\u2028\u3000’éÿЖ漢😀\u0301"]
+    + [" ", "  ", "'s", "'ll", "the", "2024", "<|endoftext|>", "unbelievably", " " * 40, "ab" * 30]
 )
 TEXTS = st.lists(st.lists(PIECES, max_size=60).map("".join), min_size=1, max_size=5)
 

@@ -23,13 +23,13 @@ ODD_ROWS = [
     *[(REPEATED, prose(1, 80), "en", "web", 1)] * 2,
     (5, prose(2, 200_000), "en", None, None),
     (6, "x" * 1_200_000, None, "web", 1),
-    (7, "İß漢字 😀  \x00\x85 <|endoftext|> " * 30, "zh", "web", 1),
+    (7, "İß漢字 😀\u00a0\u2003\x00\x85 <|endoftext|> " * 30, "zh", "web", 1),
     (-(1 << 63), prose(3, 80), "en", "web", 1),
     ((1 << 63) - 1, "### " * 80, "en", "web", 1),
     (None, prose(4, 80), None, None, None),
     (None, None, None, None, None),
 ]
-ODD_LABELS = [(REPEATED, 1), (REPEATED, 1), (5, 1), (6, 0), (7, None), (NULL, 0), ((1 << 63) - 1, 0), (None, 1), (99, 0)]
+ODD_LABELS = [*[(REPEATED, 1)] * 2, (5, 1), (6, 0), (7, None), (NULL, 0), ((1 << 63) - 1, 0), (None, 1), (99, 0)]
 
 # Each operator, and what it says of a null or empty text.
 OPERATORS = {
@@ -70,4 +70,4 @@ def test_every_row_is_packed(spark, vocabulary):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, vocabulary, tokenizer):
     # Made up for the test: deliberately corrupted text.
     docs = spark.sql("select 1 as doc_id, cast(x'61ff20c3' as string) as text")
-    assert encode_documents(docs, vocabulary).first().ids == tokenizer.encode("a� �").ids
+    assert encode_documents(docs, vocabulary).first().ids == tokenizer.encode("a\ufffd \ufffd").ids

@@ -19,7 +19,7 @@ DISGUISES = {
     "lookalikes": lambda word: word.translate(str.maketrans("ioest", "103$7")),
     "spaces": " ".join,
     "dots": ".".join,
-    "invisible spacers": "​".join,
+    "invisible spacers": "\u200b".join,
     "stretching": lambda word: word[0] + word[1] * 5 + word[2:].upper(),
     "all at once": lambda word: "-".join(word.replace("i", "1").replace("o", "0")) + "!!!",
 }
