@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _SCHEMA = "value binary"
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 500
 _MAX_ROWS_PER_TASK = 200_000
 _FAN_IN = 32
 
@@ -30,16 +31,16 @@ class Blocks:
     """Use as a context manager, which releases the cache on exit.
 
     A block is one Arrow batch kept as one binary value, so a pass copies bytes to the Python workers
-    rather than converting every row again. Rows are dealt to tasks, and ordered in them, by ``mix``,
-    a hash of their key. Tasks thus get equal shares of bounded size, and a block lost with its
-    executor is rebuilt exactly as it was.
+    rather than converting every row again. Rows are dealt to tasks by ``shard`` and ordered in them by ``mix``,
+    a hash of their key, which also stands in for a missing shard. The layout follows from the number of rows
+    alone, so it is the same on any cluster, and a block lost with its executor is rebuilt exactly as it was.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, mix: Column):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, n_rows // _MIN_ROWS_PER_TASK)
-        self._n_tasks = max(2, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-        dealt = rows.repartition(self._n_tasks, mix).sortWithinPartitions(mix)
+    def __init__(self, rows: DataFrame, n_rows: int, mix: Column, shard: Column | None = None):
+        # Tasks grow in number and in size together, until they are as large as they may be.
+        self._n_tasks = max(2, math.isqrt(n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        task = F.pmod(mix if shard is None else shard, F.lit(self._n_tasks)).cast("int")
+        dealt = rows.repartitionById(self._n_tasks, task).sortWithinPartitions(mix)
         self._blocks = dealt.mapInArrow(lambda batches: map(_wrap, batches), _SCHEMA)
 
     def __enter__(self) -> "Blocks":

@@ -31,29 +31,27 @@ class Evaluation(NamedTuple):
 
 
 class Preconditioner:
-    """The inverse Hessian if all rows curved the loss alike, from the features' second moments.
+    """The inverse Hessian if all rows curved the loss alike and the centred features were uncorrelated.
 
-    Correlated terms, such as a bigram and its words, are what makes descent slow; this undoes them.
-    Coefficient vectors end in the intercept, which is not penalised.
+    It takes only each feature's sum and sum of squares. Coefficient vectors end in the intercept, which
+    is not penalised.
     """
 
-    def __init__(self, moments: np.ndarray):
-        n_rows = moments[-1, -1]
-        mean = moments[-1, :-1] / n_rows
-        scatter, axes = np.linalg.eigh(moments[:-1, :-1] - n_rows * np.outer(mean, mean))
-        self.moments = moments
-        self.penalized = np.append(np.ones(len(mean)), 0.0)
-        self.scatter = np.append(np.maximum(scatter, 0.0), n_rows)
-        self.axes = np.eye(len(moments))
-        self.axes[:, :-1] = np.vstack([axes, -mean @ axes])
+    def __init__(self, n_rows: int, sums: np.ndarray, squares: np.ndarray):
+        self.mean = np.append(sums / n_rows, 0.0)
+        self.scatter = np.append(np.maximum(squares - sums**2 / n_rows, 0.0), n_rows)
+        self.penalized = np.append(np.ones(len(sums)), 0.0)
 
     def curvature(self, step: np.ndarray, gradient_change: np.ndarray) -> float:
         """The curvature per row that would explain how the gradient changed over a step."""
         from_loss = step @ (gradient_change - self.penalized * step)
-        return max(from_loss / max(step @ self.moments @ step, 1e-300), 1e-9)
+        centred = np.append(step[:-1], step[-1] + self.mean @ step)
+        return max(from_loss / max(self.scatter @ centred**2, 1e-300), 1e-9)
 
     def solve(self, gradient: np.ndarray, curvature: float) -> np.ndarray:
-        return self.axes @ (gradient @ self.axes / (self.penalized + curvature * self.scatter))
+        step = (gradient - self.mean * gradient[-1]) / (self.penalized + curvature * self.scatter)
+        step[-1] -= self.mean @ step
+        return step
 
 
 def _direction(gradient: np.ndarray, history: deque, shape: Preconditioner, curvature: float) -> np.ndarray:
@@ -100,7 +98,7 @@ def descend(
 ) -> Generator[tuple[np.ndarray, float], Evaluation, np.ndarray]:
     """Yield (coefficients, softness) to be evaluated, and finally return the best coefficients."""
     softness, tolerance = (_FIRST_SOFTNESS, _HINGE_TOLERANCE) if hinge else (1.0, _SMOOTH_TOLERANCE)
-    point, history, curvature = np.zeros(len(shape.moments)), deque(maxlen=_MEMORY), c / 4
+    point, history, curvature = np.zeros(len(shape.mean)), deque(maxlen=_MEMORY), c / 4
     here = yield point, softness
     gain = here.objective
     for _ in range(max_iterations):

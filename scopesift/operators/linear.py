@@ -4,30 +4,27 @@ Both minimise half the squared length of the weights plus ``c`` times the summed
 counts n / (2 * size of its class) and the intercept isn't penalised.
 
 Tuning needs dozens of fits to the same rows. With MLlib each makes its own 40 to 400 passes over
-them. Here one pass evaluates all fits with a single matrix product per block, and all are done in
-30 to 50 passes. That needs a width-by-width matrix, so MLlib takes over for wide vocabularies.
+them. Here one pass evaluates all fits at once. Its cost follows the non-zero features, so the same
+solver serves a vocabulary of any width.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scopesift.functions.vectors import to_matrix
 from scopesift.operators.blocks import Blocks
 from scopesift.operators.descent import Evaluation, Preconditioner, descend
 from scopesift.operators.sampling import require_both_labels
 from scopesift.settings import LABELS, LOGISTIC_REGRESSION, SVM
 
 MAX_ITERATIONS = 1000
-MAX_SHARED_WIDTH = 2048
 
 _TILE_VALUES = 1 << 18
 
@@ -46,25 +43,48 @@ class Fit:
             raise ValueError(f"Can't fit model {self.model!r} with c = {self.c}")
 
 
-def tiles(
-    batches: Iterator[pa.RecordBatch], width: int, fits: Sequence[Fit]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cache-sized runs of rows: dense features ending in a 1, labels, and which fits hold them out."""
-    size = max(1, _TILE_VALUES // (width + 1))
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            tile = batch.slice(start, size)
-            features = to_matrix(tile["features"], width + 1)
-            features[:, -1] = 1.0
-            held_out = np.zeros((tile.num_rows, len(fits)), dtype=bool)
+class Tile(NamedTuple):
+    """A run of rows as a matrix over just the ``columns`` that they use, the intercept's being the last."""
+
+    columns: np.ndarray
+    features: np.ndarray
+    labels: np.ndarray
+    held_out: np.ndarray
+
+
+def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each non-zero feature."""
+    indices, values = (rows["features"].field(name) for name in ("indices", "values"))
+    owners = np.repeat(np.arange(len(rows)), indices.value_lengths().to_numpy())
+    return owners, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
+
+
+def tiles(batches: Iterator[pa.RecordBatch], width: int, fits: Sequence[Fit]) -> Iterator[Tile]:
+    """Cache-sized tiles, each with which of the fits hold its rows out."""
+    for batch in filter(len, batches):
+        per_row = 1 + len(batch["features"].field("indices").flatten()) // len(batch)
+        size = max(1, _TILE_VALUES // (width + 1), math.isqrt(_TILE_VALUES // per_row))
+        for rows in (batch.slice(start, size) for start in range(0, len(batch), size)):
+            owners, indices, values = _entries(rows)
+            is_used, places = np.zeros(width + 1, bool), np.empty(width + 1, np.intp)
+            is_used[indices] = is_used[width] = True
+            columns = np.flatnonzero(is_used)
+            places[columns] = np.arange(len(columns))
+            features = np.zeros((len(rows), len(columns)))
+            features[owners, places[indices]], features[:, -1] = values, 1.0
+            held_out = np.zeros((len(rows), len(fits)), dtype=bool)
             for index, fit in enumerate(fits):
                 if fit.fold_column:
-                    held_out[:, index] = tile[fit.fold_column].to_numpy() == fit.fold
-            yield features, tile["label"].to_numpy(), held_out
+                    held_out[:, index] = rows[fit.fold_column].to_numpy() == fit.fold
+            yield Tile(columns, features, rows["label"].to_numpy(), held_out)
 
 
-def _second_moments(width: int, blocks: Iterator[pa.RecordBatch]) -> np.ndarray:
-    return sum(features.T @ features for features, _, _ in tiles(blocks, width, []))
+def _moments(width: int, blocks: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The sum of each feature, and the sum of its squares."""
+    sums = np.zeros((2, width))
+    for _, indices, values in map(_entries, blocks):
+        sums += np.bincount(indices, values, width), np.bincount(indices, values**2, width)
+    return sums
 
 
 def _loss_sums(
@@ -81,21 +101,20 @@ def _loss_sums(
     """
     targets = np.array([float(fit.model == SVM) for fit in fits])
     sums = np.zeros((2 + len(points), len(fits)))
-    for features, labels, held_out in tiles(blocks, len(points) - 1, fits):
+    for columns, features, labels, held_out in tiles(blocks, len(points) - 1, fits):
         signs = 2.0 * labels[:, None] - 1.0
         weights = costs[labels] * ~held_out
-        shortfall = targets - signs * (features @ points)
+        shortfall = targets - signs * (features @ points[columns])
         tail = np.exp(-np.minimum(np.abs(shortfall) / softness, 50.0))
         pull = weights * np.where(shortfall > 0, 1.0, tail) / (1.0 + tail)
         hinge = (weights * np.maximum(shortfall, 0.0)).sum(axis=0)
         sums[0] += hinge + softness * (weights * np.log1p(tail)).sum(axis=0)
         sums[1] += hinge - (pull * shortfall).sum(axis=0)
-        sums[2:] -= features.T @ (pull * signs)
+        sums[2 + columns] -= features.T @ (pull * signs)
     return sums
 
 
-def _fit_together(blocks: Blocks, width: int, costs: dict[Fit, np.ndarray]) -> dict[Fit, np.ndarray]:
-    shape = Preconditioner(blocks.total(partial(_second_moments, width)))
+def _fit_together(blocks: Blocks, shape: Preconditioner, costs: dict[Fit, np.ndarray]) -> dict[Fit, np.ndarray]:
     descents = {fit: descend(shape, fit.c, fit.model == SVM, MAX_ITERATIONS) for fit in costs}
     waiting = {fit: next(descent) for fit, descent in descents.items()}
     finished = {}
@@ -115,30 +134,7 @@ def _fit_together(blocks: Blocks, width: int, costs: dict[Fit, np.ndarray]) -> d
     return {fit: finished[fit] for fit in costs}
 
 
-def _fit_with_mllib(rows: DataFrame, width: int, fit: Fit, sizes: np.ndarray) -> np.ndarray:
-    if fit.fold_column:
-        rows = rows.where(F.col(fit.fold_column) != fit.fold)
-    # JSON is the one public way to build an MLlib sparse vector from columns in the JVM.
-    parts = f"named_struct('type', 0, 'size', {width}, 'indices', indices, 'values', values)"
-    as_json = F.expr(f"to_json(named_struct('vector', {parts}))")
-    negative, positive = (sizes.sum() / (2 * sizes)).tolist()
-    weighted = rows.select("label", "features.*").select(
-        "label",
-        F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"].alias("features"),
-        F.when(F.col("label") == 1, positive).otherwise(negative).alias("weight"),
-    )
-    model = (LinearSVC if fit.model == SVM else LogisticRegression)(
-        regParam=1 / (fit.c * int(sizes.sum())),
-        standardization=False,
-        weightCol="weight",
-        maxIter=MAX_ITERATIONS,
-    ).fit(weighted)
-    return np.append(model.coefficients.toArray(), model.intercept)
-
-
-def fit_linear(
-    rows: DataFrame, key: str, width: int, fits: Sequence[Fit], max_shared_width: int = MAX_SHARED_WIDTH
-) -> dict[Fit, np.ndarray]:
+def fit_linear(rows: DataFrame, key: str, width: int, fits: Sequence[Fit]) -> dict[Fit, np.ndarray]:
     """The coefficients of each fit, followed by its intercept.
 
     ``rows`` have a unique ``key``, ``label``, sparse ``features`` and the fits' fold columns. They
@@ -153,9 +149,7 @@ def fit_linear(
         require_both_labels(by_label, "rows outside one fold" if fit.fold_column else "training rows")
         sizes[fit] = np.array(list(by_label.values()))
 
-    if width > max_shared_width:
-        return {fit: _fit_with_mllib(rows, width, fit, sizes[fit]) for fit in fits}
     costs = {fit: fit.c * n.sum() / (2 * n) for fit, n in sizes.items()}
     n_rows = sum(row["count"] for row in counts)
     with Blocks(rows.select(key, "features", *groups), n_rows, F.xxhash64(key)) as blocks:
-        return _fit_together(blocks, width, costs)
+        return _fit_together(blocks, Preconditioner(n_rows, *blocks.total(partial(_moments, width))), costs)

@@ -136,6 +136,8 @@ class NetworkSettings:
     weight_decay: float = 1e-4
     learning_rate: float = 3e-3
     batch_size: int = 16
+    # An epoch trains one replica on each shard of about this many rows, and averages the replicas.
+    shard_rows: int = 4096
     max_epochs: int = 20
     patience: int = 3
 

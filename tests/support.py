@@ -112,6 +112,31 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of_bytes(rows: DataFrame) -> list[str]:
+    """The plan below each shuffle that carries a binary column."""
+
+    def search(node) -> Iterator[str]:
+        if node.nodeName() == "Exchange" and ":binary" in node.schema().catalogString():
+            yield node.toString()
+        for index in range(node.children().size()):
+            yield from search(node.children().apply(index))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(search(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def make_pdf(pages: Sequence[Sequence[str]], deflate: bool = False, backwards: bool = False) -> bytes:
     """A PDF with the given lines on each page; ``backwards`` stores its objects in reverse."""
     kids = b" ".join(b"%d 0 R" % (3 + 2 * index) for index in range(len(pages)))

@@ -64,13 +64,23 @@ def test_fits_that_share_their_passes_each_reach_their_own_minimum(spark, name):
         assert_near_minimum(fit.model, coefficients, vectors, labels, fit.c)
 
 
-@pytest.mark.parametrize("model", EXCESS)
-def test_wide_vocabularies_get_the_same_model_from_mllib(spark, model):
+@pytest.mark.parametrize("width", [10, 3000, 200_000])
+def test_one_solver_serves_every_width(spark, width):
     vectors, labels = problems()["noisy"]
-    rows = as_rows(spark, vectors, labels).withColumn("part", F.expr("key div 500")).coalesce(1)
-    fit = Fit(model, 0.5, "part", 1)
-    coefficients = fit_linear(rows, "key", 10, [fit], max_shared_width=5)[fit]
-    assert_near_minimum(model, coefficients, vectors[:500], labels[:500], 0.5)
+    spread = F.col("features").withField("indices", F.expr(f"transform(features.indices, i -> i * {width // 10})"))
+    rows = as_rows(spark, vectors, labels).withColumns({"part": F.expr("key div 500"), "features": spread})
+    for fit, found in fit_linear(rows, "key", width, [Fit(model, 0.5, "part", 1) for model in EXCESS]).items():
+        assert np.count_nonzero(found) == 11
+        assert_near_minimum(fit.model, found[:: width // 10], vectors[:500], labels[:500], 0.5)
+
+
+def test_thousands_of_terms_in_use_reach_a_flat_gradient(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.random((800, 2500)) * (draw.random((800, 2500)) < 0.01)
+    labels, fit = (vectors @ draw.normal(size=2500) > 0.5).astype(int), Fit("logistic_regression")
+    *weights, intercept = fit_linear(as_rows(spark, vectors, labels), "key", 2500, [fit])[fit]
+    errors = (1 / (1 + np.exp(-(vectors @ weights + intercept))) - labels) * (400 / np.bincount(labels))[labels]
+    assert np.abs([*(weights + errors @ vectors), errors.sum() / 100]).max() < 0.01
 
 
 def test_a_label_without_rows_is_an_error(spark):

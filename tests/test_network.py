@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from scopesift.errors import InputError
-from scopesift.operators.network import Network, train_network
+from scopesift.operators.network import Network, _adam_epoch, train_network
 from scopesift.operators.pca import Projection
 from scopesift.operators.relational import local_table
 from scopesift.plans.reduce import reduce_embeddings
@@ -13,7 +14,7 @@ from scopesift.queries import features, inputs, training
 from scopesift.settings import NetworkSettings
 from scopesift.sources.outputs import Output
 from tests import plain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def test_components_and_coordinates_are_those_of_an_eigendecomposition(spark, tables):
@@ -77,6 +78,28 @@ def test_validation_labels_stop_the_training_but_never_move_a_weight(spark):
     assert misled == learned[:1]
 
 
+def test_neither_the_cluster_nor_the_validation_rows_change_the_weights(spark, monkeypatch):
+    def train(cores, n_validation):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(0, 13_000, 1, cores)
+        rows = rows.selectExpr("id", "array(sin(id), cos(3 * id)) as coordinates", "int(sin(id) > 0.2) as label")
+        validation, networks = rows.where(f"id < {n_validation}").selectExpr("-id id", "coordinates", "label"), []
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return train_network(rows, validation, "id", networks.append, NetworkSettings(max_epochs=3)), networks
+
+    epochs, networks = train(2, 500)
+    assert (epochs, networks) == train(7, 500) and len(networks) == 3
+    assert train(2, 13_000)[1] == networks
+
+
+def test_the_batch_size_holds_however_many_rows_there_are(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(Network, "gradient", lambda _, weights, inputs, *__: sizes.append(len(inputs)) or 0 * weights)
+    network, generator = Network.untrained(1, 2, seed=1), np.random.default_rng(0)
+    _adam_epoch(network, np.zeros((9000, 1)), np.zeros(9000), NetworkSettings(), generator)
+    assert sizes == [16] * 562 + [8]
+
+
 def test_training_follows_the_stopping_rule_and_learns(spark, sample):
     epochs = training.train_network(spark, sample).collect()
     train, validation = (plain.usable_vectors(sample, split) for split in ("train", "validation"))
