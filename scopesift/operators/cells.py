@@ -1,7 +1,10 @@
-"""Cutting each class of vectors into cells of nearby rows, and crowded cells into bounded blocks."""
+"""Cutting each class of vectors into bounded cells of nearby rows.
 
-import math
-from collections.abc import Iterator
+A class is one cell at first. Each crowded cell is split around centers that a task finds in a sample of it, and
+so on down a tree. The tree is a few tables, so there is no limit to the number of cells.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,68 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scopesift.functions.distances import cell_distances, nearest_center, row_tiles
-from scopesift.functions.draws import random_fraction
-from scopesift.functions.vectors import to_lists, to_matrix
-from scopesift.operators.relational import local_table
+from scopesift.functions.distances import cell_distances, nearest_center
+from scopesift.functions.draws import random_below, random_fraction
+from scopesift.functions.vectors import from_matrix, to_lists, to_matrix
+from scopesift.operators.relational import broadcast_if_small, parallelism, union_all
 from scopesift.scratch import checkpoint
 from scopesift.settings import SEED
 
 _MAX_MATRIX_VALUES = 1 << 22
+_MAX_CHILDREN = 256
 _SAMPLE_PER_CELL = 32
 _LLOYD_STEPS = 5
+# A cell that kept more than this share of its parent is split at random, so the tree always ends.
+_STUCK_SHARE = 0.75
 
 
 def max_matrix_rows(width: int) -> int:
-    """How many vectors make a dense matrix of 32 MB. It bounds cells, samples and centers alike."""
+    """How many vectors make a dense matrix of 32 MB. It bounds cells, batches and samples alike."""
     return max(256, _MAX_MATRIX_VALUES // max(1, width))
 
 
-@dataclass(frozen=True)
-class Cells:
-    """The centers of each label's cells, and the label and cell of each numbered block."""
-
-    centers: dict[int, np.ndarray]
-    block_labels: np.ndarray
-    block_cells: np.ndarray
-
-    def blocks_near(self, block: int, vectors: pa.Array, limits: np.ndarray) -> pa.Array:
-        """For each vector of a block, the other blocks of its class that may come within its limit."""
-        label, cell = self.block_labels[block], self.block_cells[block]
-        centers = self.centers[label]
-        others = np.setdiff1d(np.flatnonzero(self.block_labels == label), [block]).astype(np.int32)
-        gaps = cell_distances(to_matrix(vectors, centers.shape[1]), centers, cell)[:, self.block_cells[others]]
-        near = gaps <= limits[:, None]
-        found = pa.StructArray.from_arrays([others[np.nonzero(near)[1]], gaps[near]], ["block", "gap"])
-        return to_lists(found, near.sum(axis=1))
-
-
-def plan_visits(seekers: DataFrame, cells: Cells, reach: float) -> DataFrame:
-    """A row per seeker and other ``block`` within ``reach`` times its radius, with the reach that it takes."""
-    # A broadcast value is pickled without its class, so only the fields are sent.
-    shared = seekers.sparkSession.sparkContext.broadcast(vars(cells))
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = Cells(**shared.value)
-        for tile in (batch[rows] for batch in batches for rows in row_tiles(len(batch), len(layout.block_cells))):
-            homes = tile["block"].to_numpy()
-            for block in np.unique(homes):
-                rows = tile.filter(homes == block)
-                visits = layout.blocks_near(block, rows["vector"], reach * rows["radius"].to_numpy())
-                yield rows.append_column("visits", visits)
-
-    added = StructType.fromDDL("visits array<struct<block: int, gap: double>>")
-    planned = seekers.mapInArrow(plan, StructType(seekers.schema.fields + added.fields))
-    visits = planned.drop("block").select("*", F.inline("visits"))
-    return visits.withColumn("reach", F.expr("greatest(try_divide(gap, radius), 0)")).drop("visits", "gap")
-
-
-def sample_classes(points: DataFrame, sizes: dict[int, int], wanted: dict[int, int], purpose: str) -> DataFrame:
-    """About ``wanted[label]`` random points of each class, with the ``draw`` that chose each."""
-    share = F.lit(0.0)
-    for label, n_rows in wanted.items():
-        share = F.when(F.col("label") == label, n_rows / max(1, sizes[label])).otherwise(share)
-    return points.withColumn("draw", random_fraction(SEED, purpose, "id")).where(F.col("draw") < share)
+def extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
+
+
+def tasks_for(rows: DataFrame, n_groups: int) -> int:
+    """Groups of vectors cost far more than their bytes would suggest, so their tasks are counted, not sized."""
+    return max(1, min(4 * n_groups, 2 * parallelism(rows.sparkSession) + n_groups // 16))
+
+
+def meet_in_batches(
+    guests: DataFrame, hosts: DataFrame, width: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Call ``work`` on each bounded batch of a cell's guests, with a copy of that cell's few hosts."""
+    n_batches = F.ceil(F.count("*") / max_matrix_rows(width)).alias("_batches")
+    cells = broadcast_if_small(guests.groupBy("cell").agg(n_batches))
+    n_tasks = tasks_for(guests, cells.agg(F.sum("_batches")).first()[0] or 0)
+    batches = random_below(F.col("_batches"), SEED, "batch", "id"), F.expr("explode(sequence(0, _batches - 1))")
+    left, right = (
+        side.join(cells, "cell").select(*side.columns, batch.alias("_batch")).repartition(n_tasks, "cell", "_batch")
+        for side, batch in zip((guests, hosts), batches)
+    )
+
+    def on_batch(batch: pa.Table, copy: pa.Table) -> pa.Table:
+        return work(batch.drop_columns("_batch"), copy)
+
+    return left.groupBy("cell", "_batch").cogroup(right.groupBy("cell", "_batch")).applyInArrow(on_batch, schema)
 
 
 def _k_means(sample: np.ndarray, n_centers: int) -> np.ndarray:
@@ -83,45 +70,91 @@ def _k_means(sample: np.ndarray, n_centers: int) -> np.ndarray:
     return centers
 
 
-def _centers(points: DataFrame, width: int, sizes: dict[int, int], cell_rows: int) -> dict[int, np.ndarray]:
-    """Centers from a bounded sample of each class. Poor ones make a search slower, never wrong."""
-    limit = max_matrix_rows(width)
-    n_cells = {label: min(math.ceil(size / cell_rows), limit // 4) for label, size in sizes.items() if size}
-    wanted = {label: min(_SAMPLE_PER_CELL * (n + 1), limit) for label, n in n_cells.items()}
-    sample = sample_classes(points, sizes, wanted, "centers").toArrow().sort_by("draw")
-    vectors, labels = to_matrix(sample["vector"], width), sample["label"].to_numpy()
-    return {label: _k_means(vectors[labels == label], n) for label, n in n_cells.items()}
-
-
-def _with_cell(points: DataFrame, width: int, centers: dict[int, np.ndarray]) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(centers)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (batch[rows] for batch in batches for rows in row_tiles(batch.num_rows, width)):
-            vectors, labels = to_matrix(tile["vector"], width), tile["label"].to_numpy()
-            cells = np.zeros(len(labels), np.int32)
-            for label, own_centers in shared.value.items():
-                cells[labels == label] = nearest_center(vectors[labels == label], own_centers)
-            yield tile.append_column("cell", pa.array(cells))
-
-    return points.mapInArrow(place, points.withColumn("cell", F.lit(0)).schema)
-
-
-def cut_into_blocks(points: DataFrame, width: int, sizes: dict[int, int], cell_rows: int) -> tuple[DataFrame, Cells]:
-    """Add ``block`` to rows with id, label and vector, given the size of each class.
-
-    Cells hold ``cell_rows`` on average. One with over twice as many is split at random, so blocks
-    stay bounded however the vectors crowd together.
-    """
-    centers = _centers(points, width, sizes, cell_rows)
-    placed = checkpoint(_with_cell(points, width, centers))
-    splits, block_labels, block_cells = [], [], []
-    for label, cell, count in sorted(placed.groupBy("label", "cell").count().collect()):
-        n_blocks = math.ceil(count / (2 * cell_rows))
-        splits.append((label, cell, len(block_cells), n_blocks))
-        block_labels += [label] * n_blocks
-        block_cells += [cell] * n_blocks
-    layout = local_table(points.sparkSession, splits, "label int, cell int, first_block int, n_blocks int")
-    block = F.expr("int(first_block + pmod(xxhash64(id), n_blocks)) as block")
-    blocked = placed.join(F.broadcast(layout), ["label", "cell"]).select(*points.columns, block)
-    return blocked, Cells(centers, np.array(block_labels), np.array(block_cells))
+def _centers(members: DataFrame, width: int) -> DataFrame:
+    """(cell, child, center) from a bounded sample of each cell. Poor ones make a search slower, never wrong."""
+
+    def choose(sample: pa.Table) -> pa.Table:
+        sample, n_children = sample.sort_by("draw"), sample["n_children"][0].as_py()
+        if sample["is_stuck"][0].as_py():
+            # Centers that coincide rule out none of their cells.
+            centers = np.zeros((n_children, width))
+        else:
+            centers = _k_means(to_matrix(sample["vector"], width), n_children)
+        cell = np.full(len(centers), sample["cell"][0].as_py())
+        return pa.table({"cell": cell, "child": np.arange(len(centers)), "center": from_matrix(centers)})
+
+    wanted = F.least(_SAMPLE_PER_CELL * (F.col("n_children") + 1), F.lit(max_matrix_rows(width)))
+    sample = members.withColumn("draw", random_fraction(SEED, "centers", "cell", "id"))
+    sample = sample.where(F.col("draw") < wanted / F.col("n_rows"))
+    return sample.groupBy("cell").applyInArrow(choose, "cell bigint, child bigint, center array<double>")
+
+
+def _split(members: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+    """Move each row to the child of its cell whose center is nearest."""
+
+    def place(rows: pa.Table, children: pa.Table) -> pa.Table:
+        vectors, own_centers = to_matrix(rows["vector"], width), to_matrix(children.sort_by("child")["center"], width)
+        return rows.append_column("nearest", [nearest_center(vectors, own_centers)])
+
+    placed = meet_in_batches(members, centers, width, place, extended(members, "nearest bigint"))
+    at_random = random_below(F.col("n_children"), SEED, "child", "cell", "id")
+    child = F.when(F.col("is_stuck"), at_random).otherwise(F.col("nearest"))
+    return placed.withColumns({"cell": F.xxhash64("cell", child), "parent_rows": F.col("n_rows")})
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The ``points`` with the ``cell`` that each ends up in, and for each level the centers of its splits."""
+
+    points: DataFrame
+    levels: list[DataFrame]
+    width: int
+
+    @classmethod
+    def grow(cls, points: DataFrame, width: int, cell_rows: int) -> "CellTree":
+        """Split rows with id, label and vector until no cell has over twice ``cell_rows``."""
+        placed = points.selectExpr("*", "bigint(label) as cell", "bigint(null) as parent_rows")
+        levels, settled = [], []
+        while True:
+            sizes = placed.groupBy("cell").agg(
+                F.count("*").alias("n_rows"),
+                F.least(F.ceil(F.count("*") / cell_rows), F.lit(_MAX_CHILDREN)).alias("n_children"),
+                (F.count("*") > _STUCK_SHARE * F.max("parent_rows")).alias("is_stuck"),
+            )
+            crowded = broadcast_if_small(sizes.where(F.col("n_rows") > 2 * cell_rows))
+            if crowded.isEmpty():
+                return cls(union_all([*settled, placed]).drop("parent_rows"), levels, width)
+            settled.append(placed.join(crowded, "cell", "left_anti"))
+            members = placed.join(crowded, "cell")
+            levels.append(checkpoint(_centers(members, width)))
+            placed = checkpoint(_split(members, levels[-1], width).select(placed.columns))
+
+    def visits(self, seekers: DataFrame, reach: float) -> DataFrame:
+        """A row per seeker and other ``cell`` within ``reach`` times its radius, with the reach that it takes.
+
+        Each level's visits are stored as a list per row, so they are computed once and vectors aren't stored twice.
+        """
+        width = self.width
+
+        def descend(rows: pa.Table, children: pa.Table) -> pa.Table:
+            vectors, centers = to_matrix(rows["vector"], width), to_matrix(children.sort_by("child")["center"], width)
+            nearest, gaps = nearest_center(vectors, centers), np.empty((len(vectors), len(centers)))
+            for child in np.unique(nearest):
+                gaps[nearest == child] = cell_distances(vectors[nearest == child], centers, child)
+            gaps = np.maximum(gaps, rows["gap"].to_numpy()[:, None])
+            near = gaps <= reach * rows["radius"].to_numpy()[:, None]
+            found = pa.StructArray.from_arrays([np.nonzero(near)[1], gaps[near]], ["child", "gap"])
+            return rows.append_column("visits", to_lists(found, near.sum(axis=1)))
+
+        at_root = "cell as home", "bigint(label) as cell", "0d as gap"
+        waiting = seekers.selectExpr("id", "label", "vector", "radius", *at_root)
+        arrived, added = [], "visits array<struct<child: bigint, gap: double>>"
+        for centers in self.levels:
+            split = broadcast_if_small(centers.select("cell").distinct())
+            arrived.append(waiting.join(split, "cell", "left_anti"))
+            inside = waiting.join(split, "cell", "left_semi")
+            planned = checkpoint(meet_in_batches(inside, centers, width, descend, extended(inside, added)))
+            waiting = planned.drop("gap").select("*", F.inline("visits"))
+            waiting = waiting.withColumn("cell", F.xxhash64("cell", "child")).drop("visits", "child")
+        visits = union_all([*arrived, waiting]).where("cell != home")
+        return visits.withColumn("reach", F.expr("greatest(try_divide(gap, radius), 0)")).drop("home", "gap")

@@ -5,6 +5,7 @@ import pytest
 
 from scopesift.errors import InputError
 from scopesift.functions.distances import nearest_points
+from scopesift.operators import cells
 from scopesift.operators.neighbors import NeighborSearch
 from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
@@ -99,6 +100,21 @@ def test_the_approximate_search_stays_close_whatever_the_dimension(spark, width)
     assert min(share_within_a_tenth(tuples(found.select(*COLUMNS)), exact, vectors)) >= 0.9
 
 
+def test_the_approximate_search_compares_a_falling_share_of_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_MAX_CHILDREN", 16)
+
+    def share_compared(n_rows):
+        vectors = np.random.default_rng(2).normal(size=(n_rows, 12))
+        rows = points(spark, np.zeros(n_rows, int), vectors).selectExpr("*", "true as wanted")
+        homes, visits = NeighborSearch(12, exact=False, cell_rows=100).plan(rows)
+        sizes = dict(homes.groupBy("cell").count().collect())
+        assert max(sizes.values()) <= 200
+        searched = homes.select("cell").union(visits.select("cell")).groupBy("cell").count().collect()
+        return sum(n * sizes.get(cell, 0) for cell, n in searched) / n_rows**2
+
+    assert share_compared(16_000) < share_compared(1000) / 3
+
+
 @pytest.mark.parametrize(
     ("query", "factor", "share"), [(features.smote_oversample, 1.0, 1.0), (features.approx_smote_oversample, 1.1, 0.9)]
 )
