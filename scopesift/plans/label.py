@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scopesift.operators import sampling
 from scopesift.operators.labeling import RECORD_COLUMNS, label_files, labeled_records
-from scopesift.scratch import checkpoint
+from scopesift.scratch import checkpoint, materialize
 from scopesift.settings import DatasetSettings, LabelRules
 from scopesift.sources.labeled_csv import write_dataset
 from scopesift.sources.outputs import Output
@@ -60,7 +60,7 @@ def build_dataset(
     writes nothing. One that lacks a label is an error, unless ``skip_if_one_sided`` has it treated
     likewise. The texts are read once, and only excerpts that may be drawn are shuffled.
     """
-    outcomes = checkpoint(label_files(files, rules).select(*RECORD_COLUMNS, "error"))
+    outcomes = materialize(label_files(files, rules).select(*RECORD_COLUMNS, "error"), "records")
     counts = outcomes.selectExpr("count(*)", "count_if(label = 0)", "count_if(label = 1)")
     n_files, *n_records = counts.first()
     sizes = dict(enumerate(n_records))

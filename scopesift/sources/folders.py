@@ -1,13 +1,17 @@
 """Folders of loose files, such as report texts and PDFs, as tables."""
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from scopesift.errors import InputError
+from scopesift.operators.relational import local_table
+from scopesift.scratch import scratch_folder
 from scopesift.sources import storage
 
 FILES_SCHEMA = "filename string, content binary"
@@ -15,21 +19,37 @@ FILES_SCHEMA = "filename string, content binary"
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 64 << 10
+_NAMES_PER_PAGE = 100_000
+
+
+def _local_files(folder: str) -> Iterator[tuple[str, int]]:
+    """Hadoop would list a local folder all at once, and can't name a file with a colon."""
+    with os.scandir(folder) as entries:
+        yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+
+
+def _manifest(spark: SparkSession, files: Iterator[tuple[str, int]]) -> tuple[DataFrame, int]:
+    """Write the names to the shared folder a page at a time; return them and the cost of reading them."""
+    folder, schema, cost = scratch_folder(spark, "manifest"), "filename string", 0
+    for page in batched(files, _NAMES_PER_PAGE):
+        local_table(spark, [(name,) for name, _ in page], schema).coalesce(1).write.mode("append").parquet(folder)
+        cost += sum(size + _OPEN_COST_BYTES for _, size in page)
+    return spark.read.schema(schema).parquet(folder) if cost else local_table(spark, [], schema), cost
 
 
 def read_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """One row per file named ``*<suffix>`` directly in ``folder``; unreadable content is null.
 
     Spark's ``binaryFile`` source silently leaves out empty files and names starting with '_' or
-    '.', and fails on a file it can't open. Every file has to be accounted for here, so only the
-    names are listed up front and the executors read the bytes through Arrow's file systems.
+    '.', and fails on a file it can't open. Every file has to be accounted for here, so the names
+    are paged into a manifest and the executors read the bytes through Arrow's file systems.
     """
     uri = re.sub(r"^s3a:", "s3:", storage.qualified_uri(spark, folder))
     filesystem, root = fs.FileSystem.from_uri(uri)
     if filesystem.get_file_info(root).type != fs.FileType.Directory:
         raise InputError(f"No folder of '{suffix}' files at {folder}")
-    entries = filesystem.get_file_info(fs.FileSelector(root))
-    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
+    files = _local_files(root) if isinstance(filesystem, fs.LocalFileSystem) else storage.iterate_files(spark, folder)
+    names, cost = _manifest(spark, (file for file in files if file[0].endswith(suffix)))
 
     def read_bytes(name: str) -> bytes | None:
         try:
@@ -48,7 +68,5 @@ def read_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
                     yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
                     start, contents, n_bytes = end, [], 0
 
-    cost = sum(file.size + _OPEN_COST_BYTES for file in files)
     tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    names = pa.table({"filename": pa.array([file.base_name for file in files], pa.string())})
-    return spark.createDataFrame(names).repartition(tasks).mapInArrow(read_files, FILES_SCHEMA)
+    return names.repartition(tasks).mapInArrow(read_files, FILES_SCHEMA)

@@ -26,6 +26,7 @@ def _open_files(
     if is_parquet(path):
         return spark.read.schema(FILES_SCHEMA).parquet(path)
     if not (store := open_store(spark, path)).is_new():
+        store.require_schema()
         return store.read().select("filename", "content")
     return read_folder(spark, path, suffix)
 

@@ -32,7 +32,7 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
     def _versions(self) -> dict[int, str | None]:
@@ -41,24 +41,31 @@ class Output:
         markers = {int(entry[1]): entry[2] for entry in map(_ENTRY.fullmatch, names) if entry}
         return dict(sorted(markers.items()))
 
-    @contextmanager
-    def publish(self, replace: bool = True) -> Iterator[str]:
-        """Yield a new folder to fill; it replaces, or adds to, the content if the block ends well."""
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        yield folder
+    def next_folder(self) -> str:
+        """The folder for a new version, which counts only once it is marked."""
+        return self.folder(max(self._versions(), default=0) + 1)
+
+    def mark(self, folder: str, replace: bool = True) -> None:
+        """Let a filled folder replace the content, or add to it."""
         storage.write_text(self.spark, f"{folder}.{'full' if replace else 'part'}", "")
 
+    @contextmanager
+    def publish(self) -> Iterator[str]:
+        """Yield a new folder to fill; it replaces the content if the block ends well."""
+        yield (folder := self.next_folder())
+        self.mark(folder)
+
     def live(self) -> list[str]:
         """The folders that make up the content, oldest first; none if nothing was published."""
         versions = self._versions()
         base = max((number for number, mark in versions.items() if mark == "full"), default=0)
-        return [self._folder(n) for n, mark in versions.items() if mark and n >= base]
+        return [self.folder(n) for n, mark in versions.items() if mark and n >= base]
 
     def obsolete(self) -> list[str]:
         """Superseded and abandoned folders. One that may still be being written is left out."""
         versions = self._versions()
         newest = max((number for number, mark in versions.items() if mark), default=0)
-        return sorted({self._folder(n) for n in versions if n < newest} - set(self.live()))
+        return sorted({self.folder(n) for n in versions if n < newest} - set(self.live()))
 
     def current(self) -> str:
         """The folder published last."""

@@ -1,5 +1,7 @@
 """Paths and small files on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from scopesift.errors import InputError
@@ -60,6 +62,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [entries[index].getPath().getName() for index in range(len(entries))]
 
 
+def iterate_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file in a folder, fetched from the file system a page at a time."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName(), entry.getLen()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is never overwritten."""
     filesystem, location = _locate(spark, path)

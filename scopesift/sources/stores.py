@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scopesift.errors import InputError
 from scopesift.operators.relational import local_table
+from scopesift.operators.screening import among, screen, without
+from scopesift.scratch import checkpoint
 from scopesift.sources.outputs import Output
 
 
@@ -15,7 +18,8 @@ class Store:
 
     An upsert therefore costs as much as its own rows, whatever the size of the store, can be
     repeated without harm, and leaves the store as it was if it is stopped. The row that sorts first
-    by ``prefer`` wins its key, and among equals the one written last.
+    by ``prefer`` wins its key, and among equals the one written last. Winners are chosen on the narrow
+    columns, so reading leaves the documents where they are.
     """
 
     def __init__(
@@ -34,11 +38,23 @@ class Store:
     def is_new(self) -> bool:
         return not self.output.live()
 
+    def require_schema(self) -> None:
+        """Refuse a folder that holds another kind of store, whose rows would read as nulls."""
+        for folder in self.output.live()[-1:]:
+            if missing := set(self.schema.names) - set(self.output.spark.read.parquet(folder).columns):
+                raise InputError(f"The store at {self.output.path} has no column {', '.join(sorted(missing))}")
+
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, which must not repeat a key among themselves, and return them as written."""
-        with self.output.publish(replace=False) as folder:
-            rows.to(self.schema).write.parquet(folder)
-        return self._scan([folder])
+        """Add ``rows``, which must not repeat a key among themselves, and return them as written.
+
+        No rows add no version, unless they are what founds the store.
+        """
+        folder = self.output.next_folder()
+        rows.to(self.schema).write.parquet(folder)
+        written = self._scan([folder])
+        if self.is_new() or not written.isEmpty():
+            self.output.mark(folder, replace=False)
+        return written
 
     def compact(self) -> None:
         """Fold all upserts into one version, after which reading is a plain scan again."""
@@ -51,19 +67,20 @@ class Store:
             return local_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*folders)
 
+    def _versioned(self, folders: list[str]) -> DataFrame:
+        """The rows in the folders, each with the number of its ``_version``."""
+        number = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1) if folders else F.lit(None)
+        return self._scan(folders).withColumn("_version", number.cast("bigint"))
+
     def _rows(self, folders: list[str], matching: DataFrame | None) -> DataFrame:
-        """The rows in the folders that agree with ``matching``, each with the path of its ``_file``."""
-        rows = self._scan(folders)
-        if not folders:
-            return rows
-        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
         if matching is None:
-            return rows
+            return self._versioned(folders)
+        matching = checkpoint(matching)
         if len(folders) > 1:
-            # A pass over the matched columns alone finds the few files whose documents are needed.
-            hits = rows.join(matching, matching.columns, "left_semi").select("_file").distinct()
-            rows = rows.where(F.col("_file").isin([hit["_file"] for hit in hits.collect()]))
-        return rows.join(matching, matching.columns, "left_semi")
+            # A pass over the matched columns alone tells which of the folders hold documents that are needed.
+            needed = among(self._versioned(folders), matching).agg(F.collect_set("_version")).first()[0]
+            folders = [self.output.folder(version) for version in sorted(needed)]
+        return among(self._versioned(folders), matching)
 
     def history(self, matching: DataFrame | None = None) -> DataFrame:
         """All stored rows, superseded ones too, or those that agree with ``matching``'s columns."""
@@ -72,15 +89,16 @@ class Store:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The winning row of each key, or of the keys that agree with ``matching``'s columns.
 
-        A key has at most one row per upsert, so no key can be hot, and columns that the caller
-        doesn't use are pruned before the shuffle.
+        Only a key of a later upsert can have lost a row, and it has at most one row per upsert, so the
+        contest is small and no key in it can be hot.
         """
         folders = self.output.live()
         rows = self._rows(folders, matching)
         if len(folders) > 1:
-            version = F.regexp_extract("_file", r"/v(\d+)/[^/]+$", 1).cast("bigint")
-            contest = Window.partitionBy(*self.key).orderBy(*self.prefer, version.desc())
-            rows = rows.withColumn("_place", F.row_number().over(contest)).where("_place = 1")
+            contest = Window.partitionBy(*self.key).orderBy(*self.prefer, F.desc("_version"))
+            rivals = screen(rows, self._scan(folders[1:]), *self.key)
+            losers = rivals.withColumn("_place", F.row_number().over(contest)).where("_place > 1")
+            rows = without(rows, checkpoint(losers.select(*self.key, "_version")))
         return rows.select(*self.schema.names)
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
 from scopesift.operators import relational
-from scopesift.operators.relational import broadcast_if_small, collect_bounded, join_lookup, local_table
+from scopesift.operators.relational import broadcast_if_small, collect_bounded, join_lookup, join_skewed, local_table
+from scopesift.operators.screening import BITMAP_WORDS, among, attach, screen, without
 from scopesift.scratch import scratch_folder, shared_folder
+from scopesift.sources import folders, storage
 from scopesift.sources.folders import read_folder
 from scopesift.sources.outputs import Output
 from scopesift.sources.stores import Store
 from scopesift.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings, shuffles_of_bytes
 
 
 def test_an_unfinished_version_is_ignored_and_nothing_is_deleted(spark, tmp_path):
@@ -61,7 +63,44 @@ def test_a_store_keeps_one_row_per_key_through_upserts_and_compaction(spark, tmp
     assert "Exchange" not in physical_plan(store.read())
 
 
-def test_a_folder_gives_every_file_under_its_exact_name(spark, tmp_path):
+def test_reading_a_store_shuffles_no_documents_and_an_empty_upsert_adds_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "name bigint, content binary", ["name"])
+    store.upsert(spark.range(1000).selectExpr("nullif(id, 0) as name", "binary('old') as content"))
+    store.upsert(store.read().limit(0))
+    assert len(store.output.live()) == 1
+
+    store.upsert(spark.range(3).selectExpr("nullif(id, 0) as name", "binary('new') as content"))
+    assert shuffles_of_bytes(store.read()) == []
+    assert dict(store.read().groupBy("content").count().collect()) == {b"old": 997, b"new": 3}
+    assert {path.split("/")[-2] for path in store.history(spark.range(7, 9).toDF("name")).inputFiles()} == {"v000001"}
+
+
+@pytest.mark.parametrize("n_words", ["1", "4096"])
+@pytest.mark.parametrize("limit", [-1, 10_000])
+def test_screened_joins_are_exact_however_full_the_bitmap(spark, monkeypatch, limit, n_words):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(2000).selectExpr("nullif(int(id), 0) as key", "id as _word")
+    keys = spark.range(0, 2000, 20).selectExpr("nullif(id, 0) as key")
+    extras = keys.withColumn("extra", F.col("key") + 1)
+    with session_settings(spark, {BITMAP_WORDS: n_words}):
+        assert_same_rows(among(rows, keys), rows.where("_word % 20 = 0"))
+        assert_same_rows(without(rows, keys), rows.where("_word % 20 > 0"))
+        assert_same_rows(attach(rows, extras, "key"), rows.join(extras, "key", "left"))
+        assert (screen(rows, keys, "key").count() < 110) == (n_words != "1")
+
+
+def test_a_skewed_join_spreads_its_hot_key(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 500) as key", "id")
+    lookup = spark.range(400).selectExpr("id as key", "-id as found")
+    sizes = rows.groupBy("key").count().toDF("key", "n")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_skewed(rows, lookup, ["key"], ["id"], sizes).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in joined) == sorted(rows.join(lookup, "key").collect())
+    assert len({row.task for row in joined if row.key == 0}) > 4
+
+
+def test_a_folder_gives_every_file_under_its_exact_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_NAMES_PER_PAGE", 1)
     folder = tmp_path / "a folder é%20"
     (folder / "nested.txt").mkdir(parents=True)
     files = {"a b%20é:[1].txt": b"\xff\r\n", "_under.txt": b"u", ".dot.txt": b"d", "empty.txt": b""}
@@ -71,6 +110,14 @@ def test_a_folder_gives_every_file_under_its_exact_name(spark, tmp_path):
     assert read_folder(spark, str(folder), ".pdf").count() == 0
 
 
+def test_the_paged_listing_of_other_file_systems_hides_no_file(spark, tmp_path):
+    files = {"_under.txt": 1, ".dot.txt": 2, "empty.txt": 0}
+    (tmp_path / "nested.txt").mkdir()
+    for name, size in files.items():
+        (tmp_path / name).write_bytes(bytes(size))
+    assert dict(storage.iterate_files(spark, str(tmp_path))) == files
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="No folder of '.txt' files at .*absent"):
         read_folder(spark, f"{tmp_path}/absent", ".txt")
