@@ -23,13 +23,19 @@ _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
 
 
+def extractor_name(extractor: PageExtractor) -> str:
+    """What tells one extractor from another across runs: the full name of its function or class."""
+    named = extractor if hasattr(extractor, "__qualname__") else type(extractor)
+    return f"{named.__module__}.{named.__qualname__}"
+
+
 def simple_pages(data: bytes) -> list[str]:
     """Read a plain PDF: a classic xref table, WinAnsi text, one ``Tj`` string per line.
 
     This needs no library. Files that place text in other ways are refused rather than read as
     blank; ``layout_extractor`` handles them.
     """
-    endings = _ENDING.findall(data[-1024:])
+    endings = _ENDING.findall(data, max(data.rfind(b"startxref", 0, data.rfind(b"%%EOF")), 0))
     if not data.startswith(b"%PDF-") or not endings:
         raise ValueError("not a complete PDF file")
     table, _, trailer = data[int(endings[-1]) :].partition(b"trailer")

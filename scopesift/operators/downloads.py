@@ -17,6 +17,7 @@ from scopesift.functions.text import join_pages
 from scopesift.functions.urls import succeeded, url_filename
 from scopesift.operators import links
 from scopesift.operators.relational import fits_broadcast, latest_per
+from scopesift.operators.screening import screen
 from scopesift.scratch import checkpoint
 
 RECENCY = ("fetched_at", "download_id")
@@ -37,13 +38,16 @@ def fetch_by_id(downloads: DataFrame, wanted: DataFrame) -> DataFrame:
     ids, named = checkpoint(wanted.select("download_id")), named_successes(downloads)
     if fits_broadcast(ids):
         return named.join(F.broadcast(ids), "download_id", "left_semi")
-    # The bytes have to be shuffled by id, so copies are collapsed on the way and none can be hot.
-    return named.dropDuplicates(["download_id"]).join(ids.hint("merge"), "download_id", "left_semi")
+    # A bitmap of the ids drops the unwanted downloads at the scan. The others' bytes are shuffled by id for
+    # the exact join, with copies collapsed on the way so that none can be hot.
+    candidates = screen(named, ids, "download_id").dropDuplicates(["download_id"])
+    return candidates.join(ids.distinct().hint("merge"), "download_id").select(named.columns)
 
 
 def newest_per_name(downloads: DataFrame) -> DataFrame:
     """(filename, fetched_at, download_id) of the latest success under each file name."""
-    return latest_per(named_successes(downloads).select("filename", *RECENCY), ["filename"], RECENCY)
+    named = downloads.where(succeeded()).select(url_filename(F.col("url")).alias("filename"), *RECENCY)
+    return latest_per(named, ["filename"], RECENCY)
 
 
 def match_downloads(link_urls: DataFrame, downloads: DataFrame, sizes: bool = False) -> DataFrame:

@@ -1,20 +1,17 @@
 """Breadth-first search over directory paging and links between companies, to any depth."""
 
-import itertools
-from collections import defaultdict, deque
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.functions.urls import succeeded
 from scopesift.operators import links
 from scopesift.operators.crawl import seed_urls
-from scopesift.operators.relational import broadcast_if_small, join_lookup, union_all
-from scopesift.scratch import checkpoint
+from scopesift.operators.relational import join_lookup
+from scopesift.scratch import checkpoint, materialize
 from scopesift.settings import CrawlRules
 
 _PAGE = ["site_id", "url"]
+_SOURCE = ["site_id", "source"]
 
 
 def _edges(sites: DataFrame, fetches: DataFrame, rules: CrawlRules) -> DataFrame:
@@ -34,50 +31,47 @@ def _edges(sites: DataFrame, fetches: DataFrame, rules: CrawlRules) -> DataFrame
     return placed.selectExpr("site_id", "url as source", "concat(base_url, href) as url")
 
 
-def _search_small_site(edges: pa.Table) -> pa.Table:
-    """(site_id, url, steps) of what a site's few remaining edges reach from its frontier."""
-    targets = defaultdict(list)
-    for source, url in zip(edges["source"].to_pylist(), edges["url"].to_pylist()):
-        targets[source].append(url)
-    steps = dict.fromkeys(edges["url"].filter(edges["from_frontier"]).to_pylist(), 1)
-    pending = deque(steps)
-    while pending:
-        source = pending.popleft()
-        for url in targets[source]:
-            if url not in steps:
-                steps[url] = steps[source] + 1
-                pending.append(url)
-    urls, counts = pa.array(list(steps), pa.string()), pa.array(list(steps.values()), pa.int32())
-    return pa.table({"site_id": edges["site_id"][: len(steps)], "url": urls, "steps": counts})
+def _next_pages(edges: DataFrame, rules: CrawlRules) -> DataFrame:
+    """Each page's link to the highest directory page above its own. These form no cycle."""
+    source, target = (F.struct(F.length(url).alias("length"), F.col(url).alias("url")) for url in ("source", "url"))
+    paging = edges.where(F.col("source").contains(rules.directory_marker) & (target > source))
+    paging = paging.where(F.col("url").contains(rules.directory_marker))
+    return paging.groupBy(*_SOURCE, "steps").agg(F.max(target)["url"].alias("url"))
 
 
-def reachable_pages(
-    sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules(), max_task_edges: int = 50_000
-) -> DataFrame:
-    """(site_id, url, depth, captured) for every page that links lead to from the site's seeds.
+def _doubled(leaps: DataFrame) -> DataFrame:
+    onward = leaps.selectExpr("site_id", "source as url", "url as landing")
+    joined = join_lookup(leaps, onward, _PAGE, spread=["source"])
+    return joined.selectExpr(*_SOURCE, "landing as url", "2 * steps as steps")
 
-    The search advances a level at a time by joins. Each level drops the edges into the pages just
-    reached, so the graph shrinks and no list of visited pages is needed. Link graphs end in a long
-    tail of tiny levels; to spare a job for each, a site is finished by one task as soon as no more
-    than ``max_task_edges`` of its edges are left.
-    """
-    edges = _edges(sites, fetches, rules)
-    frontier = seed_urls(sites, rules).select(*_PAGE)
-    found = []
-    for depth in itertools.count():
-        sources = frontier.selectExpr("site_id", "url as source", "true as from_frontier")
-        edges = join_lookup(edges, frontier, _PAGE, spread=["source"], how="left_anti")
-        edges = checkpoint(join_lookup(edges, sources, ["site_id", "source"], spread=["url"], how="left"))
-        large = broadcast_if_small(edges.groupBy("site_id").count().where(F.col("count") > max_task_edges))
 
-        small = edges.join(large, "site_id", "left_anti").groupBy("site_id")
-        tails = small.applyInArrow(_search_small_site, "site_id bigint, url string, steps int")
-        reached = frontier.withColumn("steps", F.lit(0)).union(tails)
-        found.append(reached.select(*_PAGE, (F.col("steps") + depth).alias("depth")))
+def _follow(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """(site_id, url, depth) of where the edges lead from the pages."""
+    sources = pages.selectExpr("site_id", "url as source", "depth")
+    return join_lookup(edges, sources, _SOURCE, spread=["url"]).selectExpr(*_PAGE, "depth + steps as depth")
+
 
-        edges = edges.join(large, "site_id", "left_semi")
-        frontier = checkpoint(edges.where("from_frontier").select(*_PAGE).distinct())
-        edges = edges.where("from_frontier is null").drop("from_frontier")
-        if frontier.isEmpty():
-            break
-    return links.with_captured(union_all(found), fetches).select(*_PAGE, "depth", "captured")
+def reachable_pages(sites: DataFrame, fetches: DataFrame, rules: CrawlRules = CrawlRules()) -> DataFrame:
+    """(site_id, url, depth, captured) for every page that links lead to from the site's seeds.
+
+    Each pass joins the pages whose depth just fell with their links, until no depth falls. Paging makes
+    chains of thousands of links, so each pass also adds leaps along them, twice as long as the last. A leap
+    follows real links and the least depth always wins, so this changes nothing but the number of passes.
+    """
+    edges = checkpoint(_edges(sites, fetches, rules).withColumn("steps", F.lit(1)))
+    leaps = checkpoint(_next_pages(edges, rules))
+    reached = seed_urls(sites, rules).selectExpr(*_PAGE, "0 as depth", "true as fell")
+    while True:
+        proposed = _follow(edges, reached.where("fell"))
+        if not leaps.isEmpty():
+            leaps = materialize(_doubled(leaps), "leaps")
+            edges, proposed = edges.unionByName(leaps), proposed.union(_follow(leaps, reached))
+        lowest = (
+            reached.selectExpr(*_PAGE, "depth", "depth as before")
+            .unionByName(proposed, allowMissingColumns=True)
+            .groupBy(*_PAGE)
+            .agg(F.min("depth").alias("depth"), F.expr("not min(depth) <=> min(before) as fell"))
+        )
+        reached = materialize(lowest, "reached")
+        if reached.where("fell").isEmpty():
+            return links.with_captured(reached, fetches).select(*_PAGE, "depth", "captured")

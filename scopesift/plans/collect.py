@@ -2,7 +2,8 @@
 
 Under its output folder the job keeps ``links``, ``pdfs``, ``texts``, ``unreadable`` and ``rejects``.
 Each step works out what is left to do from what the stores hold. So running the job again, after a
-stop or with newer captures, copies and parses only what is new.
+stop or with newer captures, copies and parses only what is new. Another extractor than the last run's
+parses every PDF again.
 """
 
 import logging
@@ -10,11 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from scopesift.functions.pdf import PageExtractor, simple_pages
+from scopesift.functions.pdf import PageExtractor, extractor_name, simple_pages
 from scopesift.operators.crawl import Crawl, walk
 from scopesift.operators.downloads import downloaded_texts, fetch_by_id, link_rejects, match_downloads
 from scopesift.operators.links import rejects
-from scopesift.operators.relational import broadcast_if_small
 from scopesift.plans.texts import extract_texts
 from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
@@ -69,7 +69,7 @@ def _without_text(pdfs: Store, texts: Store) -> DataFrame:
     """The current PDFs that no stored text was made from."""
     done = texts.read().where("download_id is not null")
     pending = pdfs.read().select("download_id").join(done, "download_id", "left_anti")
-    return pdfs.history(broadcast_if_small(pending)).select("filename", "download_id", "url", "content")
+    return pdfs.history(pending)
 
 
 def collect(
@@ -86,7 +86,12 @@ def collect(
     matched = checkpoint(match_downloads(links.select("url"), captures.downloads))
     pdfs = _store_pdfs(matched, captures.downloads, output)
     texts = text_store(spark, f"{output}/texts")
-    extracted = extract_texts(_without_text(pdfs, texts), output, extractor, run)
+    record, used = Output(spark, f"{output}/extractor"), {"name": extractor_name(extractor)}
+    last_used = record.read_json("extractor") if record.live() else None
+    pending = _without_text(pdfs, texts) if last_used in (None, used) else pdfs.read()
+    extracted = extract_texts(pending.select("filename", "download_id", "url", "content"), output, extractor, run)
+    if last_used != used:
+        record.write_json("extractor", used)
     failures = crawl.page_rejects(captures.fetches).union(link_rejects(matched, extracted))
     return Collection(n_links, pdfs, texts, Output(spark, f"{output}/rejects").write_table(failures))
 

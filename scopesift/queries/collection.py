@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scopesift.functions.urls import succeeded
 from scopesift.operators import crawl, disclosure, downloads, estimates, links, pages
+from scopesift.operators.coverage import report_coverage
 from scopesift.operators.labeling import label_files
 from scopesift.operators.reachability import reachable_pages
 from scopesift.plans import collect, texts
@@ -122,14 +123,25 @@ def resume_collection(
     return store.read().select("filename", "n_bytes", "content_md5", "changed_in")
 
 
-def disclosure_by_industry(spark: SparkSession, folder: str) -> DataFrame:
-    """Scope 3 disclosure by industry and year, tracing each report back to its directories."""
+def _crawl_to_labels(spark: SparkSession, folder: str) -> tuple[crawl.Crawl, DataFrame, DataFrame]:
+    """The walk, what became of each of its links, and the labelled texts that they give."""
     captures = inputs.captures(spark, folder)
     walked = crawl.walk(captures.sites, captures.fetches)
     matched = downloads.match_downloads(walked.link_urls(), captures.downloads)
     log = read_table(spark, folder, "pdf_downloads", spread=True)
     collected = downloads.downloaded_texts(log, matched.where("outcome = 'stored'"))
-    return disclosure.by_industry(label_files(collected.where("error is null")), walked.paths)
+    return walked, matched, label_files(collected.where("error is null"))
+
+
+def disclosure_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Scope 3 disclosure by industry and year, tracing each report back to its directories."""
+    walked, _, labeled = _crawl_to_labels(spark, folder)
+    return disclosure.by_industry(labeled, walked.paths)
+
+
+def company_report_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For every listed company and year, whether its report discloses Scope 3 or where it was lost."""
+    return report_coverage(*_crawl_to_labels(spark, folder), read_table(spark, folder, "page_fetches"))
 
 
 def concat_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,7 @@ def test_layout_extraction_without_its_library_is_a_clear_error(monkeypatch):
     monkeypatch.setattr(importlib.util, "find_spec", lambda name: None)
     with pytest.raises(InputError, match="pdfplumber"):
         layout_extractor()
+
+
+def test_padding_of_any_length_may_follow_the_trailer():
+    assert simple_pages(make_pdf(PAGES) + b"\n" * 100_000 + b"startxref") == TEXTS
