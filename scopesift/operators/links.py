@@ -10,8 +10,11 @@ from scopesift.functions.urls import response_error, succeeded
 def with_hrefs(pages: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and ``hrefs``, the links of ``html`` in document order.
 
-    Pages are parsed where they are read, so that joins and groupings move links and never HTML.
+    Pages are parsed where they are read, so that joins and groupings move links and never HTML. Pages
+    that already have ``hrefs`` are not parsed again.
     """
+    if "hrefs" in pages.columns:
+        return pages.select(*keep, "hrefs")
     parsed = pages.select(*keep, raw_hrefs(F.col("html")).alias("hrefs"))
     return parsed.withColumn("hrefs", decode_hrefs(F.col("hrefs")))
 

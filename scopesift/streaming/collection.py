@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopesift.functions.urls import response_error, succeeded
-from scopesift.operators import crawl, downloads, pages
-from scopesift.operators.relational import broadcast_if_small, latest_per
+from scopesift.operators import crawl, downloads, links, pages
+from scopesift.plans.texts import upsert_texts
 from scopesift.scratch import checkpoint
 from scopesift.settings import CrawlRules
-from scopesift.sources.stores import Store, pdf_store, with_fingerprint
+from scopesift.sources.stores import Store, pdf_store, text_store, with_fingerprint
 from scopesift.sources.tables import SCHEMAS
 from scopesift.streaming.job import StreamJob
 
@@ -38,13 +38,15 @@ class LinkDiscovery(StreamJob):
         return rows.groupBy(*store.key).agg(F.min(time).alias(store.schema.names[-1]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listed = crawl.company_listings(self.sites, batch, self.rules)
+        url = F.col("url")
+        may_matter = succeeded() & (url.contains(self.rules.directory_marker) | url.contains(self.rules.company_marker))
+        parsed = checkpoint(links.with_hrefs(batch.where(may_matter), "fetch_id", "url", "fetched_at", "status"))
+        listed = crawl.company_listings(self.sites, parsed, self.rules)
         listed = self.listings.upsert(self._earliest(listed, self.listings, "fetched_at"))
-        offered = crawl.report_offers(batch, self.rules)
+        offered = crawl.report_offers(parsed, self.rules)
         offered = self.offers.upsert(self._earliest(offered, self.offers, "fetched_at"))
 
         mentioned = listed.select("company_url").union(offered.select("company_url")).distinct()
-        mentioned = broadcast_if_small(mentioned)
         listings = checkpoint(self.listings.read(mentioned))
         paths = crawl.link_paths(listings, self.offers.read(mentioned), self.rules)
         paths = paths.withColumn("complete_at", F.greatest("listed_at", "offered_at"))
@@ -64,9 +66,10 @@ class PdfIntake(StreamJob):
         self.failures = Store(spark, f"{output}/failures", schema, ["download_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        named = downloads.named_successes(batch).select("filename", *downloads.RECENCY, "url", "content")
-        self.pdfs.upsert(with_fingerprint(latest_per(named, ["filename"], downloads.RECENCY)))
-        failed = batch.where(~succeeded().eqNullSafe(True))
+        attempts = checkpoint(batch.select("url", "status", *downloads.RECENCY))
+        newest = downloads.fetch_by_id(batch, downloads.newest_per_name(attempts))
+        self.pdfs.upsert(with_fingerprint(newest.dropDuplicates(["download_id"])))
+        failed = attempts.where(~succeeded().eqNullSafe(True))
         failed = failed.withColumn("error", response_error(F.col("status")))
         self.failures.upsert(failed.select(*self.failures.schema.names).distinct())
 
@@ -79,7 +82,8 @@ class ReportAssembly(StreamJob):
 
     Corrections may come at any time, so all pages have to be kept. They wait in a table rather than
     in the stream's state, and a batch assembles only the reports that it has pages of. A report that
-    isn't complete, or no longer is because its page count rose, is stored without a text.
+    isn't complete, or no longer is because its page count rose, is listed in ``reports`` without a text.
+    Complete ones also go into the text store ``texts``, which keeps each one's last complete text.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -87,18 +91,20 @@ class ReportAssembly(StreamJob):
         self.pages = Store(spark, f"{output}/pages", SCHEMAS["report_pages"], ["record_id"])
         schema = "filename string, n_pages int, text string, completed_at timestamp, n_superseded bigint"
         self.reports = Store(spark, f"{output}/reports", schema, ["filename"])
+        self.texts = text_store(spark, f"{output}/texts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.pages.upsert(batch.dropDuplicates(["record_id"]))
-        touched = broadcast_if_small(arrived.select("filename").distinct())
-        records = self.pages.history(touched)
+        records = self.pages.history(arrived.select("filename").distinct())
         n_records = records.groupBy("filename").agg(F.count_distinct("record_id").alias("n_records"))
-        self.reports.upsert(
+        reports = self.reports.upsert(
             pages.assemble_reports(records)
             .join(n_records, "filename")
             .withColumn("n_superseded", F.col("n_records") - F.col("n_pages"))
             .withColumn("text", F.when(F.col("complete"), F.col("text")))
         )
+        complete = reports.withColumn("complete", F.col("text").isNotNull())
+        upsert_texts(pages.as_text_files(complete), self.output, run=batch_id + 1)
 
     def current(self) -> DataFrame:
         return self.reports.read().where("text is not null")

@@ -5,7 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scopesift.errors import InputError
+from scopesift.operators.labeling import labeled_records
+from scopesift.plans.texts import merge_pages
 from scopesift.queries import inputs, streams, streams_sql
+from scopesift.sources.locations import open_corpus
 from scopesift.sources.tables import read_table, stream_table
 from scopesift.streaming.collection import LinkDiscovery, PdfIntake, ReportAssembly
 from scopesift.streaming.labeling import DownloadClassification, ReportLabeling
@@ -115,6 +119,19 @@ def test_a_report_is_published_corrected_and_withdrawn_as_pages_come(spark, tmp_
     assert len(job.pages.output.live()) == len(job.reports.output.live()) == 2
 
 
+def test_streamed_reports_are_labelled_as_those_of_the_batch_job(spark, awkward, tmp_path):
+    for part in range(3):
+        deliver(tmp_path, "report_pages", third_of(awkward, "report_pages", part))
+    stream = stream_table(spark, str(tmp_path), "report_pages", files_per_batch=2)
+    ReportAssembly(spark, f"{tmp_path}/stream").catch_up(stream)
+    merge_pages(read_table(spark, awkward, "report_pages"), f"{tmp_path}/batch")
+    streamed, batch = (labeled_records(open_corpus(spark, f"{tmp_path}/{job}/texts")) for job in ("stream", "batch"))
+    assert not batch.isEmpty()
+    assert_same_rows(streamed, batch)
+    with pytest.raises(InputError, match="has no column .*content"):
+        open_corpus(spark, f"{tmp_path}/stream/reports")
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, awkward):
     before = spark.conf.getAll
     streams.stream_model_metrics(spark, awkward)
