@@ -4,21 +4,15 @@ Positions count code points from 1. They are found in the lower-cased text and a
 original.
 """
 
-import re
-import sys
-from collections.abc import Callable, Iterator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scopesift.functions.text import strip
+from scopesift.functions.text import SPACE, strip
 from scopesift.settings import ExcerptRules
 
 PARAGRAPH_BREAK = "\n\n"
 
-_BREAK = re.compile(PARAGRAPH_BREAK)
-_VISIBLE = re.compile(r"\S")
-_NOWHERE = sys.maxsize
+_BLOCK_CHARS = 1024
 
 
 def find_anchor(lowered: Column, rules: ExcerptRules) -> Column:
@@ -40,35 +34,52 @@ def cut_excerpt(text: Column, position: Column, end: Column, rules: ExcerptRules
     return F.when(position.isNotNull(), passage).otherwise(head)
 
 
-def every_passage(text: str, rules: ExcerptRules) -> Iterator[tuple[int, str]]:
-    """(position, passage) at each occurrence of the top anchor, cut as ``cut_excerpt`` cuts the first.
+def _slice(points: Column, start: Column, length: Column | int) -> Column:
+    """Part of a UTF-32 text, from 0. Decoding drops one leading byte-order mark, so it is given one to drop."""
+    mark = F.lit("\ufeff".encode("utf-32-be"))
+    return F.decode(F.concat(mark, F.substring(points, 4 * start + 1, 4 * length)), "UTF-32")
+
+
+def anchor_blocks(text: Column, lowered: Column, rules: ExcerptRules) -> Column:
+    """The blocks of a text in which the top anchor begins: (offset, positions in the block, text, lowered).
 
-    This runs in Python because SQL's ``substring`` walks a UTF-8 string from its start on every
-    call, which is quadratic for a long report that uses the anchor often.
+    ``substring`` walks a UTF-8 string from its start, which is quadratic for a long report that uses the anchor
+    often. So blocks are sliced from a fixed-width encoding, each with enough of what follows to cut all its
+    passages. If a paragraph break comes only later still, one at the end of ``lowered`` stands for it.
     """
-    lowered, anchor = text.lower(), rules.anchors[0]
-    next_break = _forward_search(_BREAK, lowered)
-    first_visible, visible_after_cut = _forward_search(_VISIBLE, text), _forward_search(_VISIBLE, text)
-    position = lowered.find(anchor)
-    while position >= 0:
-        earliest = position + rules.min_chars
-        end = earliest if (found := next_break(earliest)) == _NOWHERE else found
-        start = min(first_visible(position), end)
-        cut = start + rules.max_chars
-        # Stripping comes before cutting, so trailing white space stays if the passage goes on after it.
-        goes_on = cut < end and visible_after_cut(cut) < end
-        yield position + 1, text[start:cut] if goes_on else text[start : min(cut, end)].rstrip()
-        position = lowered.find(anchor, position + 1)
-
-
-def _forward_search(pattern: re.Pattern, text: str) -> Callable[[int], int]:
-    """Find the pattern from positions that never fall, scanning no part of the text twice."""
-    found = -1
-
-    def search(position: int) -> int:
-        nonlocal found
-        if found < position:
-            found = match.start() if (match := pattern.search(text, position)) else _NOWHERE
-        return found
-
-    return search
+    anchor = rules.anchors[0]
+    # A passage begins with white space only where lower-casing has shifted the positions.
+    longest_gap = F.array_max(F.transform(F.split(text, f"[^{SPACE}]+"), lambda gap: F.length(gap)))
+    skipped = F.when(F.length(lowered) != F.length(text), longest_gap).otherwise(0)
+    whole = F.struct(
+        F.encode(text, "UTF-32").alias("text"),
+        F.encode(lowered, "UTF-32").alias("lowered"),
+        (skipped + _BLOCK_CHARS + max(rules.min_chars, rules.max_chars) + len(PARAGRAPH_BREAK)).alias("size"),
+        (F.length(lowered) - F.length(F.substring_index(lowered, PARAGRAPH_BREAK, -1))).alias("breaks_end"),
+    )
+
+    def blocks(whole: Column) -> Column:
+        def core(offset: Column) -> Column:
+            return _slice(whole["lowered"], offset, _BLOCK_CHARS + len(anchor) - 1)
+
+        def block(offset: Column) -> Column:
+            # The padding keeps the first piece from being empty and makes the running lengths count from 1.
+            pieces = F.split(F.concat(F.lit("\0"), core(offset)), rf"(?=\Q{anchor}\E)")
+            ends = F.aggregate(pieces, F.array(F.lit(0)), _with_next_end)
+            later_break = F.when(whole["breaks_end"] > offset + whole["size"], PARAGRAPH_BREAK).otherwise("")
+            return F.struct(
+                offset.alias("offset"),
+                F.slice(ends, 2, F.size(pieces) - 1).alias("positions"),
+                _slice(whole["text"], offset, whole["size"]).alias("text"),
+                F.concat(_slice(whole["lowered"], offset, whole["size"]), later_break).alias("lowered"),
+            )
+
+        offsets = F.sequence(F.lit(0), F.length(lowered), F.lit(_BLOCK_CHARS))
+        return F.transform(F.filter(offsets, lambda offset: core(offset).contains(anchor)), block)
+
+    # Passing the encodings through a lambda has them computed once rather than for each block.
+    return F.transform(F.array(whole), blocks)[0]
+
+
+def _with_next_end(ends: Column, piece: Column) -> Column:
+    return F.array_append(ends, F.element_at(ends, -1) + F.length(piece))

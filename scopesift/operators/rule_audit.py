@@ -1,21 +1,14 @@
 """How the labelling rule behaves on a corpus: its outcomes, its blind spots and its phrases."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopesift.functions import rule
-from scopesift.functions.excerpts import every_passage
+from scopesift.functions import excerpts, rule
 from scopesift.functions.filenames import name_pattern
 from scopesift.functions.text import WORD
 from scopesift.operators.labeling import with_rule_label
 from scopesift.operators.relational import local_table
-from scopesift.settings import DatasetSettings, LabelRules, Lexicon
-
-_PASSAGES_PER_BATCH = 8192
+from scopesift.settings import DatasetSettings, ExcerptRules, LabelRules, Lexicon
 
 
 def outcome_counts(labeled_files: DataFrame, min_files: int = DatasetSettings.min_files) -> DataFrame:
@@ -33,27 +26,30 @@ def outcome_counts(labeled_files: DataFrame, min_files: int = DatasetSettings.mi
     return gathered.selectExpr("inline(outcomes)", "total").withColumns(overall).drop("total")
 
 
+def every_passage(texts: DataFrame, rules: ExcerptRules = ExcerptRules()) -> DataFrame:
+    """(filename, position, text_excerpt) at each occurrence of the top anchor, in time linear in the text.
+
+    Passages are cut as the first is, but one that is cut short within a run of white space may lack that run.
+    """
+    lowered, place = F.col("lowered"), F.col("place")
+    passage = excerpts.cut_excerpt(F.col("text"), place, excerpts.passage_end(lowered, place, rules), rules)
+    return (
+        texts.select("filename", "text", F.lower("text").alias("lowered"))
+        .where(lowered.contains(rules.anchors[0]))
+        .select("filename", F.inline(excerpts.anchor_blocks(F.col("text"), lowered, rules)))
+        .withColumn("place", F.explode("positions"))
+        .select("filename", (F.col("offset") + place).cast("bigint").alias("position"), passage.alias("text_excerpt"))
+    )
+
+
 def later_disclosures(texts: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """Label the passage at every occurrence of the top anchor, not only at the first.
 
     A report is ``missed`` if its first passage is labelled 0 and a later one 1. Passages are
     labelled and counted in the task that cuts them; only a few numbers per report are shuffled.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = (
-            (filename, *passage)
-            for batch in batches
-            for filename, text in zip(batch["filename"].to_pylist(), batch["text"].to_pylist())
-            for passage in every_passage(text or "", rules.excerpt)
-        )
-        while chunk := list(islice(passages, _PASSAGES_PER_BATCH)):
-            columns = [pa.array(column) for column in zip(*chunk)]
-            yield pa.record_batch(columns, names=["filename", "position", "text_excerpt"])
-
-    schema = "filename string, position bigint, text_excerpt string"
     return (
-        with_rule_label(texts.select("filename", "text").mapInArrow(cut, schema), rules.lexicon)
+        with_rule_label(every_passage(texts, rules.excerpt), rules.lexicon)
         .groupBy("filename")
         .agg(
             F.count("*").alias("n_passages"),

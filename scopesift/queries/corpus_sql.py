@@ -1,8 +1,7 @@
 """The deterministic queries of ``corpus`` in DuckDB SQL."""
 
 from scopesift.queries.collection_sql import MERGED_FILES, REPORTS
-from scopesift.queries.text_sql import excerpts_of, lower, rule_on, scores_of, strip
-from scopesift.settings import Lexicon
+from scopesift.queries.text_sql import PHRASES, excerpts_of, lower, rule_on, scores_of, strip
 
 
 def _decoded(files: str) -> str:
@@ -86,7 +85,7 @@ FROM ({rule_on("passages")})
 GROUP BY filename"""
 
 _PHRASES = ", ".join(
-    f"('{flag}', '{term}')" for flag, terms in Lexicon().by_flag().items() for term in terms
+    f"('{flag}', '{term}')" for flag, terms in PHRASES.items() for term in terms
 )
 
 LEXICON_TERM_HITS = rf"""

@@ -1,7 +1,14 @@
 """DuckDB SQL fragments for the text rules that the statements of several modules share."""
 
-from scopesift.settings import Lexicon
-
+# The rule's phrases, written out so that a slip in the settings shows up as a difference.
+PHRASES = {
+    "scope1": ("scope 1", "scope i", "ghg scope 1"),
+    "scope2": ("scope 2", "scope ii", "ghg scope 2"),
+    "scope3": ("scope 3", "scope iii", "ghg scope 3"),
+    "reporting": ("reported", "disclosed", "disclosure", "report", "emissions inventory", "calculated", "measured"),
+    "environmental": ("sustainability", "carbon footprint", "environmental impact", "climate strategy"),
+    "future": ("plan to", "intend to", "will", "future", "aim to"),
+}
 SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 
 
@@ -39,7 +46,7 @@ def rule_on(excerpts: str) -> str:
     """The rows of ``excerpts`` with the flags, rule_label and reason of their ``text_excerpt``."""
     flags = ", ".join(
         " OR ".join(f"contains(low, '{phrase}')" for phrase in phrases) + f" AS {flag}"
-        for flag, phrases in Lexicon().by_flag().items()
+        for flag, phrases in PHRASES.items()
     )
     return f"""
     SELECT * EXCLUDE (low), (scope3 AND (reporting OR environmental) AND NOT future)::INT AS rule_label,

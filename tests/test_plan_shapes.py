@@ -52,6 +52,10 @@ def test_the_optimiser_does_not_repeat_the_costly_step(plan, name, step):
     assert plan(name).count(step) == 1
 
 
+def test_passages_are_cut_inside_the_jvm(plan):
+    assert not re.search("Python|Arrow", plan("missed_disclosures"))
+
+
 @pytest.mark.parametrize("name", ["parse_filenames", "seed_fetch_outcomes", "crawl_funnel", "balanced_sample"])
 def test_documents_are_not_read_where_only_metadata_is_needed(plan, name):
     assert not re.search("(content|html|text_excerpt)#", plan(name))
@@ -67,6 +71,13 @@ def test_rows_are_numbered_within_buckets_and_never_within_a_whole_class(plan, n
     "name",
     [
         "collect_reports",
+        "download_reports",
+        "extract_report_texts",
+        "collection_rejects",
+        "resume_collection",
+        "disclosure_by_industry",
+        "crawl_to_classifier",
+        "balanced_sample",
         "screen_report_links",
         "crawl_reachability",
         "smote_oversample",

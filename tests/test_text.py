@@ -1,17 +1,21 @@
 """Excerpts, file names, the rule and normalisation, on single values."""
 
+import random
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scopesift.functions.excerpts import every_passage
 from scopesift.functions.filenames import name_metadata, year_number
 from scopesift.functions.text import decode_utf8, normalize, tokenize
 from scopesift.functions.urls import url_filename
+from scopesift.operators import metrics
 from scopesift.operators.labeling import with_excerpts, with_rule_label
 from scopesift.operators.relational import local_table
+from scopesift.operators.rule_audit import every_passage
 from scopesift.operators.terms import with_terms
+from scopesift.queries.text_sql import PHRASES
 from scopesift.settings import ExcerptRules, Lexicon, TermRules
 
 
@@ -42,29 +46,69 @@ def test_excerpt_cases(spark):
 WORDS = st.sampled_from(["scope", "SCOPE", "İ", "𝔸", "x", " ", "\n", "\n\n", "\x85", "\x1c"])
 
 
+def passages_of(spark, texts, rules):
+    files, found = local_table(spark, enumerate(texts), "filename int, text string"), [[] for _ in texts]
+    for row in sorted(every_passage(files, rules).collect()):
+        found[row.filename].append(row[1:])
+    return found
+
+
+def plain_passages(text, rules):
+    lowered = text.lower()
+    for start in (place for place in range(len(lowered)) if lowered.startswith("scope", place)):
+        end = max(lowered.find("\n\n", start + rules.min_chars), start + rules.min_chars)
+        yield start + 1, text[start:end].strip()[: rules.max_chars]
+
+
 @given(st.lists(st.lists(WORDS, min_size=3, max_size=14).map("".join), min_size=100, max_size=100))
 def test_the_first_of_every_passage_is_the_excerpt(spark, texts):
     rules = ExcerptRules(min_chars=7, max_chars=11)
-    for row in with_excerpts(table(spark, texts), rules).collect():
-        expected = (row.position, row.text_excerpt) if row.anchor else None
-        assert next(every_passage(row.text, rules), None) == expected
+    for row, passages in zip(with_excerpts(table(spark, texts), rules).collect(), passages_of(spark, texts, rules)):
+        assert passages[:1] == ([(row.position, row.text_excerpt)] if row.anchor else [])
 
 
-@settings(max_examples=1000)
-@given(st.lists(WORDS, min_size=4, max_size=30).map("".join), st.integers(0, 9), st.integers(1, 12))
-def test_every_passage_is_the_span_to_its_break_stripped_and_cut(text, min_chars, max_chars):
-    lowered, expected = text.lower(), []
-    for start in (place for place in range(len(lowered)) if lowered.startswith("scope", place)):
-        end = max(lowered.find("\n\n", start + min_chars), start + min_chars)
-        expected.append((start + 1, text[start:end].strip()[:max_chars]))
-    assert list(every_passage(text, ExcerptRules(min_chars=min_chars, max_chars=max_chars))) == expected
+@pytest.mark.parametrize(("min_chars", "max_chars"), [(0, 1), (3, 12), (9, 4), (7, 8)])
+@given(texts=st.lists(st.lists(WORDS, min_size=4, max_size=30).map("".join), min_size=100, max_size=100))
+def test_every_passage_is_the_span_to_its_break_stripped_and_cut(spark, texts, min_chars, max_chars):
+    rules = ExcerptRules(min_chars=min_chars, max_chars=max_chars)
+    assert passages_of(spark, texts, rules) == [list(plain_passages(text, rules)) for text in texts]
+
+
+def test_passages_are_the_same_across_the_blocks_of_a_long_text(spark):
+    draw = random.Random(0)
+    pieces = ["scope", "İ" * 9, "𝔸", "\ufeff" * 30, "x" * 90, " " * 40, " " * 1500, "\n", "\n\n"]
+    texts = ["".join(draw.choices(pieces, [20, n % 2, 20, 9, 30, 9, 0.3, 3, n % 3], k=300)) for n in range(60)]
+    for text, found in zip(texts, passages_of(spark, texts, ExcerptRules())):
+        expected = plain_passages(text, ExcerptRules())
+        assert [(at, passage.rstrip()) for at, passage in found] == [(at, passage.rstrip()) for at, passage in expected]
 
 
-def test_many_anchors_before_a_distant_break_take_linear_time():
-    passages = list(every_passage("scope " * 20_000 + " " * 5_000_000 + "\n\n", ExcerptRules()))
+def test_many_anchors_before_a_distant_break_take_linear_time(spark):
+    (passages,) = passages_of(spark, ["scope " * 20_000 + " " * 5_000_000 + "\n\n"], ExcerptRules())
     assert (len(passages), passages[-1][1]) == (20_000, "scope")
 
 
+def test_the_lexicon_has_exactly_the_listed_phrases():
+    assert Lexicon().by_flag() == PHRASES and sum(map(len, PHRASES.values())) == 25
+
+
+def test_the_rule_scores_as_worked_out_by_hand(spark):
+    # Made up for the test: sentences of the kinds that the rule gets right and wrong, with their true labels.
+    sentences = [
+        *((f"Our {place} track Scope 1 and Scope 2.", 0) for place in "mills mines ships farms shops labs".split()),
+        *((f"Scope 1, 2, and 3 totals were measured in {year}.", 1) for year in range(2020, 2024)),
+        ("We report Scope 3 figures for freight.", 1),
+        ("Scope 3 is not tracked.", 0),
+        ("Scope 3 came to nine tonnes.", 1),
+        ("Travel dominates our Scope 3 total.", 1),
+        ("This report omits Scope 3.", 0),
+    ]
+    ruled = with_rule_label(local_table(spark, sentences, "text_excerpt string, label int"), label="prediction")
+    row = metrics.with_macro_metrics(metrics.confusion(ruled, [])).first()
+    assert (row.tn, row.fp, row.fn, row.tp) == (7, 1, 6, 1)
+    assert [round(row[name], 3) for name in ("accuracy", "precision", "recall", "f1")] == [0.533, 0.519, 0.509, 0.444]
+
+
 ALPHABET = "aZ09_ -.\t\n\x0b\x1c\x85\xa0\u2003\u2028\u200b\ufeffÉßİΣς½٣漢𝔸\u0301"
 
 
