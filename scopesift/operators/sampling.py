@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from scopesift.errors import InputError
 from scopesift.functions.draws import random_below
 from scopesift.operators.ranking import with_ordered_rank, with_random_rank
+from scopesift.operators.relational import join_lookup
+from scopesift.scratch import checkpoint
 from scopesift.settings import LABELS, SEED, TuningSettings
 
 
@@ -66,7 +68,9 @@ def draw_per_class(
     for label in sorted(set(LABELS) - set(ample)):
         picks = rows.sparkSession.range(1, n_draws + 1).toDF("draw_no")
         picks = picks.withColumn("rank", random_below(sizes[label], seed, f"pick {label}", "draw_no"))
-        sample = sample.union(picks.join(ranked(label), "rank").select(*sample.columns))
+        # The draws of a tiny class pile up on its few ranks.
+        drawn = join_lookup(picks, checkpoint(ranked(label)), ["rank"], spread=["draw_no"])
+        sample = sample.union(drawn.select(*sample.columns))
     return sample
 
 

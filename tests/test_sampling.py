@@ -4,9 +4,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
-from scopesift.operators import sampling
+from scopesift.operators import relational, sampling
 from scopesift.operators.relational import local_table
 from scopesift.plans.label import build_dataset
 from scopesift.queries import corpus, corpus_sql, datasets
@@ -14,7 +15,7 @@ from scopesift.settings import DatasetSettings
 from scopesift.sources.folders import FILES_SCHEMA
 from scopesift.sources.outputs import Output
 from tests import plain
-from tests.support import load, sql_records, tuples
+from tests.support import load, session_settings, sql_records, tuples
 
 
 def classes(spark, negatives, positives, partitions=3):
@@ -124,3 +125,12 @@ def test_too_small_a_corpus_gives_no_rows_and_writes_nothing(spark, tmp_path, ca
 def test_a_corpus_with_one_label_only_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="label 1"):
         build_dataset(files(spark, 50, 0, 0), str(tmp_path))
+
+
+def test_the_draws_of_a_single_positive_row_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    rows = spark.range(4000).selectExpr("id", "int(id = 0) as label")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        drawn = sampling.balanced_sample(rows, "id").withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in drawn if row.label == 1)
+    assert tasks.total() == 2000 and max(tasks.values()) < 700
