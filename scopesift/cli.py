@@ -14,7 +14,7 @@ from scopesift.functions.pdf import PageExtractor, layout_extractor, simple_page
 from scopesift.operators.classifiers import Classifier, TextClassifier
 from scopesift.operators.embedding import Encoder, TokenEncoder, TransformerEncoder
 from scopesift.operators.terms import rules_from_table
-from scopesift.plans import workflow
+from scopesift.plans import release, workflow
 from scopesift.plans.classify import classify_corpus
 from scopesift.plans.collect import collect
 from scopesift.plans.intake import load_uploads
@@ -152,6 +152,15 @@ def _train(spark: SparkSession, args: Namespace) -> dict:
     return train_and_evaluate(*splits, args.output, settings, _encoder(spark, args)).summary
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> dict:
+    """Retrain with the uploaded labels, and release the new classifier if it beats the current one."""
+    if not isinstance(current := _model(spark, args), TextClassifier):
+        raise InputError(f"The model at {args.model} is not a text classifier")
+    uploads = read_table(spark, args.tables, "label_uploads")
+    report = release.retrain(inputs.excerpts(spark, args.tables), uploads, current, args.output).report
+    return {name: report[name] for name in ("released", "n_train", "macro_f1")}
+
+
 def _classify(spark: SparkSession, args: Namespace) -> dict:
     """Apply a saved classifier to every report."""
     files = locations.open_corpus(spark, args.corpus)
@@ -221,6 +230,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], dict], str]] = {
     "dataset": (_dataset, "--corpus --output --cap --seed"),
     "intake": (_intake, "--csv --output"),
     "train": (_train, f"--train --validation --output {_LEARNING}"),
+    "retrain": (_retrain, "--tables --model --output --stop-words"),
     "classify": (_classify, "--corpus --model --output --stop-words --encoder"),
     "run": (_run, f"--tables --validation --output --layout --run --cap {_LEARNING}"),
     "stream": (_stream, "job --tables --output --interval --compact-every"),

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scopesift.errors import InputError
 from scopesift.functions import vectors
 from scopesift.functions.scores import sigmoid
 from scopesift.operators.calibration import calibrated
+from scopesift.operators.embedding import Encoder
 from scopesift.operators.linear import Fit, fit_linear
 from scopesift.operators.network import Network
 from scopesift.operators.pca import Projection
@@ -77,10 +79,23 @@ class TextClassifier:
 
 @dataclass(frozen=True)
 class VectorClassifier:
-    """The network together with the dimension reduction that it was trained behind."""
+    """The network together with the dimension reduction that it was trained behind.
+
+    ``encoder`` is the fingerprint of the encoder that made its embeddings, or None if they came ready-made.
+    """
 
     projection: Projection
     network: Network
+    encoder: str | None = None
+
+    def require_encoder(self, encoder: Encoder | None) -> None:
+        """Refuse an encoder whose vectors would mean nothing to this network."""
+        if encoder is None:
+            raise InputError("This model scores embeddings, so it needs an encoder")
+        if encoder.width != self.projection.width:
+            raise InputError(f"The model needs vectors of width {self.projection.width}, not {encoder.width}")
+        if self.encoder not in (None, encoder.fingerprint):
+            raise InputError("The model was trained with another encoder")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score ``embedding``; also adds margin and has_vector. A row without one is predicted 0."""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from scopesift.errors import InputError
 from scopesift.operators.classifiers import Classifier, VectorClassifier
 from scopesift.operators.embedding import Encoder
 from scopesift.operators.labeling import blank_on_error, excerpt_files
@@ -19,13 +18,12 @@ def classify_corpus(
 ) -> DataFrame:
     """Score each report's excerpt into ``<output>/predictions``, setting aside unreadable files.
 
-    A network needs the ``encoder`` whose embeddings it was trained on.
+    A network needs the ``encoder`` whose embeddings it was trained on; any other is an error.
     """
     metadata = ["filename", "company_name", "exchange", "year"]
     excerpts = excerpt_files(files, rules).select(*metadata, "text_excerpt", "error")
     if isinstance(model, VectorClassifier):
-        if encoder is None:
-            raise InputError("This model scores embeddings, so it needs an encoder")
+        model.require_encoder(encoder)
         excerpts = encoder.embed(excerpts)
     results = ["margin", "probability", "prediction"]
     scored = blank_on_error(model.score(excerpts), *results).select(*metadata, *results, "error")

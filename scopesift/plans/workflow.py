@@ -1,9 +1,9 @@
 """Collection, labelling and training in one run that can be resumed.
 
 Each stage reads what the one before it wrote, and ends by publishing a record of itself under
-``<output>/stages``. A later run skips a stage whose record was made with the same settings after the
-same predecessor. A stage that was stopped has no record, so its partial output never counts. Use a
-new output folder, or a new ``run`` number, for new captures.
+``<output>/stages``. A later run skips a stage whose record was made after the same predecessor with the
+same settings, extractor, encoder and validation rows. A stage that was stopped has no record, so its
+partial output never counts. Use a new output folder, or a new ``run`` number, for new captures.
 """
 
 import hashlib
@@ -12,12 +12,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scopesift.functions.pdf import PageExtractor, simple_pages
+from scopesift.functions.pdf import PageExtractor, extractor_name, simple_pages
 from scopesift.operators.embedding import Encoder
 from scopesift.plans.collect import Captures, collect
 from scopesift.plans.label import build_dataset
-from scopesift.plans.train import METRICS, train_and_evaluate
+from scopesift.plans.train import METRICS, train_and_evaluate, used_columns
 from scopesift.settings import CrawlRules, DatasetSettings, LabelRules, TrainingSettings
 from scopesift.sources.labeled_csv import read_dataset
 from scopesift.sources.outputs import Output
@@ -55,6 +56,12 @@ class _Stages:
         self._lineage.update(record.current().rpartition("/")[2].encode())
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, which their order doesn't change."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    return tuple(rows.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def crawl_to_classifier(
     captures: Captures,
     validation: DataFrame,
@@ -85,9 +92,10 @@ def crawl_to_classifier(
         return {"best_model": trained.best_model} | {name: trained.summary[name] for name in METRICS}
 
     stages = _Stages(spark, f"{output}/stages")
-    stages.run("collect", (settings.crawl, settings.run), collecting)
+    stages.run("collect", (settings.crawl, settings.run, extractor_name(extractor)), collecting)
     stages.run("label", (settings.labels, settings.dataset), labeling)
     if not stages.facts["files_used_for_training"]:
         return stages.facts | dict.fromkeys(("best_model", *METRICS))
-    stages.run("train", settings.training, training)
+    inputs = _digest(used_columns(validation)), encoder and encoder.fingerprint
+    stages.run("train", (settings.training, *inputs), training)
     return stages.facts
