@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from scopesift.errors import InputError
 from scopesift.functions.draws import random_below
 from scopesift.operators.ranking import with_ordered_rank, with_random_rank
-from scopesift.operators.relational import join_lookup
-from scopesift.scratch import checkpoint
+from scopesift.operators.relational import join_skewed
 from scopesift.settings import LABELS, SEED, TuningSettings
 
 
@@ -69,7 +68,8 @@ def draw_per_class(
         picks = rows.sparkSession.range(1, n_draws + 1).toDF("draw_no")
         picks = picks.withColumn("rank", random_below(sizes[label], seed, f"pick {label}", "draw_no"))
         # The draws of a tiny class pile up on its few ranks.
-        drawn = join_lookup(picks, checkpoint(ranked(label)), ["rank"], spread=["draw_no"])
+        piles = picks.groupBy("rank").agg(F.count("*").alias("n"))
+        drawn = join_skewed(picks, ranked(label), ["rank"], ["draw_no"], piles)
         sample = sample.union(drawn.select(*sample.columns))
     return sample
 

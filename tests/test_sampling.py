@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
-from scopesift.operators import relational, sampling
+from scopesift.operators import sampling
 from scopesift.operators.relational import local_table
 from scopesift.plans.label import build_dataset
 from scopesift.queries import corpus, corpus_sql, datasets
@@ -127,8 +127,7 @@ def test_a_corpus_with_one_label_only_is_an_error(spark, tmp_path):
         build_dataset(files(spark, 50, 0, 0), str(tmp_path))
 
 
-def test_the_draws_of_a_single_positive_row_are_spread_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+def test_the_draws_of_a_single_positive_row_are_spread_over_tasks(spark):
     rows = spark.range(4000).selectExpr("id", "int(id = 0) as label")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         drawn = sampling.balanced_sample(rows, "id").withColumn("task", F.spark_partition_id()).collect()
