@@ -19,13 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopesift.llm.arrays import bounds_of, lists
 from scopesift.llm.texts import Slices, id_and_text, map_slices
 from scopesift.llm.vocabulary import Vocabulary
 
-_PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
-)
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 _NEVER = 1 << 30
 
 
@@ -134,6 +131,7 @@ def _finished_windows(slices: Slices, vocabulary: Vocabulary, rules: PackingRule
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, rules: PackingRules = PackingRules()) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and the piece's ids.
 
+    Ids are little-endian unsigned 32-bit integers back to back, the layout of token files.
     Every id of every row lies in exactly one piece, and a sequence's pieces follow each other without gaps.
     Sequence ids are unique but not consecutive. A null or empty text is the separator alone. Repeated rows and
     rows without a doc_id are each packed like any other.
@@ -147,9 +145,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, rules: PackingRules
                 for sequence_id, window in enumerate(windows, next_id)
                 for piece, offset in zip(window, accumulate((len(piece.ids) for piece in window), initial=0))
             ]
-            ids = [piece.ids for window in windows for piece in window]
+            ids = [piece.ids.astype("<u4").tobytes() for window in windows for piece in window]
             next_id += len(windows)
-            yield *map(list, zip(*places)), lists(np.concatenate(ids), bounds_of(list(map(len, ids))))
+            yield *map(list, zip(*places)), ids
 
     # A row costs something even if its text is empty.
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
@@ -161,7 +159,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, rules: PackingRules
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, rules: PackingRules = PackingRules()) -> DataFrame:
     """(sequence_id, n_tokens, ids), padded to the full length unless n_tokens is a power of two."""
-    ids = F.flatten(F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"])
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
+    ids = F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").cast("int").alias("n_tokens"), ids.alias("ids"))
-    n_pads = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(rules.length - F.col("n_tokens"))
-    return sequences.withColumn("ids", F.concat("ids", F.array_repeat(F.lit(pad_id), n_pads)))
+    padded = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(rules.length)
+    return sequences.withColumn("ids", F.rpad("ids", 4 * padded, F.lit(pad_id.to_bytes(4, "little"))))

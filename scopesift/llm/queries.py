@@ -74,7 +74,7 @@ def passage_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a CRC-32 before the ids."""
-    checksum = F.crc32(id_bytes("ids")).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +57,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def by_id(rows: DataFrame) -> list[Row]:
     return sorted(rows.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
+
+
+def ids_of(packed: Row) -> list[int]:
+    return np.frombuffer(packed.ids, "<u4").tolist()

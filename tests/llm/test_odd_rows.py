@@ -13,7 +13,7 @@ from scopesift.llm.quality_classifier import fit_quality
 from scopesift.llm.quality_rules import apply_quality_rules
 from scopesift.llm.simhash import near_duplicate_groups
 from scopesift.llm.toxicity import fit_toxicity
-from tests.llm.support import by_id, labels, prose, table, with_clashing_columns
+from tests.llm.support import by_id, ids_of, labels, prose, table, with_clashing_columns
 
 NULL, EMPTY, BLANK, REPEATED = 1, 2, 3, 4
 ODD_ROWS = [
@@ -62,7 +62,7 @@ def test_no_rows_give_no_rows(spark, vocabulary, name):
 def test_every_row_is_packed(spark, vocabulary):
     pieces = pack_documents(with_clashing_columns(table(spark, ODD_ROWS)), vocabulary).collect()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row[0] for row in ODD_ROWS)
-    assert [piece.ids for piece in pieces if piece.doc_id in (NULL, EMPTY)] == [[1], [1]]
+    assert [ids_of(piece) for piece in pieces if piece.doc_id in (NULL, EMPTY)] == [[1], [1]]
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
     assert pack_documents(table(spark, []), vocabulary).collect() == []
 

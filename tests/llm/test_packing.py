@@ -9,7 +9,7 @@ import numpy as np
 
 from scopesift.llm import queries
 from scopesift.llm.packing import Packer, PackingRules, assemble_sequences, pack_documents
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, ids_of, prose
 from tests.support import load
 
 
@@ -61,14 +61,15 @@ def test_pieces_give_back_the_documents_under_any_partitioning(spark, vocabulary
 
     expected = [[*tokenizer.encode(text or "").ids, 1] for text in texts]
     assert assert_tiles(pieces, "doc_id", "start") == dict(enumerate(map(len, expected)))
-    assert all(p.ids == expected[p.doc_id][p.start : p.start + p.length] for p in pieces)
+    assert all(ids_of(p) == expected[p.doc_id][p.start : p.start + p.length] for p in pieces)
     fills = assert_tiles(pieces, "sequence_id", "offset")
     n_shards = len({sequence_id >> 32 for sequence_id in fills})
     assert max(fills.values()) == 128 and sum(fill < 126 for fill in fills.values()) <= n_shards > 1
 
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 0, rules).collect()}
-    assert all(sequences[p.sequence_id].ids[p.offset : p.offset + p.length] == p.ids for p in pieces)
-    assert all(len(row.ids) == (row.n_tokens if row.n_tokens.bit_count() == 1 else 128) for row in sequences.values())
+    sequences = {row.sequence_id: ids_of(row) for row in assemble_sequences(packed, 70_000, rules).collect()}
+    assert all(sequences[p.sequence_id][p.offset : p.offset + p.length] == ids_of(p) for p in pieces)
+    for sequence_id, fill in fills.items():
+        assert sequences[sequence_id][fill:] == ([] if fill.bit_count() == 1 else [70_000] * (128 - fill))
 
 
 def test_the_query_packs_every_id_once_with_little_padding(spark, sample, tokenizer):
