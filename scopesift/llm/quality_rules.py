@@ -166,31 +166,32 @@ def _references(profiles: DataFrame, common_words: dict[str, list[str]], rules:
         words = common_words.get(lang, [])
         shares = [(count or 0) / n_words for count in counts[: len(words)]]
         classes = [share / (sum(classes) or 1) for share in classes]
+        shares.append(max(1 - sum(shares), 0.0))
         references.append({"lang": lang, "classes": classes, "words": words, "shares": shares})
     return references
 
 
-def _comparison(reference: Column, rules: QualityRules) -> Column:
-    """A profile's distances from a reference, led by whether either is beyond its limit."""
-
-    def with_rest(shares: Column) -> Column:
-        return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
-
+def _distances(reference: Column) -> Column:
+    """A profile's distances from a reference. The last bin of a word histogram holds all other words."""
     n_words = F.col("n_words")
-    shares = F.transform(reference["words"], lambda word: _share(F.coalesce(F.col("common")[word], F.lit(0)), n_words))
-    by_class = jensen_shannon(F.col("classes"), reference["classes"])
-    by_word = jensen_shannon(with_rest(shares), with_rest(reference["shares"]))
-    by_chance = rules.chance_factor * rules.n_common_words / (8 * math.log(2))
-    class_limit = F.sqrt(rules.max_class_distance**2 + _share(F.lit(rules.stray_chars / 2), F.col("n_chars")))
-    word_limit = F.sqrt(rules.max_word_distance**2 + _share(F.lit(by_chance), n_words))
+    counts = F.transform(reference["words"], lambda word: F.coalesce(F.col("common")[word], F.lit(0.0)))
+    shares = F.transform(F.array_append(counts, n_words - _total(counts)), lambda count: _share(count, n_words))
     return F.struct(
-        ((by_class > class_limit) | (by_word > word_limit)).alias("diverges"),
-        by_word.alias("word_distance"),
-        by_class.alias("class_distance"),
+        jensen_shannon(shares, reference["shares"]).alias("word_distance"),
+        jensen_shannon(F.col("classes"), reference["classes"]).alias("class_distance"),
         reference["lang"].alias("nearest_lang"),
     )
 
 
+def _judged(distances: Column, rules: QualityRules) -> Column:
+    """The distances, led by whether either is beyond its limit."""
+    by_chance = rules.chance_factor * rules.n_common_words / (8 * math.log(2))
+    class_limit = F.sqrt(rules.max_class_distance**2 + _share(F.lit(rules.stray_chars / 2), F.col("n_chars")))
+    word_limit = F.sqrt(rules.max_word_distance**2 + _share(F.lit(by_chance), F.col("n_words")))
+    diverges = (distances["class_distance"] > class_limit) | (distances["word_distance"] > word_limit)
+    return F.struct(diverges.alias("diverges"), distances.alias("distances"))
+
+
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every row of ``docs``, which also needs a ``lang`` column.
 
@@ -209,12 +210,12 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     profiles = materialize(_profiles(texts, vocabulary, rules), "profiles")
     references = _references(profiles, common_words, rules)
 
-    literal = F.from_json(F.lit(json.dumps(references)), _REFERENCES)
-    compared = profiles.withColumn("best", F.array_min(F.transform(literal, lambda each: _comparison(each, rules))))
+    distances = F.transform(F.from_json(F.lit(json.dumps(references)), _REFERENCES), _distances)
+    compared = profiles.withColumn("best", F.array_min(F.transform(distances, lambda each: _judged(each, rules))))
     is_judged = F.col("lang").isNull() | F.col("lang").isin([reference["lang"] for reference in references])
     diverges = F.coalesce(is_judged & F.col("best.diverges"), F.lit(False))
     return compared.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & ~diverges).alias("kept"),
-        *("best.nearest_lang", "best.class_distance", "best.word_distance"),
+        *(f"best.distances.{name}" for name in ("nearest_lang", "class_distance", "word_distance")),
     )
