@@ -6,10 +6,8 @@ it raise or lower its score. Texts are scanned where they are read; nothing is s
 
 import ipaddress
 import re
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -87,14 +85,19 @@ class Recognizer:
     base: bool = False
     lead: str = ""
 
-    def proposals(self, text: str) -> Iterator[re.Match]:
-        """The leftmost matches that don't overlap."""
+    def confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of the matches that the validator confirms. A base kind has the leftmost that don't overlap.
+
+        A match may have begun in a neighbouring number, so for any other kind the search goes on inside it. The
+        patterns of those kinds must therefore be of bounded length.
+        """
         anywhere = re.compile(self.pattern)
         at_run_start = re.compile(f"(?<!{self.lead}){self.pattern}") if self.lead else anywhere
         at = 0
         while match := anywhere.match(text, at) or at_run_start.search(text, at):
-            yield match
-            at = match.end()
+            if self.confirm(match[0]):
+                yield match.span()
+            at = match.end() if self.base else match.start() + 1
 
 
 _MAILBOX = r"[A-Za-z0-9._%+-]"
@@ -102,6 +105,18 @@ _CARD_WORDS = "card credit debit visa mastercard amex payment carte karte kredit
 _PHONE_WORDS = "phone telephone tel mobile cell call fax telefon téléphone teléfono"
 _HOST_WORDS = "ip ipv4 ipv6 address host server client login"
 _BANK_WORDS = "iban bank account transfer konto compte cuenta"
+# The countries whose IBAN ends in a full group of four, by its length. Only that tells it from what follows.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_FORMS = (
+    *(rf"(?:{codes})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, codes in _FULL_GROUP_IBANS.items()),
+    r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+)
 
 RECOGNIZERS = (
     Recognizer(
@@ -119,7 +134,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+\d", is_phone, 0.6, _PHONE_WORDS, base=True),
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        pattern=rf"\b(?:{'|'.join(_IBAN_FORMS)})\b",
         hint=r"[A-Z]{2}\d\d",
         confirm=is_iban,
         score=0.8,
@@ -128,7 +143,7 @@ RECOGNIZERS = (
     # A card beside another number, which the base pattern takes for one number that is too long.
     Recognizer(
         kind="adjoining_card",
-        pattern=r"(?<![\w.])[3-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}\b",
+        pattern=r"(?<![\w.])[3-6][0-9]{3}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}|[0-9]{6}\1[0-9]{5})\b",
         hint=r"\d([ -]?\d){14}",
         confirm=is_card,
         score=0.5,
@@ -142,6 +157,15 @@ RECOGNIZERS = (
         score=0.5,
         context=_PHONE_WORDS,
     ),
+    # An international number that runs on into another number, and so is too long for the base pattern.
+    Recognizer(
+        kind="adjoining_phone",
+        pattern=r"(?<!\w)\+[1-9](?:[ ().-]{0,2}[0-9]){8,14}(?![.-]?\w)",
+        hint=r"\+\d",
+        confirm=is_phone,
+        score=0.5,
+        context=_PHONE_WORDS,
+    ),
     Recognizer(
         kind="local_phone",
         pattern=r"\b(?:[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ ./-]?[0-9]{2,4}){2,4})\b",
@@ -188,30 +212,23 @@ class Span(NamedTuple):
     score: float
 
 
-def _confirmed(text: str, recognizer: Recognizer, rules: PersonalDataRules) -> Iterator[Span]:
-    for match in recognizer.proposals(text):
-        if recognizer.confirm(match[0]):
-            start, end = match.span()
-            around = f"{text[max(start - rules.reach, 0) : start]} {text[end : end + rules.reach]}"
-            near = set(re.findall(r"\w+", around.lower()))
-            evidence = near.isdisjoint(rules.harmless.split()) - near.isdisjoint(recognizer.context.split())
-            score = min(max(recognizer.score + rules.boost * evidence, 0.0), 1.0)
-            yield Span(recognizer.kind, start, end, round(score, 6))
+def _scored(text: str, recognizer: Recognizer, rules: PersonalDataRules) -> Iterator[Span]:
+    for start, end in recognizer.confirmed(text):
+        around = f"{text[max(start - rules.reach, 0) : start]} {text[end : end + rules.reach]}"
+        near = set(re.findall(r"\w+", around.lower()))
+        evidence = near.isdisjoint(rules.harmless.split()) - near.isdisjoint(recognizer.context.split())
+        score = min(max(recognizer.score + rules.boost * evidence, 0.0), 1.0)
+        yield Span(recognizer.kind, start, end, round(score, 6))
 
 
 def _spans(text: str, recognizers: list[Recognizer], rules: PersonalDataRules) -> list[Span]:
-    def found(base: bool) -> list[Span]:
-        spans = (span for r in recognizers if r.base == base for span in _confirmed(text, r, rules))
-        return sorted(spans, key=lambda span: span.start)
-
-    base = found(base=True)
-    starts, covered_to = [span.start for span in base], [0, *accumulate((span.end for span in base), max)]
-    added = [
-        span
-        for span in found(base=False)
-        if span.score >= rules.min_score and span.end > covered_to[bisect_right(starts, span.start)]
-    ]
-    return sorted(base + added, key=lambda span: span.start)
+    found = [(span, recognizer.base) for recognizer in recognizers for span in _scored(text, recognizer, rules)]
+    spans, covered_to = [], 0
+    for span, is_base in sorted(found, key=lambda pair: (pair[0].start, not pair[1])):
+        if is_base or (span.score >= rules.min_score and span.end > covered_to):
+            spans.append(span)
+            covered_to = max(covered_to, span.end)
+    return spans
 
 
 def _redacted(text: str, spans: list[Span]) -> str:
@@ -245,8 +262,8 @@ def find_personal_data(docs: DataFrame, rules: PersonalDataRules = PersonalDataR
     """(doc_id, spans, redacted) for every row, repeated ones and those without an id too.
 
     ``spans`` lists (kind, start, end, score) in code points with the end exclusive, ordered by start and
-    on a tie as the recognizers are. A span of an added kind needs ``min_score`` and must reach beyond the
-    base spans. ``redacted`` is the text with ``[KIND]`` in place of each span, overlapping ones as one. It
+    on a tie as the recognizers are. A span of an added kind needs ``min_score`` and must reach beyond those
+    before it. ``redacted`` is the text with ``[KIND]`` in place of each span, overlapping ones as one. It
     is null if there are no spans, as in a null or empty text. Time is linear in the length of the text.
     """
     return docs.select(doc_id(), _findings("text", rules)).select("doc_id", "findings.*")

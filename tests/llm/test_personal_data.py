@@ -77,13 +77,36 @@ def test_checksums_confirm_and_context_decides(spark):
     assert [row.redacted for row in by_id(find_personal_data(documents(spark, cases)))] == list(cases.values())
 
 
+def test_a_neighbouring_number_or_capital_word_hides_nothing(spark):
+    cases = {
+        "BE68 5390 0754 7034 BIC follows": "[IBAN] BIC follows",
+        "ES91 2100 0418 4502 0005 1332 1600 euros": "[IBAN] 1600 euros",
+        "AT61 1904 3002 3457 3201 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+        "FY24 GB82 WEST 1234 5698 7654 32": "FY24 [IBAN]",
+        "room 5022 4111 1111 1111 1111": "room 5022 [ADJOINING_CARD]",
+        "3782 822463 10005 12 2031": "[ADJOINING_CARD] 12 2031",
+        "+44 20 7946 0958 10.0.0.99": "[ADJOINING_PHONE] [IP]",
+        "+44-20-7946-0958 4111-1111-1111-1111": "[ADJOINING_PHONE] [ADJOINING_CARD]",
+        "+1 (202) 555-0143 123456": "[AREA_PHONE] 123456",
+        "+3.14159265358979323846 and +12345678901234567890": None,
+    }
+    rows = by_id(find_personal_data(documents(spark, cases)))
+    assert [row.redacted for row in rows] == list(cases.values())
+    assert [len(row.spans) for row in rows] == [(text or "").count("[") for text in cases.values()]
+
+
+def test_a_neighbour_that_passes_the_checksum_by_chance_leaves_no_digits_of_the_card(spark):
+    (row,) = find_personal_data(documents(spark, ["room 5021 4111 1111 1111 1111"])).collect()
+    assert (row.redacted, [span[1:3] for span in row.spans]) == ("room [ADJOINING_CARD]", [(5, 24), (10, 29)])
+
+
 def test_context_moves_the_score_but_never_drops_a_base_span(spark):
     rows = by_id(find_personal_data(documents(spark, ["host 1.2.3.4", "see 1.2.3.4", "version 1.2.3.4"])))
     assert [span.score for row in rows for span in row.spans] == [0.9, 0.6, 0.3]
 
 
 def test_long_runs_take_linear_time(spark):
-    runs = [piece * 300_000 for piece in ("a", "7", "7 ", "7.", "a@", "+1", "a.", "f:")]
+    runs = [piece * 300_000 for piece in ("a", "7", "7 ", "7.", "a@", "+1", "a.", "f:", "4000 ", "+1 ")]
     rows = by_id(find_personal_data(documents(spark, [f"{run} ; 9.9.9.9 z@example.org" for run in runs])))
     assert all(row.redacted.endswith("; [IP] [EMAIL]") for row in rows)
 
