@@ -1,5 +1,6 @@
 """The wording of common public licences, of their standard notices and of short statements that name them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # From the fewest conditions on reuse to the most.
@@ -55,6 +56,27 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to
+the following restrictions"""
+
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+third-parties to whom the Software is furnished to do so, all subject to the following"""
+
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version {version} or any later version published by the Free Software Foundation"""
+
+# Each version of the Creative Commons licences, with its word for their scope and its name for the ND term.
+_CREATIVE_COMMONS_VERSIONS = (
+    ("2.0", "Generic", "NoDerivs"),
+    ("2.5", "Generic", "NoDerivs"),
+    ("3.0", "Unported", "NoDerivs"),
+    ("4.0", "International", "NoDerivatives"),
+)
+
 
 def _named(license: str, category: str, keys: str, *names: str) -> list[Template]:
     """The identifier tag of a licence, and statements that something is under one of its names."""
@@ -71,15 +93,24 @@ def _gnu(short: str, variant: str, version: str) -> list[Template]:
     ]
 
 
-def _creative_commons(terms: str, spelled: str, category: str) -> list[Template]:
-    license = f"CC-{terms}-4.0"
+def _gnu_documentation(version: str) -> list[Template]:
+    license, keys = f"GFDL-{version}", f"gnu documentation {version}"
     return [
-        *_named(license, category, f"cc {terms} 4.0", f"CC {terms} 4.0"),
-        Template(license, category, f"cc {terms} 4.0", f"CC {terms} 4.0"),
-        Template(license, category, f"commons {spelled} 4.0", f"Creative Commons {spelled} 4.0 International"),
+        *_named(license, "copyleft", f"gfdl {version}", f"the GFDL {version}"),
+        Template(license, "copyleft", keys, f"GNU Free Documentation License, version {version}"),
+        Template(license, "copyleft", keys, _GNU_DOCUMENTATION.format(version=version)),
     ]
 
 
+def _creative_commons(terms: str, spelled: str, category: str) -> Iterator[Template]:
+    for version, scope, no_derivatives in _CREATIVE_COMMONS_VERSIONS:
+        license, short = f"CC-{terms}-{version}", f"CC {terms} {version}"
+        name = f"{spelled.replace('NoDerivatives', no_derivatives)} {version}"
+        yield from _named(license, category, short, short)
+        yield Template(license, category, short, short)
+        yield Template(license, category, f"commons {name}", f"Creative Commons {name} {scope}")
+
+
 TEMPLATES = (
     *_named("MIT", "permissive", "mit license", "the MIT License"),
     Template("MIT", "permissive", "", _MIT),
@@ -92,11 +123,19 @@ TEMPLATES = (
     *_named("Apache-2.0", "permissive", "apache 2.0", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     Template("Apache-2.0", "permissive", "apache 2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "apache 2.0", _APACHE),
+    *_named("Zlib", "permissive", "zlib license", "the zlib License"),
+    Template("Zlib", "permissive", "redistribute", _ZLIB),
+    *_named("BSL-1.0", "permissive", "boost software license", "the Boost Software License"),
+    Template("BSL-1.0", "permissive", "transmit", _BOOST),
     *_gnu("GPL", "", "2.0"),
     *_gnu("GPL", "", "3.0"),
     *_gnu("LGPL", "Lesser", "2.1"),
     *_gnu("LGPL", "Lesser", "3.0"),
     *_gnu("AGPL", "Affero", "3.0"),
+    *_gnu_documentation("1.2"),
+    *_gnu_documentation("1.3"),
+    *_named("EPL-2.0", "copyleft", "eclipse 2.0", "the Eclipse Public License 2.0"),
+    Template("EPL-2.0", "copyleft", "eclipse 2.0", "Eclipse Public License Version 2.0"),
     *_named("MPL-2.0", "copyleft", "mozilla 2.0", "the Mozilla Public License 2.0"),
     Template("MPL-2.0", "copyleft", "mozilla 2.0", "Mozilla Public License Version 2.0"),
     Template("MPL-2.0", "copyleft", "mozilla 2.0", _MOZILLA),

@@ -58,6 +58,8 @@ def test_edited_wording_is_found_and_mere_mentions_are_not(spark):
         f"{MIT_TEXT} {MIT_TEXT}": ["MIT", "MIT"],
         f"{prose(1, 100_000)} Distributed under the MIT licence": ["MIT"],
         "Licensed under the GPLv3.": ["GPL-3.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0": ["CC-BY-SA-3.0"],
+        "Photo: CC BY-NC-ND 2.0. Map: CC BY 2.5": ["CC-BY-NC-ND-2.0", "CC-BY-2.5"],
         "Licensed under the Example License, Version 2.0": [],
         "Studied at MIT, and holds a license to drive under the rules.": [],
         "All seats are reserved, and all their rights respected.": [],
