@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scopesift.functions.pdf import PageExtractor, simple_pages
 from scopesift.operators import downloads, pages
+from scopesift.operators.relational import broadcast_if_small
 from scopesift.scratch import checkpoint
 from scopesift.sources.outputs import Output
 from scopesift.sources.stores import Store, text_store, with_fingerprint
@@ -13,7 +14,8 @@ from scopesift.sources.stores import Store, text_store, with_fingerprint
 def upsert_texts(files: DataFrame, output: str, run: int) -> Store:
     """Put files (filename, content) into ``<output>/texts``, writing only those that are new or changed.
 
-    ``run`` is recorded on each file whose bytes it adds or changes.
+    ``run`` is recorded on each file whose bytes it adds or changes. The names are read first, so that only the
+    stored files of those names enter the comparison.
     """
     store = text_store(files.sparkSession, f"{output}/texts")
     files = with_fingerprint(files).withColumn("changed_in", F.lit(run))
@@ -21,8 +23,9 @@ def upsert_texts(files: DataFrame, output: str, run: int) -> Store:
     files = files.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown})
     if not store.is_new():
         old = F.struct("content_md5", "download_id", "changed_in").alias("old")
+        replaced = broadcast_if_small(store.read(files.select("filename")).select("filename", old))
         files = (
-            files.join(store.read().select("filename", old), "filename", "left")
+            files.join(replaced, "filename", "left")
             .withColumn("same_bytes", F.expr("old is not null and content_md5 <=> old.content_md5"))
             .where("not (same_bytes and download_id <=> old.download_id)")
             .withColumn("changed_in", F.expr("if(same_bytes, old.changed_in, changed_in)"))

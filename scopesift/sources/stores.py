@@ -96,7 +96,7 @@ class Store:
         rows = self._rows(folders, matching)
         if len(folders) > 1:
             contest = Window.partitionBy(*self.key).orderBy(*self.prefer, F.desc("_version"))
-            rivals = screen(rows, self._scan(folders[1:]), *self.key)
+            rivals = screen(rows, self._scan(folders[1:]), *self.key) if matching is None else rows
             losers = rivals.withColumn("_place", F.row_number().over(contest)).where("_place > 1")
             rows = without(rows, checkpoint(losers.select(*self.key, "_version")))
         return rows.select(*self.schema.names)

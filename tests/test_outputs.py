@@ -10,6 +10,7 @@ from scopesift.errors import InputError
 from scopesift.operators import relational
 from scopesift.operators.relational import broadcast_if_small, collect_bounded, join_lookup, join_skewed, local_table
 from scopesift.operators.screening import BITMAP_WORDS, among, attach, screen, without
+from scopesift.plans.texts import upsert_texts
 from scopesift.scratch import scratch_folder, shared_folder
 from scopesift.sources import folders, storage
 from scopesift.sources.folders import read_folder
@@ -75,6 +76,24 @@ def test_reading_a_store_shuffles_no_documents_and_an_empty_upsert_adds_nothing(
     assert {path.split("/")[-2] for path in store.history(spark.range(7, 9).toDF("name")).inputFiles()} == {"v000001"}
 
 
+def test_new_texts_are_compared_with_a_store_without_being_shuffled(spark, tmp_path, monkeypatch):
+    def files(first, end, content):
+        return spark.range(first, end).selectExpr("concat(id, '.txt') as filename", f"binary({content}) as content")
+
+    def spy(store, rows):
+        shuffles.extend(shuffles_of_bytes(rows))
+        return upsert(store, rows)
+
+    shuffles, upsert = [], Store.upsert
+    monkeypatch.setattr(Store, "upsert", spy)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 2000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upsert_texts(files(0, 1000, "'old'"), str(tmp_path), run=1)
+        store = upsert_texts(files(995, 1005, "if(id < 997, 'old', 'new')"), str(tmp_path), run=2)
+    assert shuffles == []
+    assert dict(store.read().groupBy("changed_in").count().collect()) == {1: 997, 2: 8}
+
+
 @pytest.mark.parametrize("n_words", ["1", "4096"])
 @pytest.mark.parametrize("limit", [-1, 10_000])
 def test_screened_joins_are_exact_however_full_the_bitmap(spark, monkeypatch, limit, n_words):
