@@ -1,4 +1,4 @@
-"""Restoring disguised words, such as "1d10t", "i d i o t" and "idiiiiot", with a noisy-channel model.
+"""Restoring disguised words, such as "1d10t", "id*ot", "i d i o t" and "idiiiiot", with a noisy-channel model.
 
 Each character of a word opens a few choices: it stands for itself, for a letter that it resembles, or for nothing
 (a repeat or a spacer). Viterbi decoding finds the cheapest path through this lattice, adding the cost of each
@@ -6,6 +6,7 @@ choice to that of the result under a character language model, which is counted
 """
 
 import string
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,14 @@ from scopesift.llm.texts import corpus_counts, per_text
 # The letters that a character may stand for.
 LOOKALIKES = {
     **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g"},
-    **{"@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"},
+    **{"@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"},
 }
+# Cyrillic and Greek letters that pass for Latin ones, and the combining marks, which stand for nothing.
+_AS_LATIN = str.maketrans("асеіјкорѕху" + "αεικνορτυ", "aceijkopsxy" + "aeikvoptu") | dict.fromkeys(range(0x300, 0x370))
+# Circled, full-width or mathematical letters, or a Latin letter beside a combining mark or a Greek or Cyrillic one.
+_STYLED = (
+    r"[\x{24B6}-\x{24E9}\x{FF41}-\x{FF5A}\x{1D400}-\x{1D7FF}]|[a-z][\x{300}-\x{4FF}]|[\x{300}-\x{4FF}][a-z]"
+)
 # Punctuation and invisible characters beyond ASCII, which can serve as spacers too.
 _WIDE_SPACERS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3002}\x{FEFF}]"
 
@@ -41,20 +48,25 @@ def _symbol(byte: int) -> int:
 
 _SYMBOLS = np.array([_symbol(byte) for byte in range(256)], np.int8)
 _LITERAL = np.where(_SYMBOLS == 0, _SPACE, np.arange(256)).astype(np.uint8)
-# What each byte may become: itself, either of two letters, or nothing (0).
+# What each byte may become: itself, one of up to five letters, or nothing (0).
 _READINGS = np.array(
-    [[_LITERAL[byte], *LOOKALIKES.get(chr(byte), "").ljust(3, "\0").encode()] for byte in range(256)], np.uint8
+    [[_LITERAL[byte], *LOOKALIKES.get(chr(byte), "").ljust(6, "\0").encode()] for byte in range(256)], np.uint8
 )
 
 
 @dataclass(frozen=True)
 class Channel:
-    """What each kind of disguise costs, in nats. A doubled letter is often right; a stretched one never is."""
+    """What each kind of disguise costs, in nats.
+
+    A doubled letter is often right, though less so the more of them a word has; a stretched one never is.
+    ``stray`` is the cost of not reading a symbol as its letter where punctuation has no place, as in "st!nk".
+    """
 
     lookalike: float = 3.0
     doubled: float = 6.0
     stretched: float = 0.5
     spacer: float = 1.0
+    stray: float = 6.0
 
 
 def _count_characters(counts: np.ndarray, texts: pa.Array) -> None:
@@ -84,7 +96,7 @@ def viterbi(
 ) -> np.ndarray:
     """The cheapest reading of every byte, 0 where it's dropped; bytes outside the spans are read literally.
 
-    ``choices`` has the cost of each byte's four readings, negative where there is no such reading. All spans are
+    ``choices`` has the cost of each byte's readings, negative where there is no such reading. All spans are
     decoded side by side. A path's state is its last three symbols, and only the cheapest path into each survives.
     """
     spans, trail = np.arange(len(starts)), []
@@ -115,9 +127,33 @@ def viterbi(
     return readings
 
 
+def _unstyled(units: pa.StringArray) -> pa.StringArray:
+    """Units in ordinary Latin letters where they only imitate them. Words wholly in another script stay."""
+    is_styled = pc.match_substring_regex(units, _STYLED)
+    styled = units.filter(is_styled).to_pylist()
+    plain = [unicodedata.normalize("NFKC", unit).lower().translate(_AS_LATIN) for unit in styled]
+    return pc.replace_with_mask(units, is_styled, pa.array(plain, units.type))
+
+
+def _is_stray(data: np.ndarray) -> np.ndarray:
+    """The symbols that resemble a letter and serve as no bracket, exclamation, emphasis or recurring spacer."""
+    may_be_letter = (_READINGS[:, 1] > 0) | (_SYMBOLS > 0)
+    padded = np.pad(data, 2, constant_values=_SPACE)
+    before, after = padded[1:-3], padded[3:-1]
+    ends_word = ~may_be_letter[after] | (after == data)
+    is_punctuation = (
+        (data == ord("("))
+        | (data == ord("!")) & ends_word
+        | (data == ord("*")) & (ends_word | (_SYMBOLS[before] == 0))
+        | (padded[:-4] == data) & may_be_letter[before]
+        | (padded[4:] == data) & may_be_letter[after]
+    )
+    return may_be_letter[data] & (_SYMBOLS[data] == 0) & ~is_punctuation
+
+
 def _restore_units(units: pa.StringArray, costs: np.ndarray, channel: Channel) -> pa.StringArray:
     """Decode units that each end in white space. In the result one space follows each word."""
-    data, bounds = buffers(units)
+    data, bounds = buffers(_unstyled(units))
     symbols, unit = _SYMBOLS[data], owners(np.diff(bounds))
     has_letter = np.logical_or.reduceat((symbols > 0) & (symbols < _DIGIT), bounds[:-1])
     is_inner = np.append(unit[1:] == unit[:-1], False)
@@ -125,12 +161,13 @@ def _restore_units(units: pa.StringArray, costs: np.ndarray, channel: Channel) -
     repeats = np.append(False, (data[1:] == data[:-1]) & is_inner[:-1]) & ((symbols > 0) | is_lookalike)
     spaces = (symbols == 0) & is_inner
 
-    choices = np.full((len(data), 4), -1, np.int16)
-    choices[:, 0] = 0
-    choices[is_lookalike, 1:3] = np.where(_READINGS[data[is_lookalike], 1:3], channel.lookalike * _STEPS_PER_NAT, -1)
-    choices[repeats, 3] = channel.doubled * _STEPS_PER_NAT
-    choices[spaces, 3] = channel.spacer * _STEPS_PER_NAT
-    choices[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)), 3] = channel.stretched * _STEPS_PER_NAT
+    choices = np.full((len(data), _READINGS.shape[1]), -1, np.int16)
+    literal, letters, dropped = choices[:, 0], choices[:, 1:-1], choices[:, -1]
+    literal[:] = _is_stray(data) * channel.stray * _STEPS_PER_NAT
+    letters[is_lookalike] = np.where(_READINGS[data[is_lookalike], 1:-1], channel.lookalike * _STEPS_PER_NAT, -1)
+    dropped[repeats] = channel.doubled * _STEPS_PER_NAT / np.sqrt(np.bincount(unit[repeats])[unit[repeats]])
+    dropped[spaces] = np.maximum(channel.spacer * _STEPS_PER_NAT, literal[spaces])
+    dropped[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))] = channel.stretched * _STEPS_PER_NAT
 
     # A unit whose paths all read the same needs no decoding. A very long one is decoded span by span.
     has_choice = np.logical_or.reduceat(is_lookalike | repeats | spaces & (np.roll(symbols, -1) > 0), bounds[:-1])

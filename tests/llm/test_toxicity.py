@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -17,6 +18,13 @@ from tests.support import load
 INSULTS = ("idiot", "stupid", "loser", "nitwit", "buffoon")
 DISGUISES = {
     "lookalikes": lambda word: word.translate(str.maketrans("ioest", "103$7")),
+    "symbols": lambda word: word.translate(str.maketrans("ist", "!$+")),
+    "a masked vowel": lambda word: word[0] + re.sub("[aeiou]", "*", word[1:], count=1),
+    "another script": lambda word: word.translate(str.maketrans("eio", "\u0435\u0456\u03bf")),
+    "full width": lambda word: "".join(chr(ord(letter) + 0xFEE0) for letter in word.title()),
+    "struck through": "\u0336".join,
+    "emphasis": "**{}**".format,
+    "stars": "*".join,
     "spaces": " ".join,
     "dots": ".".join,
     "invisible spacers": "\u200b".join,
@@ -41,9 +49,10 @@ def model(spark):
 def test_viterbi_finds_the_cheapest_of_all_paths():
     draw = np.random.default_rng(0)
     costs = draw.integers(0, 200, (29**3, 29)).astype(np.int16)
-    data = draw.choice(np.frombuffer(b"ab1$. ", np.uint8), 150)
-    choices = np.where(deobfuscation._READINGS[data] > 0, draw.integers(0, 99, (150, 4)), -1)
-    choices[::2, 3] = 40
+    data = draw.choice(np.frombuffer(b"ab1$*. ", np.uint8), 150)
+    exists = deobfuscation._READINGS[data] > 0
+    choices = np.where(exists, draw.integers(0, 99, exists.shape), -1)
+    choices[::2, -1] = 40
     lengths = np.tile([1, 2, 3, 4, 5], 10)
     starts = np.cumsum(lengths) - lengths
 
@@ -83,6 +92,14 @@ def test_plain_text_only_loses_case_and_punctuation(spark, model):
     assert [row[1] for row in by_id(documents(spark, texts).select("doc_id", model.restorer.restored()))] == expected
 
 
+def test_other_scripts_stay_and_no_text_affects_its_neighbours(model):
+    assert model.restorer.restore(pa.array(["Сорока και café"])).to_pylist() == ["сорока και café"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aeinst1$@!*|( \u0435", k=draw.randrange(12))) for _ in range(300)]
+    one_by_one = [model.restorer.restore(pa.array([text]))[0].as_py() for text in texts]
+    assert model.restorer.restore(pa.array(texts)).to_pylist() == one_by_one
+
+
 def test_disguises_never_seen_in_training_are_caught_and_clean_texts_pass(spark, model):
     toxic = [with_insults(1000 + n, disguise) for n, disguise in enumerate(DISGUISES.values())]
     toxic.append(f"{prose(2000, 50_000)} {with_insults(2001)} {with_insults(2002)}")
