@@ -6,6 +6,7 @@ are measured on the corpus. Texts are read twice and never shuffled.
 
 import json
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,11 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(_total(F.zip_with(left, right, lambda p, q: term(p, q) + term(q, p))) / 2, F.lit(0.0)))
 
 
+def _words(text: str) -> Column:
+    # Java matches a class of listed characters by one lookup, but one with ranges or categories by a chain of calls.
+    return F.array_remove(F.split(text, f"[{string.whitespace}]"), "")
+
+
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """Each language's most frequent words of small letters, ties going to the earlier in the alphabet."""
     plain_word = F.lit(f"(?<!{_SOLID})[{_SMALL_LETTERS}]++(?!{_SOLID})")
@@ -111,14 +117,15 @@ def _profiles(docs: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
     def n_marks(characters: str) -> Column:
         return F.length(F.regexp_replace("marks", f"[^{characters}]+", "")).cast("bigint")
 
+    uncommon = F.regexp_replace("text", f"[{string.whitespace}{string.ascii_lowercase}]+", "")
     pieces = docs.select(
         "doc_id",
         "lang",
         F.xxhash64("text").alias("text_hash"),
         F.length("text").alias("n_chars"),
-        F.regexp_extract_all("text", F.lit(f"{_SOLID}+"), 0).alias("words"),
+        _words("text").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(_SOLID)).alias("lines"),
-        F.regexp_replace("text", rf"[\x20\x09-\x0D{_SMALL_LETTERS}]+", "").alias("marks"),
+        F.regexp_replace(uncommon, f"[{_SMALL_LETTERS}]+", "").alias("marks"),
     )
     counted = pieces.withColumns(
         {

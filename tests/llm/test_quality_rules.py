@@ -69,7 +69,7 @@ def test_texts_are_profiled_in_one_pass_inside_the_jvm(spark):
     docs = spark.range(3).selectExpr("id as doc_id", "'en' as lang", "string(id) as text")
     plan = physical_plan(quality_rules._profiles(docs, ["the"], QualityRules()))
     assert not re.search("Exchange|Python|Arrow", plan)
-    assert plan.count("regexp_extract_all(") == 1 and plan.count("sort_array(") == 2
+    assert plan.count("array_remove(split(") == 1 and plan.count("sort_array(") == 2
 
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, sample):
