@@ -6,8 +6,9 @@ link. The join uses grids: the coordinates are split into groups, and points wit
 all but ``d`` groups, so they share a cell in the grid over some choice of that many. Within a cell, points
 are compared by Manhattan distance, and those in range by their bits.
 
-Only distinct fingerprints are joined, crowded cells are cut into tiles, and a tile passes on a spanning
-forest of its links rather than all of them.
+Only distinct fingerprints are joined, in tiles of bounded size, and a tile passes on a spanning forest of its
+links rather than all of them. A crowded cell is first linked block by block. That already unites most of a heap
+of near copies, and points known to be united needn't meet, so only the rest is compared across the blocks.
 """
 
 import math
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
@@ -105,21 +106,47 @@ def grid_masks(n_points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(nodes: DataFrame, rules: SimHashRules) -> DataFrame:
-    """Lists of points that share a cell. A crowded cell is dealt into blocks, and each two blocks are a tile."""
+def _cells(nodes: DataFrame, rules: SimHashRules) -> DataFrame:
+    """(cell, node, fingerprint, point): each node once for every grid."""
     masks = F.lit(grid_masks(nodes.count(), rules.max_distance)).cast("array<bigint>")
     placed = _embedded(nodes).withColumn("mask", F.explode(masks))
-    placed = placed.selectExpr("xxhash64(mask, point & mask) as cell", "node", "fingerprint", "point")
-    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / rules.block_size).alias("n_blocks"))
-    placed = join_lookup(placed, checkpoint(crowded.where("n_blocks > 1")), ["cell"], ["fingerprint"], "left")
-    return (
-        placed.withColumn("block", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
-        .withColumn("other", F.explode_outer(F.expr("array_remove(sequence(0, n_blocks - 1), block)")))
-        .groupBy("cell", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.collect_list(F.struct("node", "fingerprint", "point")).alias("members"))
-        .where("size(members) > 1")
-        .select("members")
+    return placed.selectExpr("xxhash64(mask, point & mask) as cell", "node", "fingerprint", "point")
+
+
+def _block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), n_blocks)
+
+
+def _tiles(placed: DataFrame, *blocks: Column) -> DataFrame:
+    """Lists of the points that share a cell and the given blocks of it."""
+    members = F.collect_list(F.struct("node", "fingerprint", "point")).alias("members")
+    return placed.groupBy("cell", *blocks).agg(members).where("size(members) > 1").select("members")
+
+
+def _tiles_across(placed: DataFrame, rules: SimHashRules) -> DataFrame:
+    """Tiles in which any two points of a cell meet, unless both have the node that most of the cell has."""
+    cells = (
+        placed.groupBy("cell", "node")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by("node", "count").alias("main"),
+            F.ceil(F.max("count") / rules.block_size).alias("n_inner"),
+            F.ceil((F.sum("count") - F.max("count")) / rules.block_size).alias("n_outer"),
+        )
+        .where("n_outer > 0")
     )
+    # The outer blocks are numbered first. They meet every block, and the inner ones meet only them.
+    is_inner = F.col("node") == F.col("main")
+    block = F.when(is_inner, F.col("n_outer") + _block("n_inner")).otherwise(_block("n_outer"))
+    n_met = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
+    paired = (
+        join_lookup(placed, checkpoint(cells), ["cell"], ["fingerprint"])
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .where("other != block")
+    )
+    return _tiles(paired, F.least("block", "other"), F.greatest("block", "other"))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -147,17 +174,33 @@ def _spanning_links(tiles: pa.ListArray, max_distance: int) -> tuple[np.ndarray,
     return distinct[joined], distinct[roots[joined]]
 
 
-def group_fingerprints(prints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
-    """Add component_id to stored rows (doc_id, fingerprint): the least doc_id that links lead to."""
-
+def _links(tiles: DataFrame, rules: SimHashRules) -> DataFrame:
     def link(batches: Slices) -> Iterator[Sequence]:
         return (_spanning_links(batch["members"], rules.max_distance) for batch in batches)
 
+    return map_batches(tiles, link, "a bigint, b bigint")
+
+
+def _roots(nodes: DataFrame, rules: SimHashRules) -> DataFrame:
+    """(node, root) for each of the nodes (node, fingerprint) from which links lead to a smaller one."""
+    placed = _cells(nodes, rules)
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / rules.block_size).alias("n_blocks"))
+    crowded = checkpoint(sizes.where("n_blocks > 1"))
+    placed = join_lookup(placed, crowded, ["cell"], ["fingerprint"], "left")
+    roots = connected_components(_links(_tiles(placed, _block("n_blocks")), rules))
+    if crowded.isEmpty():
+        return roots
+    crowd = join_lookup(placed.where("n_blocks is not null"), roots, ["node"], ["fingerprint"], "left")
+    crowd = materialize(crowd.selectExpr("cell", "nvl(root, node) as node", "fingerprint", "point"), "crowded-cells")
+    return connected_components(_links(_tiles_across(crowd, rules), rules).union(roots))
+
+
+def group_fingerprints(prints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
+    """Add component_id to stored rows (doc_id, fingerprint): the least doc_id that links lead to."""
     named = prints.where("doc_id is not null")
     distinct = named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     distinct = materialize(distinct, "distinct-fingerprints")
-    edges = map_batches(_tiles(distinct.drop("n"), rules), link, "a bigint, b bigint")
-    components = distinct.join(connected_components(edges), "node", "left")
+    components = distinct.join(_roots(distinct.drop("n"), rules), "node", "left")
     components = components.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     grouped = join_skewed(named, components, ["fingerprint"], ["doc_id"], distinct)
     return prints.where("doc_id is null").unionByName(grouped, allowMissingColumns=True)

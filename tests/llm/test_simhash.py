@@ -63,10 +63,36 @@ def test_the_grid_join_loses_no_link(spark, max_distance, block_size):
     assert [row.component_id for row in rows] == plain_components(prints, max_distance)
 
 
-def test_a_crowded_cell_is_cut_into_bounded_tiles(spark):
-    prints = [sum((1 + (n >> segment & 1)) << 2 * segment for segment in range(32)) for n in range(1000)]
-    nodes = as_table(spark, prints).toDF("node", "fingerprint")
-    assert simhash._tiles(nodes, SimHashRules(block_size=100)).selectExpr("max(size(members))").first()[0] < 300
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Fills with the number of points in each tile that is compared."""
+    sizes, links = [], simhash._links
+
+    def measured(tiles, rules):
+        sizes.extend(size for (size,) in tiles.selectExpr("size(members)").collect())
+        return links(tiles, rules)
+
+    monkeypatch.setattr(simhash, "_links", measured)
+    return sizes
+
+
+def test_a_crowded_cell_is_cut_into_bounded_tiles(spark, tile_sizes):
+    draw = random.Random(0)
+    # All share every cell, and each is near only its twin, which most often lies in another block.
+    numbers = [number ^ twin for number in draw.sample(range(1 << 32), 500) for twin in (0, 3)]
+    prints = [sum((1 + (n >> segment & 1)) << 2 * segment for segment in range(32)) for n in numbers]
+    rows = by_id(group_fingerprints(as_table(spark, prints), SimHashRules(block_size=100)))
+    assert [row.component_id for row in rows] == plain_components(prints)
+    assert max(tile_sizes) < 300
+
+
+def test_the_work_on_a_heap_of_near_copies_grows_in_step_with_it(spark, tile_sizes):
+    prints = [sum((1 + (n >> segment & 1)) << 2 * segment for segment in range(32)) for n in range(4096)]
+    stranger = prints[0] ^ ((1 << 64) - 1)
+    rows = by_id(group_fingerprints(as_table(spark, [*prints, stranger]), SimHashRules(block_size=64)))
+    assert [row.component_id for row in rows] == [0] * len(prints) + [len(prints)]
+    # In each grid a point lies in its own block and meets the stranger, rather than all 63 other blocks.
+    assert sum(tile_sizes) < 3 * len(prints) * len(grid_masks(len(prints), 4))
 
 
 def test_larger_corpora_get_finer_grids():
