@@ -9,6 +9,8 @@
 
 So of all the documents that share ``min_words`` words in a row, at most one keeps them. Repeats within one
 document are left alone. Texts without a candidate are never shuffled.
+
+Since rows may share a doc_id, they are told apart by ``text_id``, and a link names its ``source`` by that too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,13 +26,16 @@ from pyspark.sql.types import DataType
 
 from scopesift.llm.arrays import bounds_of, is_space, list_sizes, mix, owners, ramp
 from scopesift.llm.compact_windows import PassageRules, Tokens, compact_windows, matching_passages, overlaps
-from scopesift.llm.texts import Slices, boxed, id_and_text, map_batches, map_slices, unboxed, whole_text
+from scopesift.llm.texts import Slices, boxed, id_and_text, map_batches, map_slices, text_id, unboxed, whole_text
 from scopesift.operators.relational import join_skewed
 from scopesift.operators.screening import attach, screen
 from scopesift.scratch import materialize
 
 _BLOCK_TOKENS = 64
 _POSITION = (1 << 32) - 1
+_VERIFIED = (
+    "doc_id bigint, text_id bigint, first bigint, last bigint, source_id bigint, similarity double, fingerprint bigint"
+)
 _REMOVAL = (
     "struct<passages: array<struct<start: int, end: int, source_id: bigint, similarity: double>>, "
     "n_removed_words: bigint, text: string>"
@@ -38,7 +43,7 @@ _REMOVAL = (
 
 
 def _window_links(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """(doc_id, first, last, source_id, source_center) of each window that isn't the first with its signature.
+    """(text_id, first, last, source, source_center) of each window that isn't the first with its signature.
 
     Windows are computed twice, which is cheaper than storing them: most are shared with no other document.
     """
@@ -46,38 +51,43 @@ def _window_links(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def signatures(slices: Slices) -> Iterator[Sequence]:
         for batch in slices:
             rows, signature, center, _, _ = compact_windows(Tokens.of(batch["text"], rules), rules)
-            windows = pa.table({"doc_id": batch["doc_id"].take(rows), "signature": signature, "center": center})
-            firsts = windows.group_by(["doc_id", "signature"], use_threads=False).aggregate([("center", "min")])
-            yield (firsts[name].combine_chunks() for name in ("doc_id", "signature", "center_min"))
+            windows = pa.table({"row": rows, "signature": signature, "center": center})
+            firsts = windows.group_by(["row", "signature"], use_threads=False).aggregate([("center", "min")])
+            rows, *columns = (firsts[name].combine_chunks() for name in ("row", "signature", "center_min"))
+            yield batch["doc_id"].take(rows), batch["text_id"].take(rows), *columns
 
     def windows(slices: Slices) -> Iterator[Sequence]:
         for batch in slices:
             rows, *columns = compact_windows(Tokens.of(batch["text"], rules), rules)
-            yield batch["doc_id"].take(rows), *columns
+            yield batch["doc_id"].take(rows), batch["text_id"].take(rows), *columns
 
+    schema = "doc_id bigint, text_id bigint, signature bigint, center int"
     shared = (
-        map_slices(texts, signatures, "doc_id bigint, signature bigint, center int")
+        map_slices(texts, signatures, schema)
         .groupBy("signature")
-        .agg(F.min("doc_id"), F.min_by("center", "doc_id"), F.count("*"))
-        .toDF("signature", "source_id", "source_center", "n")
+        .agg(F.min("doc_id"), F.min_by("text_id", "doc_id"), F.min_by("center", "doc_id"), F.count("*"))
+        .toDF("signature", "source_id", "source", "source_center", "n")
     )
     shared = materialize(shared.where("n > 1"), "shared-signatures")
-    every = map_slices(texts, windows, "doc_id bigint, signature bigint, center int, first int, last int")
-    links = join_skewed(screen(every, shared, "signature"), shared.drop("n"), ["signature"], ["doc_id"], shared)
-    return links.where("doc_id != source_id or center != source_center").drop("signature", "center")
+    every = map_slices(texts, windows, f"{schema}, first int, last int")
+    links = join_skewed(screen(every, shared, "signature"), shared.drop("n"), ["signature"], ["text_id"], shared)
+    links = links.where("text_id != source or center != source_center")
+    # Rows that share a doc_id don't repeat each other, so a link between them counts as one within a text.
+    source = "if(doc_id = source_id, text_id, source) as source"
+    return links.selectExpr("text_id", "first", "last", source, "source_center")
 
 
-def _proposals(links: pa.ListArray, doc_ids: np.ndarray, rules: PassageRules) -> Iterator[Sequence]:
+def _proposals(links: pa.ListArray, text_ids: np.ndarray, rules: PassageRules) -> Iterator[Sequence]:
     first, last, source, center = (column.to_numpy().astype(np.int64) for column in links.flatten().flatten())
     rows = owners(list_sizes(links))
 
     # Where this many links lead elsewhere, too few may be left to agree on the true source.
     starts, ends = overlaps(rows, first, last, rules.n_hashes - rules.min_agreeing + 1)
     no_source = pa.nulls(len(starts), pa.int64())
-    yield doc_ids[starts >> 32], starts & _POSITION, ends & _POSITION, no_source, no_source
+    yield text_ids[starts >> 32], starts & _POSITION, ends & _POSITION, no_source, no_source
 
     order = np.lexsort((source, rows))
-    order = order[source[order] != doc_ids[rows[order]]]
+    order = order[source[order] != text_ids[rows[order]]]
     rows, first, last, source, center = rows[order], first[order], last[order], source[order], center[order]
     pairs = np.cumsum((np.diff(rows, prepend=-1) != 0) | (np.diff(source, prepend=0) != 0))
     starts, ends = overlaps(pairs, first, last, 1)
@@ -90,26 +100,26 @@ def _proposals(links: pa.ListArray, doc_ids: np.ndarray, rules: PassageRules) ->
     blocks = lowest[link] + ramp(n_blocks)
     once = np.unique(stretch[link] << 32 | blocks, return_index=True)[1]
     link, stretch = link[once], stretch[link[once]]
-    yield doc_ids[rows[link]], starts[stretch] & _POSITION, ends[stretch] & _POSITION, source[link], blocks[once]
+    yield text_ids[rows[link]], starts[stretch] & _POSITION, ends[stretch] & _POSITION, source[link], blocks[once]
 
 
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
-    """(doc_id, first, end, source_id, block): a stretch of run starts, with each block to compare it with.
+    """(text_id, first, end, source, block): a stretch of run starts, with each block to compare it with.
 
     A stretch without a source holds runs that must be compared exactly, unless a passage covers them.
     """
 
     def propose(batches: Slices) -> Iterator[Sequence]:
         for batch in batches:
-            yield from _proposals(batch["links"], batch["doc_id"].to_numpy(), rules)
+            yield from _proposals(batch["links"], batch["text_id"].to_numpy(), rules)
 
-    gathered = F.collect_list(F.struct("first", "last", "source_id", "source_center")).alias("links")
-    schema = "doc_id bigint, first bigint, end bigint, source_id bigint, block bigint"
-    return map_batches(links.repartition("doc_id").distinct().groupBy("doc_id").agg(gathered), propose, schema)
+    gathered = F.collect_list(F.struct("first", "last", "source", "source_center")).alias("links")
+    schema = "text_id bigint, first bigint, end bigint, source bigint, block bigint"
+    return map_batches(links.repartition("text_id").distinct().groupBy("text_id").agg(gathered), propose, schema)
 
 
 def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Add ``tokens``, the content of each candidate's block. Blocks are cut where their documents are read."""
+    """Add the ``source_id`` and ``tokens`` of each candidate's block. Blocks are cut where their texts are read."""
 
     def cut(slices: Slices) -> Iterator[Sequence]:
         for batch in slices:
@@ -118,22 +128,24 @@ def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rules: PassageR
             rows, blocks = owners(n_blocks), ramp(n_blocks)
             starts = tokens.starts[rows] + blocks * _BLOCK_TOKENS
             ends = np.minimum(starts + _BLOCK_TOKENS, tokens.ends[rows])
-            yield batch["doc_id"].take(rows), blocks, [tokens.hashes[a:b].tobytes() for a, b in zip(starts, ends)]
+            contents = [tokens.hashes[a:b].tobytes() for a, b in zip(starts, ends)]
+            yield batch["text_id"].take(rows), blocks, batch["doc_id"].take(rows), contents
 
-    key, address = ["source_id", "block"], F.xxhash64("source_id", "block")
-    requests = candidates.where("source_id is not null")
-    sources = screen(texts, requests.select(F.col("source_id").alias("doc_id")), "doc_id")
-    blocks = map_slices(sources, cut, "source_id bigint, block bigint, tokens binary")
+    key, address = ["source", "block"], F.xxhash64("source", "block")
+    requests = candidates.where("source is not null")
+    sources = screen(texts, requests.select(F.col("source").alias("text_id")), "text_id")
+    blocks = map_slices(sources, cut, "source bigint, block bigint, source_id bigint, tokens binary")
     blocks = screen(blocks.withColumn("address", address), requests.select(address.alias("address")), "address")
     demand = requests.groupBy(key).agg(F.count("*").alias("n"))
-    fetched = join_skewed(requests, blocks.drop("address"), key, ["doc_id"], demand)
-    return fetched.unionByName(candidates.where("source_id is null"), allowMissingColumns=True)
+    # A source whose row is repeated would otherwise answer every request that many times.
+    fetched = join_skewed(requests, blocks.drop("address").distinct(), key, ["text_id"], demand)
+    return fetched.unionByName(candidates.where("source is null"), allowMissingColumns=True)
 
 
 def _verify(tokens: np.ndarray, candidates: list[tuple], rules: PassageRules) -> tuple[list[tuple], np.ndarray]:
     """A document's passages as (first, last, source_id, similarity), and the starts of its unsettled runs."""
     passages, is_open = [], np.zeros(max(len(tokens) - rules.run + 1, 0), bool)
-    for (source_id, first, end), group in groupby(candidates, itemgetter(0, 1, 2)):
+    for (source_id, _, first, end), group in groupby(candidates, itemgetter(0, 1, 2, 3)):
         if source_id is None:
             is_open[first:end] = True
             continue
@@ -157,9 +169,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
             tokens, bounds = Tokens.of(batch["text"], rules), bounds_of(list_sizes(batch["candidates"]))
             flat = list(zip(*(column.to_pylist() for column in batch["candidates"].flatten().flatten())))
             found, unsettled = [], []
-            for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
+            for row, ids in enumerate(zip(batch["doc_id"].to_pylist(), batch["text_id"].to_pylist())):
                 passages, runs = _verify(tokens[row], flat[bounds[row] : bounds[row + 1]], rules)
-                found += [(doc_id, *passage, None) for passage in passages]
+                found += [(*ids, *passage, None) for passage in passages]
                 unsettled.append(runs)
             if found:
                 yield map(list, zip(*found))
@@ -167,28 +179,27 @@ def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
             at = tokens.starts[rows] + firsts
             prints = sum(tokens.hashes[at + offset] * weight for offset, weight in enumerate(weights))
             blanks = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.float64())
-            yield batch["doc_id"].take(rows), firsts, firsts + rules.run - 1, *blanks, prints.view(np.int64)
+            holders = batch["doc_id"].take(rows), batch["text_id"].take(rows)
+            yield *holders, firsts, firsts + rules.run - 1, *blanks, prints.view(np.int64)
 
-    gathered = F.sort_array(F.collect_set(F.struct("source_id", "first", "end", "block", "tokens")))
-    per_document = _with_source_tokens(candidates, texts, rules).groupBy("doc_id").agg(gathered.alias("candidates"))
-    concerned = screen(texts, candidates, "doc_id").join(per_document.hint("merge"), "doc_id")
-    schema = "doc_id bigint, first bigint, last bigint, source_id bigint, similarity double, fingerprint bigint"
-    return map_slices(concerned, verify, schema)
+    gathered = F.sort_array(F.collect_set(F.struct("source_id", "source", "first", "end", "block", "tokens")))
+    per_text = _with_source_tokens(candidates, texts, rules).groupBy("text_id").agg(gathered.alias("candidates"))
+    return map_slices(screen(texts, candidates, "text_id").join(per_text.hint("merge"), "text_id"), verify, _VERIFIED)
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """(doc_id, first_word, end_word, source_id, similarity) of the repeats; a document's may overlap."""
-    texts = id_and_text(docs).where("doc_id is not null")
+    """(doc_id, text_id, first_word, end_word, source_id, similarity) of the repeats; a text's may overlap."""
+    texts = id_and_text(docs).where("doc_id is not null").withColumn("text_id", text_id())
     candidates = materialize(_candidates(_window_links(texts, rules), rules), "passage-candidates")
     verified = materialize(_verified(candidates, texts, rules), "verified-passages")
 
-    runs = verified.where("fingerprint is not null").select("doc_id", "first", "last", "fingerprint")
+    runs = verified.where("fingerprint is not null").select("doc_id", "text_id", "first", "last", "fingerprint")
     shared = runs.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
     shared = shared.where("n > 1")
-    exact = join_skewed(runs, shared.drop("n"), ["fingerprint"], ["doc_id"], shared).where("doc_id != source_id")
+    exact = join_skewed(runs, shared.drop("n"), ["fingerprint"], ["text_id"], shared).where("doc_id != source_id")
     passages = verified.where("fingerprint is null").unionByName(exact.withColumn("similarity", F.lit(1.0)))
-    end_word = (F.col("last") + rules.shingle_words).alias("end_word")
-    return passages.select("doc_id", F.col("first").alias("first_word"), end_word, "source_id", "similarity")
+    extent = F.col("first").alias("first_word"), (F.col("last") + rules.shingle_words).alias("end_word")
+    return passages.select("doc_id", "text_id", *extent, "source_id", "similarity")
 
 
 def _remove(text: str, repeats: list[dict]) -> tuple[list[tuple], int, str]:
@@ -220,9 +231,10 @@ def _with_removal(docs: DataFrame, rules: PassageRules) -> DataFrame:
         return pa.array([_remove(text, found) if found else None for text, found in rows], layout)
 
     gathered = F.sort_array(F.collect_set(F.struct("first_word", "end_word", "source_id", "similarity")))
-    repeats = materialize(repeated_passages(docs, rules).groupBy("doc_id").agg(gathered.alias("repeats")), "repeats")
+    repeats = materialize(repeated_passages(docs, rules).groupBy("text_id").agg(gathered.alias("repeats")), "repeats")
     concerned_text = F.when(F.col("repeats").isNotNull(), whole_text("row.text"))
-    return attach(boxed(docs), repeats, "doc_id").withColumn("removal", remove(concerned_text, "repeats"))
+    rows = boxed(docs).withColumn("text_id", text_id(whole_text("row.text")))
+    return attach(rows, repeats, "text_id").withColumn("removal", remove(concerned_text, "repeats"))
 
 
 def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -230,7 +242,7 @@ def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
     ``passages`` lists (start, end, source_id, similarity) in code points of the original text, end exclusive.
     Null, empty and short texts are returned as they are, and so are rows without a doc_id. Rows that share a
-    doc_id are taken for one document: they don't repeat each other, and all lose the same words.
+    doc_id don't repeat each other; each loses only what its own text repeats, and each can be a source.
     """
     return _with_removal(docs.select("doc_id", "text"), rules).select(
         "doc_id",

@@ -37,6 +37,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), whole_text().alias("text"))
 
 
+def text_id(text: Column | str = "text") -> Column:
+    """A hash that tells apart the texts of one doc_id, or null without a doc_id.
+
+    What is gathered under it is bounded by one text's length, however many rows share a doc_id.
+    """
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", text))
+
+
 def _cuts(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about ``SLICE_BYTES`` of text. A row is never divided."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

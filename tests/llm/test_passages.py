@@ -9,7 +9,7 @@ from scopesift.llm import queries
 from scopesift.llm.arrays import mix
 from scopesift.llm.compact_windows import PassageRules, Tokens, compact_windows, overlaps
 from scopesift.llm.passages import deduplicate_passages, drop_repeated_passages
-from tests.llm.support import by_id, documents, prose, words_of
+from tests.llm.support import by_id, documents, prose, table, words_of
 from tests.support import load
 
 
@@ -110,6 +110,24 @@ def test_a_passage_in_most_documents_stays_in_the_first(spark):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_rows_that_share_an_id_lose_only_what_their_own_text_repeats(spark):
+    early, late, other = unique("p", 80), unique("q", 70), unique("r", 60)
+    cases = [
+        (1, early, 0),
+        *[(2, early + unique("a", 10), 80)] * 3,
+        (2, unique("b", 90), 0),
+        *[(2, late, 0)] * 200,
+        (2, unique("c", 5) + late, 0),
+        (2, other, 0),
+        (3, edited(late, 35), 70),
+        (4, other, 60),
+        (None, early, 0),
+    ]
+    docs = table(spark, [(doc_id, " ".join(words), "en", str(n), 0) for n, (doc_id, words, _) in enumerate(cases)])
+    left = {int(row.source): words_of(row.text) for row in drop_repeated_passages(docs).collect()}
+    assert [left.get(n, []) for n in range(len(cases))] == [words[n_removed:] for _, words, n_removed in cases]
+
+
 def test_collages_of_overlapping_and_repetitive_pieces(spark):
     draw = random.Random(0)
     pool = unique("p", 500) + ["echo"] * 70 + ["tick", "tock"] * 40 + unique("p", 60)
