@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopesift.llm.arrays import bounds_of, buffers, list_sizes, lists, owners, strings
-from scopesift.llm.texts import Slices, id_and_text, map_slices
+from scopesift.llm.texts import Slices, id_and_text, map_slices, text_id
 from scopesift.llm.vocabulary import Encoder, Vocabulary, word_edges
 from scopesift.operators.relational import join_skewed
 from scopesift.operators.screening import attach, screen
@@ -95,19 +95,20 @@ def repair_joins(chunks: Chunks, chunk_ids: pa.ListArray, encoder: Encoder) -> p
 
 
 def chunk_occurrences(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """(doc_id, chunk): the digests of each document's distinct chunks."""
+    """(text_id, chunk): the digests of each document's distinct chunks."""
 
     def digest(slices: Slices) -> Iterator[Sequence]:
         for rows in slices:
             chunks = Chunks(rows["text"], chunk_bytes)
-            if found := dict.fromkeys(zip(rows["doc_id"].to_numpy()[chunks.rows].tolist(), chunks.digests())):
+            if found := dict.fromkeys(zip(rows["text_id"].to_numpy()[chunks.rows].tolist(), chunks.digests())):
                 yield map(list, zip(*found))
 
-    return map_slices(id_and_text(docs).where("doc_id is not null"), digest, "doc_id bigint, chunk binary")
+    texts = id_and_text(docs).where("doc_id is not null").select(text_id().alias("text_id"), "text")
+    return map_slices(texts, digest, "text_id bigint, chunk binary")
 
 
 def _encode_shared(texts: DataFrame, shared: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
-    """(chunk, packed ids) of the chunks in ``shared``, each taken from the document named there."""
+    """(chunk, packed ids) of the chunks in ``shared``, each taken from the text named there."""
     id_type = np.min_scalar_type(vocabulary.size - 1)
 
     def encode(slices: Slices) -> Iterator[Sequence]:
@@ -118,8 +119,8 @@ def _encode_shared(texts: DataFrame, shared: DataFrame, vocabulary: Vocabulary,
             ids = encoder.encode(chunks.texts().take(np.fromiter(places.values(), int)))
             yield list(places), _packed(ids, id_type)
 
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("chunk").alias("wanted"))
-    holders = screen(texts, shared, "doc_id").join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    wanted = shared.groupBy("text_id").agg(F.collect_list("chunk").alias("wanted"))
+    holders = screen(texts, shared, "text_id").join(wanted.hint("merge"), "text_id").dropDuplicates(["text_id"])
     return map_slices(holders, encode, "chunk binary, ids binary")
 
 
@@ -129,14 +130,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
     A null or empty text has no ids. Rows with a repeated or null doc_id are each encoded exactly too, since a
     chunk is recognised by its content and encoded in place if no ids came for it.
     """
-    texts, id_type = id_and_text(docs), np.min_scalar_type(vocabulary.size - 1)
+    texts, id_type = id_and_text(docs).withColumn("text_id", text_id()), np.min_scalar_type(vocabulary.size - 1)
     occurrences = materialize(chunk_occurrences(docs, chunk_bytes), "chunks")
-    shared = occurrences.groupBy("chunk").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    shared = occurrences.groupBy("chunk").agg(F.min("text_id").alias("text_id"), F.count("*").alias("n"))
     shared = materialize(shared.where("n > 1"), "shared-chunks")
     uses = screen(occurrences, shared, "chunk")
     encoded = _encode_shared(texts, shared, vocabulary, chunk_bytes)
-    ready = join_skewed(uses, encoded, ["chunk"], ["doc_id"], shared)
-    ready = ready.groupBy("doc_id").agg(F.collect_set(F.struct("chunk", "ids")).alias("ready"))
+    ready = join_skewed(uses, encoded, ["chunk"], ["text_id"], shared)
+    ready = ready.groupBy("text_id").agg(F.collect_set(F.struct("chunk", "ids")).alias("ready"))
 
     def assemble(slices: Slices) -> Iterator[Sequence]:
         encoder = vocabulary.encoder()
@@ -152,7 +153,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
             yield rows["doc_id"], repair_joins(chunks, pool.take(sources), encoder), *counts
 
     schema = "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint"
-    return map_slices(attach(texts, ready, "doc_id", keys=uses), assemble, schema)
+    return map_slices(attach(texts, ready, "text_id", keys=uses), assemble, schema)
 
 
 def _packed(ids: pa.ListArray, id_type: np.dtype) -> pa.BinaryArray:

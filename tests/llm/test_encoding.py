@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scopesift.errors import InputError
-from scopesift.llm import queries
+from scopesift.llm import encoding, queries
 from scopesift.llm.encoding import Chunks, decode, encode_documents, repair_joins
 from scopesift.llm.vocabulary import Vocabulary
 from scopesift.operators.relational import local_table
@@ -86,3 +86,17 @@ def test_the_query_digests_ids_and_text(spark, sample, tokenizer):
         contents = np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False).encode()
         expected.append((row.doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert [row[:4] for row in by_id(queries.token_digests(spark, sample))] == sorted(expected)
+
+
+def test_a_text_is_sent_only_its_own_chunks_however_many_share_its_id(spark, vocabulary, tokenizer, monkeypatch):
+    sent, attach = [], encoding.attach
+
+    def measured(rows, ready, *arguments, **options):
+        sent.extend(size for (size,) in ready.selectExpr("size(ready)").collect())
+        return attach(rows, ready, *arguments, **options)
+
+    monkeypatch.setattr(encoding, "attach", measured)
+    texts = [prose(n // 2, 200) for n in range(200)]
+    rows = encode_documents(table(spark, [(7, text, "en", "web", 1) for text in texts]), vocabulary).collect()
+    assert sorted(row.ids for row in rows) == sorted(tokenizer.encode(text).ids for text in texts)
+    assert max(sent) <= max(row.n_chunks for row in rows)
