@@ -234,7 +234,9 @@ def _with_removal(docs: DataFrame, rules: PassageRules) -> DataFrame:
     repeats = materialize(repeated_passages(docs, rules).groupBy("text_id").agg(gathered.alias("repeats")), "repeats")
     concerned_text = F.when(F.col("repeats").isNotNull(), whole_text("row.text"))
     rows = boxed(docs).withColumn("text_id", text_id(whole_text("row.text")))
-    return attach(rows, repeats, "text_id").withColumn("removal", remove(concerned_text, "repeats"))
+    # The mark keeps the optimiser from copying the call into a later filter, which takes a second worker per task.
+    removal = remove.asNondeterministic()(concerned_text, "repeats")
+    return attach(rows, repeats, "text_id").withColumn("removal", removal)
 
 
 def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -10,7 +10,7 @@ from scopesift.llm.arrays import mix
 from scopesift.llm.compact_windows import PassageRules, Tokens, compact_windows, overlaps
 from scopesift.llm.passages import deduplicate_passages, drop_repeated_passages
 from tests.llm.support import by_id, documents, prose, table, words_of
-from tests.support import load
+from tests.support import load, physical_plan
 
 
 def unique(tag, n_words):
@@ -128,6 +128,10 @@ def test_rows_that_share_an_id_lose_only_what_their_own_text_repeats(spark):
     assert [left.get(n, []) for n in range(len(cases))] == [words[n_removed:] for _, words, n_removed in cases]
 
 
+def test_texts_cross_to_python_once_to_be_cut(spark):
+    assert physical_plan(drop_repeated_passages(documents(spark, [prose(1, 60)] * 2))).count("ArrowEvalPython") == 1
+
+
 def test_collages_of_overlapping_and_repetitive_pieces(spark):
     draw = random.Random(0)
     pool = unique("p", 500) + ["echo"] * 70 + ["tick", "tock"] * 40 + unique("p", 60)
