@@ -13,10 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from scopesift.errors import InputError
-from scopesift.llm.arrays import Words, hash_windows, mix
+from scopesift.llm.arrays import Words, bounds_of, hash_windows, mix
 
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
+_ROUNDING = 0.01
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,25 @@ def _similarity(passage: np.ndarray, source: np.ndarray, places: np.ndarray, rul
     return n_common / (len(ours) + len(theirs) - n_common)
 
 
+def possible_matches(
+    is_hit: np.ndarray, is_new: np.ndarray, is_open: np.ndarray, places: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """Which hits can lie in a matching passage that has an open token, if a source holds none but the hits.
+
+    Such a passage is a chain of hits, at least a run long, and ``similarity`` of its distinct tokens are hits.
+    ``is_new`` marks the first place of each token, so that a miss never counts twice.
+    """
+    hits, found, n_open = np.flatnonzero(is_hit), np.zeros(len(is_hit), bool), bounds_of(is_open)
+    surplus = bounds_of(is_hit) - rules.similarity * bounds_of(is_hit | is_new)
+    # Each chain is set below all before it, so that no passage ends in a later one.
+    depth = np.cumsum(np.diff(places[hits], prepend=0) > rules.max_gap + 1) * (len(is_hit) + 1)
+    best = np.maximum.accumulate((surplus[hits + 1] - depth)[::-1])
+    last = hits[::-1].take(np.searchsorted(best, surplus[hits] - depth - _ROUNDING), mode="clip")
+    is_start = (last - hits + 1 >= rules.run) & (n_open[last + 1] > n_open[hits])
+    found[hits] = np.maximum.accumulate(np.where(is_start, last, -1)) >= hits
+    return found
+
+
 def matching_passages(
     tokens: np.ndarray, source: np.ndarray, places: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, int, float]]:

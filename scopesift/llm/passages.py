@@ -4,8 +4,8 @@
    however many documents share a passage.
 2. Within a document, an interval join finds the stretches where enough hash functions point to one source.
 3. The source's tokens around those links are fetched in blocks, and the similarity is computed.
-4. A link may lead to a document that holds only a fragment, and so hide the true source. Runs for which that
-   can have happened are compared exactly with each other.
+4. A link may lead to a document that holds only a fragment, and so hide the true source. So the stretches where
+   enough signatures are shared, with whomever, are searched for exact and near copies of each other.
 
 So of all the documents that share ``min_words`` words in a row, at most one keeps them. Repeats within one
 document are left alone. Texts without a candidate are never shuffled.
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from scopesift.llm.arrays import bounds_of, is_space, list_sizes, mix, owners, ramp
+from scopesift.llm.arrays import bounds_of, is_space, list_sizes, lists, owners, ramp
 from scopesift.llm.compact_windows import PassageRules, Tokens, compact_windows, matching_passages, overlaps
+from scopesift.llm.stretches import PASSAGES, open_tokens, remaining_passages
 from scopesift.llm.texts import Slices, boxed, id_and_text, map_batches, map_slices, text_id, unboxed, whole_text
 from scopesift.operators.relational import join_skewed
 from scopesift.operators.screening import attach, screen
@@ -33,9 +34,7 @@ from scopesift.scratch import materialize
 
 _BLOCK_TOKENS = 64
 _POSITION = (1 << 32) - 1
-_VERIFIED = (
-    "doc_id bigint, text_id bigint, first bigint, last bigint, source_id bigint, similarity double, fingerprint bigint"
-)
+_VERIFIED = f"{PASSAGES}, tokens array<bigint>, settled array<bigint>"
 _REMOVAL = (
     "struct<passages: array<struct<start: int, end: int, source_id: bigint, similarity: double>>, "
     "n_removed_words: bigint, text: string>"
@@ -43,7 +42,7 @@ _REMOVAL = (
 
 
 def _window_links(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """(text_id, first, last, source, source_center) of each window that isn't the first with its signature.
+    """(text_id, first, last, source, source_center) of each window whose signature several rows have.
 
     Windows are computed twice, which is cheaper than storing them: most are shared with no other document.
     """
@@ -71,7 +70,6 @@ def _window_links(texts: DataFrame, rules: PassageRules) -> DataFrame:
     shared = materialize(shared.where("n > 1"), "shared-signatures")
     every = map_slices(texts, windows, f"{schema}, first int, last int")
     links = join_skewed(screen(every, shared, "signature"), shared.drop("n"), ["signature"], ["text_id"], shared)
-    links = links.where("text_id != source or center != source_center")
     # Rows that share a doc_id don't repeat each other, so a link between them counts as one within a text.
     source = "if(doc_id = source_id, text_id, source) as source"
     return links.selectExpr("text_id", "first", "last", source, "source_center")
@@ -81,8 +79,8 @@ def _proposals(links: pa.ListArray, text_ids: np.ndarray, rules: PassageRules) -
     first, last, source, center = (column.to_numpy().astype(np.int64) for column in links.flatten().flatten())
     rows = owners(list_sizes(links))
 
-    # Where this many links lead elsewhere, too few may be left to agree on the true source.
-    starts, ends = overlaps(rows, first, last, rules.n_hashes - rules.min_agreeing + 1)
+    # Wherever this many signatures are shared, some holder other than the first may agree on all of them.
+    starts, ends = overlaps(rows, first, last, rules.min_agreeing)
     no_source = pa.nulls(len(starts), pa.int64())
     yield text_ids[starts >> 32], starts & _POSITION, ends & _POSITION, no_source, no_source
 
@@ -106,7 +104,7 @@ def _proposals(links: pa.ListArray, text_ids: np.ndarray, rules: PassageRules) -
 def _candidates(links: DataFrame, rules: PassageRules) -> DataFrame:
     """(text_id, first, end, source, block): a stretch of run starts, with each block to compare it with.
 
-    A stretch without a source holds runs that must be compared exactly, unless a passage covers them.
+    A stretch without a source holds runs that may match those of any other such stretch.
     """
 
     def propose(batches: Slices) -> Iterator[Sequence]:
@@ -142,45 +140,45 @@ def _with_source_tokens(candidates: DataFrame, texts: DataFrame, rules: PassageR
     return fetched.unionByName(candidates.where("source is null"), allowMissingColumns=True)
 
 
-def _verify(tokens: np.ndarray, candidates: list[tuple], rules: PassageRules) -> tuple[list[tuple], np.ndarray]:
-    """A document's passages as (first, last, source_id, similarity), and the starts of its unsettled runs."""
-    passages, is_open = [], np.zeros(max(len(tokens) - rules.run + 1, 0), bool)
+def _verify(tokens: np.ndarray, candidates: list[tuple], rules: PassageRules) -> tuple[list[tuple], list[tuple]]:
+    """A document's passages as (first, last, source_id, similarity), and its stretches as (first, last, settled)."""
+    passages, stretches, is_shared = [], [], np.zeros(len(tokens), bool)
     for (source_id, _, first, end), group in groupby(candidates, itemgetter(0, 1, 2, 3)):
+        start = max(first - rules.run, 0)
         if source_id is None:
-            is_open[first:end] = True
+            is_shared[start : end + 2 * rules.run] = True
             continue
         blocks = {block: np.frombuffer(content, np.uint64) for *_, block, content in group}
         source = np.concatenate(list(blocks.values()))
         places = (np.array(list(blocks))[:, None] * _BLOCK_TOKENS + np.arange(_BLOCK_TOKENS)).ravel()
-        start = max(first - rules.run, 0)
         for a, b, similarity in matching_passages(tokens[start : end + 2 * rules.run], source, places, rules):
             passages.append((start + a, start + b, source_id, similarity))
-    for first, last, *_ in passages:
-        is_open[first : last - rules.run + 2] = False
-    return passages, np.flatnonzero(is_open)
+    extents = np.array([passage[:2] for passage in passages], np.int64).reshape(-1, 2)
+    for start, end in np.flatnonzero(np.diff(is_shared, prepend=False, append=False)).reshape(-1, 2).tolist():
+        settled = extents[(extents[:, 0] < end) & (extents[:, 1] >= start)].ravel()
+        is_open = not len(settled) or open_tokens(end - start, settled - start, rules).any()
+        stretches.append((start, end - 1, settled.tolist() if is_open else None))
+    return passages, stretches
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Rows for passages, with a source and a similarity, and rows for unsettled runs, with a fingerprint."""
+    """Rows for passages, with a source and a similarity, and rows for shared stretches, with their tokens."""
 
     def verify(slices: Slices) -> Iterator[Sequence]:
-        weights = mix(np.arange(1, rules.run + 1, dtype=np.uint64)) | 1
         for batch in slices:
             tokens, bounds = Tokens.of(batch["text"], rules), bounds_of(list_sizes(batch["candidates"]))
             flat = list(zip(*(column.to_pylist() for column in batch["candidates"].flatten().flatten())))
-            found, unsettled = [], []
+            found, shared, contents = [], [], []
             for row, ids in enumerate(zip(batch["doc_id"].to_pylist(), batch["text_id"].to_pylist())):
-                passages, runs = _verify(tokens[row], flat[bounds[row] : bounds[row + 1]], rules)
-                found += [(*ids, *passage, None) for passage in passages]
-                unsettled.append(runs)
+                passages, stretches = _verify(tokens[row], flat[bounds[row] : bounds[row + 1]], rules)
+                found += [(*ids, *passage, None, None) for passage in passages]
+                shared += [(*ids, first, last, None, None, settled) for first, last, settled in stretches]
+                contents += [tokens[row][first : last + 1].view(np.int64) for first, last, _ in stretches]
             if found:
                 yield map(list, zip(*found))
-            rows, firsts = owners([len(runs) for runs in unsettled]), np.concatenate(unsettled)
-            at = tokens.starts[rows] + firsts
-            prints = sum(tokens.hashes[at + offset] * weight for offset, weight in enumerate(weights))
-            blanks = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.float64())
-            holders = batch["doc_id"].take(rows), batch["text_id"].take(rows)
-            yield *holders, firsts, firsts + rules.run - 1, *blanks, prints.view(np.int64)
+            if shared:
+                *columns, settled = map(list, zip(*shared))
+                yield *columns, lists(np.concatenate(contents), bounds_of(list(map(len, contents)))), settled
 
     gathered = F.sort_array(F.collect_set(F.struct("source_id", "source", "first", "end", "block", "tokens")))
     per_text = _with_source_tokens(candidates, texts, rules).groupBy("text_id").agg(gathered.alias("candidates"))
@@ -193,11 +191,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     candidates = materialize(_candidates(_window_links(texts, rules), rules), "passage-candidates")
     verified = materialize(_verified(candidates, texts, rules), "verified-passages")
 
-    runs = verified.where("fingerprint is not null").select("doc_id", "text_id", "first", "last", "fingerprint")
-    shared = runs.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
-    shared = shared.where("n > 1")
-    exact = join_skewed(runs, shared.drop("n"), ["fingerprint"], ["text_id"], shared).where("doc_id != source_id")
-    passages = verified.where("fingerprint is null").unionByName(exact.withColumn("similarity", F.lit(1.0)))
+    remaining = remaining_passages(verified.where("source_id is null").drop("source_id", "similarity"), rules)
+    passages = verified.where("source_id is not null").drop("tokens", "settled").unionByName(remaining)
     extent = F.col("first").alias("first_word"), (F.col("last") + rules.shingle_words).alias("end_word")
     return passages.select("doc_id", "text_id", *extent, "source_id", "similarity")
 

@@ -7,7 +7,14 @@ import pyarrow as pa
 
 from scopesift.llm import queries
 from scopesift.llm.arrays import mix
-from scopesift.llm.compact_windows import PassageRules, Tokens, compact_windows, overlaps
+from scopesift.llm.compact_windows import (
+    PassageRules,
+    Tokens,
+    compact_windows,
+    matching_passages,
+    overlaps,
+    possible_matches,
+)
 from scopesift.llm.passages import deduplicate_passages, drop_repeated_passages
 from tests.llm.support import by_id, documents, prose, table, words_of
 from tests.support import load, physical_plan
@@ -71,6 +78,20 @@ def test_the_interval_join_finds_where_enough_intervals_meet():
         assert found == places[depths >= depth].tolist()
 
 
+def test_the_bound_on_matches_keeps_every_hit_of_a_passage_with_an_open_token():
+    draw, rules, n_passages = np.random.default_rng(0), PassageRules(min_words=14, max_gap=3), 0
+    for _ in range(300):
+        source, places = draw.integers(0, draw.choice([20, 1000]), 100).astype(np.uint64), np.arange(100)
+        tokens = np.where(draw.random(100) < 0.2, draw.integers(1000, 1010, 100).astype(np.uint64), source)
+        is_hit, is_open = np.isin(tokens, source), draw.random(100) < 0.1
+        is_new = np.isin(places, np.unique(tokens, return_index=True)[1])
+        is_lost = is_hit & ~possible_matches(is_hit, is_new, is_open, places, rules)
+        for first, last, _ in matching_passages(tokens, source, places, rules):
+            n_passages += 1
+            assert not (is_open[first : last + 1].any() and is_lost[first : last + 1].any())
+    assert n_passages > 100
+
+
 def test_repeats_go_and_everything_else_stays(spark):
     shared, short = unique("p", 120), unique("q", 49)
     cases = [
@@ -97,6 +118,35 @@ def test_earlier_fragments_do_not_hide_the_true_source(spark):
     assert [row.n_removed_words for row in deduplicated(spark, fragments + copies)] == [0] * 120 + [51] * 30
 
 
+def test_near_copies_behind_fragments_and_frequent_lines_are_found_as_by_comparing_all_pairs(spark):
+    rules, line = PassageRules(), unique("line", 30)
+    passages = [unique(f"p{n}x", 60) for n in range(30)] + [line + unique(f"q{n}x", 30) for n in range(30)]
+    fragments = [part for words in passages for part in (words[:45], words[25:])]
+    lines = [unique(f"a{n}x", 30) + line + unique(f"b{n}x", 30) for n in range(60)]
+    word_lists = fragments + lines + passages + [edited(words, 45) for words in passages]
+    word_lists[: len(fragments)] = [unique(f"f{n}x", 5) + words + [f"g{n}"] * 10 for n, words in enumerate(fragments)]
+    tokens, expected = Tokens.of(pa.array(map(" ".join, word_lists)), rules), []
+    for row in range(len(word_lists)):
+        pairs = (matching_passages(tokens[row], tokens[n], np.arange(len(tokens[n])), rules) for n in range(row))
+        expected.append(len({at for found in pairs for first, last, _ in found for at in range(first, last + 5)}))
+    assert expected == [0] * 240 + [60] * 60
+    removed = [row.n_removed_words for row in deduplicated(spark, word_lists)]
+    assert removed == expected, f"{removed.count(60)} of 60 near copies found"
+
+
+def test_every_holder_is_tried_until_the_source_is_found(spark):
+    passages = [unique(f"p{n}x", 60) for n in range(5)]
+    # Each decoy holds every shingle of a passage and of its near copy, but in pieces too short to match.
+    decoys = [
+        p[:40] + unique(f"d{n}x", 20) + p[30:] + unique(f"e{n}x", 20) + edited(p, 45)[35:]
+        for p in passages
+        for n in range(300)
+    ]
+    rows = deduplicated(spark, decoys + passages + [edited(p, 45) for p in passages])
+    assert [row.n_removed_words for row in rows[-10:]] == [0] * 5 + [60] * 5
+    assert [[p.source_id for p in row.passages] for row in rows[-5:]] == [[row.doc_id] for row in rows[-10:-5]]
+
+
 def test_nearly_all_passages_at_the_least_length_and_similarity_are_found(spark):
     passages = [unique(f"p{n}x", 50) for n in range(200)]
     rows = deduplicated(spark, passages + [edited(words, 25) for words in passages])
