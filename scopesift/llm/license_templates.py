@@ -27,9 +27,22 @@ Software, and to permit persons to whom the Software is furnished to do so, subj
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of
 the Software."""
 
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE"""
+
+_MIT_REST = f"""{_AS_IS} AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
@@ -39,6 +52,14 @@ with the distribution."""
 _NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
@@ -56,16 +77,38 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE_REST = f"""In jurisdictions that recognize copyright laws, the author or authors of this software dedicate
+any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the
+public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+{_AS_IS} AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to https://unlicense.org/"""
+
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
 be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
 software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to
 the following restrictions"""
 
+_ZLIB_REST = """1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. 3. This notice may not be removed or altered from any source
+distribution."""
+
 _BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
 software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
 distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
 third-parties to whom the Software is furnished to do so, all subject to the following"""
 
+_BOOST_REST = f"""The copyright notices in the Software and this entire statement, including the above license grant,
+this restriction and the following disclaimer, must be included in all copies of the Software, in whole or in part,
+and all derivative works of the Software, unless such copies or derivative works are solely in the form of
+machine-executable object code generated by a source language processor.
+{_AS_IS}, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE
+LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the
 GNU Free Documentation License, Version {version} or any later version published by the Free Software Foundation"""
 
@@ -84,6 +127,11 @@ def _named(license: str, category: str, keys: str, *names: str) -> list[Template
     return [tag, *(Template(license, category, keys, f"licensed under {name}") for name in names)]
 
 
+def _wordings(license: str, category: str, keys: str, opening: str, rest: str) -> list[Template]:
+    """The whole text of a licence, and its opening, which is often quoted alone."""
+    return [Template(license, category, keys, text) for text in (f"{opening}\n{rest}", opening)]
+
+
 def _gnu(short: str, variant: str, version: str) -> list[Template]:
     license, name, keys = f"{short}-{version}", f"GNU {variant} General Public License", f"gnu {variant} {version}"
     return [
@@ -113,20 +161,20 @@ def _creative_commons(terms: str, spelled: str, category: str) -> Iterator[Templ
 
 TEMPLATES = (
     *_named("MIT", "permissive", "mit license", "the MIT License"),
-    Template("MIT", "permissive", "", _MIT),
+    *_wordings("MIT", "permissive", "", _MIT, _MIT_REST),
     *_named("ISC", "permissive", "isc license", "the ISC License"),
-    Template("ISC", "permissive", "", _ISC),
+    *_wordings("ISC", "permissive", "", _ISC, _ISC_REST),
     *_named("BSD-2-Clause", "permissive", "bsd 2 clause", "the BSD 2-Clause License"),
-    Template("BSD-2-Clause", "permissive", "", _BSD),
+    *_wordings("BSD-2-Clause", "permissive", "", _BSD, _BSD_REST),
     *_named("BSD-3-Clause", "permissive", "bsd 3 clause", "the BSD 3-Clause License"),
-    Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD} {_NO_ENDORSEMENT}"),
+    *_wordings("BSD-3-Clause", "permissive", "endorse", f"{_BSD} {_NO_ENDORSEMENT}", _BSD_REST),
     *_named("Apache-2.0", "permissive", "apache 2.0", "the Apache License, Version 2.0", "the Apache 2.0 License"),
     Template("Apache-2.0", "permissive", "apache 2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "permissive", "apache 2.0", _APACHE),
     *_named("Zlib", "permissive", "zlib license", "the zlib License"),
-    Template("Zlib", "permissive", "redistribute", _ZLIB),
+    *_wordings("Zlib", "permissive", "redistribute", _ZLIB, _ZLIB_REST),
     *_named("BSL-1.0", "permissive", "boost software license", "the Boost Software License"),
-    Template("BSL-1.0", "permissive", "transmit", _BOOST),
+    *_wordings("BSL-1.0", "permissive", "transmit", _BOOST, _BOOST_REST),
     *_gnu("GPL", "", "2.0"),
     *_gnu("GPL", "", "3.0"),
     *_gnu("LGPL", "Lesser", "2.1"),
@@ -148,6 +196,6 @@ TEMPLATES = (
     *_named("CC0-1.0", "public_domain", "cc0", "CC0"),
     Template("CC0-1.0", "public_domain", "cc0", "CC0 1.0 Universal"),
     *_named("Unlicense", "public_domain", "unlicense", "the Unlicense"),
-    Template("Unlicense", "public_domain", "", _UNLICENSE),
+    *_wordings("Unlicense", "public_domain", "", _UNLICENSE, _UNLICENSE_REST),
     Template("All-Rights-Reserved", "proprietary", "reserved rights all", "All rights reserved"),
 )

@@ -48,6 +48,25 @@ def test_every_template_is_found_as_its_own_licence_amid_prose(spark):
         assert [text[match.start : match.end] for match in row.matches] == [template.text.rstrip("./")]
 
 
+def test_a_whole_licence_is_matched_to_its_last_word_and_a_late_edit_lowers_its_coverage(spark):
+    endings = {
+        "MIT": "DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "BSD-2-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "Zlib": "altered from any source\ndistribution",
+        "BSL-1.0": "DEALINGS IN THE SOFTWARE",
+        "Unlicense": "refer to https://unlicense.org",
+    }
+    texts = [max((template.text for template in TEMPLATES if template.license == name), key=len) for name in endings]
+    # The changed endings are made up for the test.
+    changed = [text.replace(ending, "something else") for text, ending in zip(texts, endings.values())]
+    rows = by_id(scan_licenses(documents(spark, texts + changed)))
+    for (name, ending), text, whole, edited in zip(endings.items(), texts, rows, rows[len(texts) :]):
+        assert whole.license == edited.license == name and 0.9 < edited.coverage < whole.coverage == 1
+        assert text[: whole.matches[0].end].endswith(ending)
+
+
 def test_edited_wording_is_found_and_mere_mentions_are_not(spark):
     words = MIT_TEXT.split()
     cases = {
