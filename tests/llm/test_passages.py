@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from scopesift.llm import queries
+from scopesift.llm import phrases, queries, stretches
 from scopesift.llm.arrays import mix
 from scopesift.llm.compact_windows import (
     PassageRules,
@@ -16,6 +16,8 @@ from scopesift.llm.compact_windows import (
     possible_matches,
 )
 from scopesift.llm.passages import deduplicate_passages, drop_repeated_passages
+from scopesift.llm.source_blocks import SourceBlock
+from scopesift.operators.relational import join_skewed
 from tests.llm.support import by_id, documents, prose, table, words_of
 from tests.support import load, physical_plan
 
@@ -147,6 +149,56 @@ def test_every_holder_is_tried_until_the_source_is_found(spark):
     assert [[p.source_id for p in row.passages] for row in rows[-5:]] == [[row.doc_id] for row in rows[-10:-5]]
 
 
+def test_a_block_of_sources_gives_what_each_source_gives_alone():
+    draw, rules, n_passages = np.random.default_rng(1), PassageRules(min_words=14, max_gap=3), 0
+
+    def variant(base):
+        tokens = np.where(draw.random(len(base)) < 0.08, draw.integers(1000, 1030, len(base)), base)
+        parts = np.split(tokens, np.sort(draw.integers(1, len(base), 3)))
+        chosen = [0, *draw.choice([[1, 2, 3], [2, 1, 3], [2, 3, 3], [3, 0, 1]])]
+        return np.concatenate([parts[n] for n in chosen]).astype(np.uint64)
+
+    for _ in range(300):
+        base = draw.integers(0, draw.choice([3, 20, 300, 1000, 10**9]), 100)
+        tokens, *sources = (variant(base) for _ in range(7))
+        is_open, n_sources = draw.random(len(tokens)) < 0.1, draw.integers(0, 7)
+        expected = [
+            (first, last, n, similarity)
+            for n, source in enumerate(sources[:n_sources])
+            for first, last, similarity in matching_passages(tokens, source, np.arange(len(source)), rules)
+            if is_open[first : last + 1].any()
+        ]
+        block = SourceBlock(np.concatenate(sources), np.array(list(map(len, sources))), rules)
+        assert sorted(block.passages(tokens, is_open, n_sources)) == sorted(expected)
+        n_passages += len(expected)
+    assert n_passages > 500
+
+
+def test_frequent_lines_and_near_copies_are_not_joined_pair_by_pair(spark, monkeypatch):
+    draw, joined = random.Random(1), []
+    lines, original = [unique(f"l{n}x", 24) for n in range(30)], unique("p", 150)
+    word_lists = [unique(f"a{n}x", 9) + sum(draw.sample(lines, 3), []) for n in range(400)]
+    word_lists += [[f"e{n}{word}" if draw.random() < 0.04 else word for word in original] for n in range(400)]
+
+    def counted(*arguments):
+        joined.append((rows := join_skewed(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(stretches, "join_skewed", counted)
+    assert_sound_and_complete(dict(enumerate(map(" ".join, word_lists))), deduplicated(spark, word_lists))
+    assert max(joined) < 50 * len(word_lists)
+
+
+def test_small_shards_and_blocks_cut_the_same_words(spark, monkeypatch):
+    draw, original = random.Random(2), unique("p", 150)
+    word_lists = [[f"e{n % 9}{word}" if draw.random() < 0.04 else word for word in original] for n in range(80)]
+    expected = [row.text for row in deduplicated(spark, word_lists)]
+    monkeypatch.setattr(phrases, "_SHARD_TOKENS", 1000)
+    monkeypatch.setattr(stretches, "_BLOCK_TOKENS", 600)
+    monkeypatch.setattr(stretches, "_GROWTH", 5)
+    assert [row.text for row in deduplicated(spark, word_lists)] == expected
+
+
 def test_nearly_all_passages_at_the_least_length_and_similarity_are_found(spark):
     passages = [unique(f"p{n}x", 50) for n in range(200)]
     rows = deduplicated(spark, passages + [edited(words, 25) for words in passages])
