@@ -83,6 +83,20 @@ def test_thousands_of_terms_in_use_reach_a_flat_gradient(spark):
     assert np.abs([*(weights + errors @ vectors), errors.sum() / 100]).max() < 0.01
 
 
+@pytest.mark.parametrize(("model", "most_passes"), [("logistic_regression", 25), ("svm", 150)])
+def test_terms_that_occur_together_cost_few_passes(spark, monkeypatch, model, most_passes):
+    draw, passes, total = np.random.default_rng(5), [], blocks.Blocks.total
+    phrases = draw.random((4000, 20)) * (draw.random((4000, 20)) < 0.3)
+    vectors = phrases.repeat(5, axis=1) * (draw.random((4000, 100)) > np.geomspace(1e-3, 0.3, 100))
+    labels = (vectors @ draw.normal(size=100) + 3 * draw.normal(size=4000) > 0).astype(int)
+    monkeypatch.setattr(blocks.Blocks, "total", lambda self, work: passes.append(work) or total(self, work))
+    # A large c weighs the loss as that many times the rows would.
+    fit = Fit(model, 100.0)
+    found = fit_linear(as_rows(spark, vectors, labels), "key", 100, [fit])[fit]
+    assert len(passes) <= most_passes
+    assert_near_minimum(model, found, vectors, labels, fit.c)
+
+
 def test_a_label_without_rows_is_an_error(spark):
     with pytest.raises(InputError, match="no training rows with label 1"):
         fit_linear(as_rows(spark, np.eye(2), [0, 0]), "key", 2, [Fit("svm")])
