@@ -5,7 +5,7 @@ import pytest
 
 from scopesift.errors import InputError
 from scopesift.functions.distances import nearest_points
-from scopesift.operators import cells
+from scopesift.operators import cells, neighbors
 from scopesift.operators.neighbors import NeighborSearch
 from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
@@ -115,6 +115,31 @@ def test_the_approximate_search_compares_a_falling_share_of_the_pairs(spark, mon
     assert share_compared(16_000) < share_compared(1000) / 3
 
 
+def sparse_points(spark, vectors):
+    rows = [(n, 0, True, {"indices": np.flatnonzero(v), "values": v[v != 0]}) for n, v in enumerate(vectors)]
+    schema = "id bigint, label int, wanted boolean, vector struct<indices: array<int>, values: array<double>>"
+    return local_table(spark, rows, schema)
+
+
+def test_sparse_vectors_are_shipped_no_more_often_in_a_larger_class(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MIN_CELL_ROWS", 100)
+    monkeypatch.setattr(cells, "_MAX_MATRIX_VALUES", 100 * 256)
+
+    def visits_per_row(n_rows):
+        draw = np.random.default_rng(3)
+        vectors = draw.random((n_rows, 100)) * (draw.random((n_rows, 100)) < 0.2)
+        return NeighborSearch(100).plan(sparse_points(spark, vectors))[1].count() / n_rows
+
+    assert visits_per_row(8000) < 2 * visits_per_row(1000)
+
+
+def test_sparse_cells_searched_in_parts_give_the_same_as_measuring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr("scopesift.functions.distances._PART_VALUES", 30 * 70)
+    vectors = (np.random.default_rng(4).random((900, 30)) < 0.1).astype(float)
+    found = NeighborSearch(30, cell_rows=200).run(sparse_points(spark, vectors))
+    assert_same_rows(found.select(*COLUMNS), plain.neighbors(np.arange(900), np.zeros(900, int), vectors))
+
+
 @pytest.mark.parametrize(
     ("query", "factor", "share"), [(features.smote_oversample, 1.0, 1.0), (features.approx_smote_oversample, 1.1, 0.9)]
 )
