@@ -12,19 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scopesift.llm.arrays import bounds_of
+from scopesift.session import limit_batches
 
 SLICE_BYTES = 1 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Slices = Iterator[pa.RecordBatch]
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep the batches between the JVM and Python small, unless the session sets their size itself."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
-
-
 def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 

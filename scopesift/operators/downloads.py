@@ -19,6 +19,7 @@ from scopesift.operators import links
 from scopesift.operators.relational import fits_broadcast, latest_per
 from scopesift.operators.screening import screen
 from scopesift.scratch import checkpoint
+from scopesift.session import limit_batches
 
 RECENCY = ("fetched_at", "download_id")
 
@@ -122,6 +123,7 @@ def extract_pages(pdfs: DataFrame, extractor: PageExtractor = simple_pages) -> D
             extended = batch.append_column("pages", pages).append_column("error", errors)
             yield extended.drop_columns("content")
 
+    limit_batches(pdfs.sparkSession)
     schema = StructType([field for field in pdfs.schema if field.name != "content"])
     schema = schema.add("pages", ArrayType(StringType())).add("error", StringType())
     return pdfs.mapInArrow(read_batches, schema).withColumn("n_pages", F.array_size("pages"))

@@ -1,4 +1,5 @@
 import importlib.util
+import tracemalloc
 
 import pytest
 
@@ -47,6 +48,20 @@ def test_a_broken_file_becomes_an_error_row_and_stops_nothing(spark):
     assert {name for name, row in rows.items() if row.error and row.pages is row.n_pages is None} == set(BROKEN)
 
 
+def test_a_worker_holds_only_a_few_megabytes_of_files_at_a_time(spark):
+    def traced(content):
+        held, _ = tracemalloc.get_traced_memory()
+        if content.startswith(b"more"):
+            tracemalloc.start()
+        else:
+            tracemalloc.stop()
+        return [str(held)]
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(0, 600, 1, 1).selectExpr("binary(repeat(if(id < 599, 'more', 'last'), 1 << 16)) as content")
+    assert max(int(row.pages[0]) for row in extract_pages(files, traced).collect()) < 32 << 20
+
+
 def test_any_extractor_can_be_plugged_in(spark):
     files = local_table(spark, [(b"one\ftwo",)], "content binary")
     assert extract_pages(files, lambda data: data.decode().split("\f")).first().pages == ["one", "two"]
