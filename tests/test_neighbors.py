@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from scopesift.errors import InputError
 from scopesift.functions.distances import nearest_points
@@ -133,6 +134,28 @@ def test_sparse_vectors_are_shipped_no_more_often_in_a_larger_class(spark, monke
     assert visits_per_row(8000) < 2 * visits_per_row(1000)
 
 
+def test_no_task_of_a_sparse_search_compares_much_more_than_its_share(spark, monkeypatch):
+    def pairs_compared(queries, members, *_):
+        task, n_pairs = TaskContext.get().taskAttemptId(), len(queries) * len(members)
+        return np.array([0]), np.array([task]), np.array([n_pairs], float)
+
+    monkeypatch.setattr(neighbors, "_MIN_CELL_ROWS", 100)
+    monkeypatch.setattr(neighbors, "nearest_vectors", pairs_compared)
+    draw, search = np.random.default_rng(5), NeighborSearch(40)
+    vectors = draw.random((3000, 40)) * (draw.random((3000, 40)) < np.geomspace(0.5, 0.01, 40))
+    homes, visits = search.plan(sparse_points(spark, vectors))
+    loads = [row[1] for row in search._finds(homes, visits, homes).groupBy("neighbor_id").sum("distance").collect()]
+    assert max(loads) < 1.5 * np.mean(loads)
+    assert sum(loads) == 3000**2 and len(loads) >= 25
+
+
+def test_sparse_vectors_meet_only_their_own_class(spark):
+    vectors, ids = (np.random.default_rng(6).random((300, 20)) < 0.2).astype(float), np.arange(300)
+    rows = sparse_points(spark, vectors).selectExpr("id", "int(id % 3 = 0) as label", "vector")
+    found = NeighborSearch(20, cell_rows=60).run(rows)
+    assert_same_rows(found.select(*COLUMNS), plain.neighbors(ids, (ids % 3 == 0).astype(int), vectors))
+
+
 def test_sparse_cells_searched_in_parts_give_the_same_as_measuring_every_pair(spark, monkeypatch):
     monkeypatch.setattr("scopesift.functions.distances._PART_VALUES", 30 * 70)
     vectors = (np.random.default_rng(4).random((900, 30)) < 0.1).astype(float)
