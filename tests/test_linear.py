@@ -8,7 +8,9 @@ from scopesift.errors import InputError
 from scopesift.operators import blocks
 from scopesift.operators.linear import Fit, fit_linear
 from scopesift.operators.relational import local_table
-from scopesift.queries import corpus_sql, datasets, datasets_sql, features_sql, training
+from scopesift.operators.terms import Vectorizer
+from scopesift.queries import corpus_sql, datasets, datasets_sql, features_sql, inputs, training
+from scopesift.settings import TermRules
 from tests import plain
 from tests.support import assert_same_rows, load, run_sql, sql_records, tuples, write_tables
 
@@ -141,6 +143,35 @@ def test_grid_search_and_cross_validation_score_as_exact_solves_do(spark, sample
         assert np.mean(scores) >= 0.75
 
 
+def counted_excerpts(spark):
+    """Forty excerpts, made up for the test, and how often any of their texts has been computed."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def text(key):
+        reads.add(1)
+        return f"{('boiler fuel', 'supplier freight')[key % 2]} at site{key % 7}"
+
+    rows = spark.range(0, 40, 1, 2).selectExpr("id as excerpt_id", "int(id % 2) as label")
+    return rows.withColumn("text_excerpt", F.udf(text)("excerpt_id")), reads
+
+
+def test_the_grid_search_reads_each_text_once(spark, monkeypatch):
+    rows, reads = counted_excerpts(spark)
+    monkeypatch.setattr(inputs, "labeled", lambda *_, spread: rows)
+    monkeypatch.setattr(inputs, "term_rules", lambda *_: TermRules())
+    assert [row.mean_f1 for row in training.grid_search(spark, "unused").collect()] == [1.0] * 6
+    assert reads.value == 40
+
+
+@pytest.mark.parametrize("rules", [TermRules(), TermRules((), min_token_chars=1, max_words=3, vocabulary_size=5)])
+def test_fitting_and_transforming_at_once_gives_the_same_vectors(spark, rules):
+    texts = [None, "", "?!", "the and", "fuel", "Fuel, fuel\u00a0and a CO2-tax", "café fuel\nfuel tax"]
+    rows = local_table(spark, enumerate(texts), "key bigint, text_excerpt string")
+    vectorizer, features = Vectorizer.fit_transform(rows, rules, "key")
+    assert vectorizer == Vectorizer.fit(rows, rules)
+    assert sorted(features.collect()) == sorted(vectorizer.transform(rows).drop("text_excerpt").collect())
+
+
 def test_a_reloaded_model_scores_raw_text_as_before(spark, tables):
     rows = {row.excerpt_id: row for row in training.model_round_trip(spark, tables).collect()}
     assert set(rows) == {row.excerpt_id for row in load(tables, "labeled_excerpts") if row.split == "validation"}
