@@ -1,11 +1,13 @@
 """The linear classifiers and their tuning, against exact solves in NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
-from scopesift.operators import blocks
+from scopesift.operators import blocks, linear
 from scopesift.operators.linear import Fit, fit_linear
 from scopesift.operators.relational import local_table
 from scopesift.operators.terms import Vectorizer
@@ -99,6 +101,23 @@ def test_terms_that_occur_together_cost_few_passes(spark, monkeypatch, model, mo
     assert_near_minimum(model, found, vectors, labels, fit.c)
 
 
+def test_a_single_fit_gets_the_same_sums_without_unpacking_the_rows(spark):
+    draw = np.random.default_rng(6)
+    vectors, point = draw.random((400, 600)) * (draw.random((400, 600)) < 0.02), draw.normal(size=(601, 1))
+    vectors[[0, 7, -1]] = 0
+    batches = as_rows(spark, vectors, np.arange(400) % 2).toArrow().combine_chunks().to_batches()
+
+    def sums(n_fits):
+        fits, costs = [Fit("svm")] * n_fits, np.ones((2, n_fits))
+        return linear._loss_sums(fits, costs, point.repeat(n_fits, axis=1), np.full(n_fits, 0.03), batches)[:, 0]
+
+    tracemalloc.start()
+    alone, (_, peak) = sums(1), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert alone == pytest.approx(sums(8), abs=1e-9)
+    assert peak < vectors.nbytes / 4
+
+
 def test_a_label_without_rows_is_an_error(spark):
     with pytest.raises(InputError, match="no training rows with label 1"):
         fit_linear(as_rows(spark, np.eye(2), [0, 0]), "key", 2, [Fit("svm")])
