@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scopesift.errors import InputError
 from scopesift.operators import blocks, linear
+from scopesift.operators.classifiers import TextClassifier
 from scopesift.operators.linear import Fit, fit_linear
 from scopesift.operators.relational import local_table
 from scopesift.operators.terms import Vectorizer
@@ -174,6 +175,13 @@ def counted_excerpts(spark):
     return rows.withColumn("text_excerpt", F.udf(text)("excerpt_id")), reads
 
 
+def test_fitting_a_classifier_reads_each_text_once(spark):
+    rows, reads = counted_excerpts(spark)
+    model = TextClassifier.fit(rows, "excerpt_id", TermRules())
+    assert reads.value == 40
+    assert all(row.prediction == row.label for row in model.score(rows).collect())
+
+
 def test_the_grid_search_reads_each_text_once(spark, monkeypatch):
     rows, reads = counted_excerpts(spark)
     monkeypatch.setattr(inputs, "labeled", lambda *_, spread: rows)
