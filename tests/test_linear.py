@@ -226,3 +226,11 @@ def test_training_on_rule_labels_uses_the_corpus_alone(spark, tables, tmp_path):
     rows = sorted(training.train_on_rule_labels(spark, tables).collect())
     assert [row[:3] for row in rows] == [(key, y, rule[key]) for key, y in zip(validation.ids, validation.labels)]
     assert [row.probability for row in rows] == pytest.approx(exact, abs=0.005)
+
+
+def test_training_on_rule_labels_stores_the_corpus_only_as_words(spark, awkward, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    training.train_on_rule_labels(spark, awkward)
+    assert stored == [["filename", "label", "_words"]]
