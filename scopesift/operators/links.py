@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scopesift.functions.anchors import decode_hrefs, raw_hrefs
 from scopesift.functions.urls import response_error, succeeded
+from scopesift.session import limit_batches
 
 
 def with_hrefs(pages: DataFrame, *keep: str) -> DataFrame:
@@ -15,6 +16,7 @@ def with_hrefs(pages: DataFrame, *keep: str) -> DataFrame:
     """
     if "hrefs" in pages.columns:
         return pages.select(*keep, "hrefs")
+    limit_batches(pages.sparkSession)
     parsed = pages.select(*keep, raw_hrefs(F.col("html")).alias("hrefs"))
     return parsed.withColumn("hrefs", decode_hrefs(F.col("hrefs")))
 

@@ -1,10 +1,13 @@
 from html.parser import HTMLParser
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from scopesift.functions import anchors
 from scopesift.operators.links import with_hrefs
 from scopesift.operators.relational import local_table
+from scopesift.session import BATCH_SETTING
 
 # Made up for the test, with some pages cut off on purpose.
 CASES = {
@@ -69,3 +72,13 @@ PIECES = st.one_of(TAGS, TAGS.map("<!--{}-->".format), TAGS.map("<script>{}</scr
 @given(st.lists(st.lists(PIECES, min_size=1, max_size=4).map("".join), min_size=30, max_size=30))
 def test_agrees_with_an_html_parser_on_well_formed_pages(spark, pages):
     assert hrefs_of(spark, pages) == [Anchors(page).hrefs for page in pages]
+
+
+def test_a_worker_gets_only_a_few_megabytes_of_links_at_a_time(spark, monkeypatch):
+    def batch_bytes(pages: pa.Array) -> pa.Array:
+        return pa.array([[str(pages.nbytes)]] * len(pages))
+
+    monkeypatch.setattr(anchors, "_decode_pages", batch_bytes)
+    spark.conf.unset(BATCH_SETTING)
+    pages = spark.range(0, 400, 1, 1).selectExpr("concat('<a href=&lt;', id, repeat('x', 50000), '>') as html")
+    assert max(int(row.hrefs[0]) for row in with_hrefs(pages).collect()) < 8 << 20
