@@ -112,12 +112,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles_of_bytes(rows: DataFrame) -> list[str]:
-    """The plan below each shuffle that carries a binary column."""
+def shuffles(rows: DataFrame) -> list:
+    """The nodes of the plan that shuffle rows."""
 
-    def search(node) -> Iterator[str]:
-        if node.nodeName() == "Exchange" and ":binary" in node.schema().catalogString():
-            yield node.toString()
+    def search(node) -> Iterator:
+        if node.nodeName() == "Exchange":
+            yield node
         for index in range(node.children().size()):
             yield from search(node.children().apply(index))
 
@@ -125,6 +125,11 @@ def shuffles_of_bytes(rows: DataFrame) -> list[str]:
     return list(search(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
 
 
+def shuffles_of_bytes(rows: DataFrame) -> list[str]:
+    """The plan below each shuffle that carries a binary column."""
+    return [node.toString() for node in shuffles(rows) if ":binary" in node.schema().catalogString()]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

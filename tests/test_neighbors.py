@@ -6,13 +6,13 @@ from pyspark import TaskContext
 
 from scopesift.errors import InputError
 from scopesift.functions.distances import nearest_points
-from scopesift.operators import cells, neighbors
+from scopesift.operators import cells, neighbors, relational
 from scopesift.operators.neighbors import NeighborSearch
 from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
 from scopesift.queries import features
 from tests import plain
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, shuffles, tuples
 
 COLUMNS = ("id", "neighbor_rank", "label", "neighbor_id", "distance")
 
@@ -22,6 +22,25 @@ def points(spark, labels, vectors):
     return local_table(spark, rows, "id bigint, label int, vector array<double>")
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """A function that builds a result and gives the schema of each shuffle on the way, in checkpoints too."""
+    frame, schemas = type(spark.range(0)), []
+    store = frame.checkpoint
+
+    def noted(rows):
+        schemas.extend(node.schema().catalogString() for node in shuffles(rows))
+        return rows
+
+    def schemas_of(build):
+        schemas.clear()
+        noted(build())
+        return list(schemas)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: store(noted(rows)))
+    return schemas_of
+
+
 def share_within_a_tenth(found, exact, vectors):
     """Check approximate neighbours against exact ones; return each label's share of good rows."""
     found, exact = sorted(found), sorted(exact)
@@ -205,3 +224,29 @@ def test_equal_classes_need_no_rows_and_tiny_ones_are_an_error(spark):
     assert synthetic_rows(sparse_rows(spark, 4, 4), "key", NeighborSearch(3)).count() == 0
     with pytest.raises(InputError, match="over 2 rows with label 1"):
         synthetic_rows(sparse_rows(spark, 9, 2), "key", NeighborSearch(3))
+
+
+def test_a_drawn_vector_is_shuffled_to_its_draws_and_not_with_the_pairs(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    schemas = shuffled(lambda: synthetic_rows(sparse_rows(spark, 90, 30), "key", NeighborSearch(3)))
+    # Once to meet its draws, and once more with them to meet the neighbour.
+    assert sum("base:struct" in schema for schema in schemas) == 2
+
+
+def test_the_many_draws_of_a_tiny_class_are_spread_over_the_tasks(spark):
+    rows = synthetic_rows(sparse_rows(spark, 30_003, 3), "key", NeighborSearch(3))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = np.bincount([row[0] for row in rows.selectExpr("spark_partition_id()").collect()])
+    assert loads.sum() == 30_000 and loads.max() < 30_000 / 4
+
+
+def test_repeated_keys_and_empty_vectors_in_the_smaller_class(spark):
+    vectors = [(1, [], []), (2, [1], [1.0]), (3, [1], [3.0]), (4, [2], [7.0]), (4, [2], [7.0])]
+    schema = "key bigint, label int, features struct<indices: array<int>, values: array<double>>"
+    small = local_table(spark, [(key, 1, {"indices": at, "values": values}) for key, at, values in vectors], schema)
+    rows = small.union(sparse_rows(spark, 65, 0).selectExpr("key + 10", "label", "features"))
+    found = synthetic_rows(rows, "key", NeighborSearch(3)).collect()
+    assert {row.synthetic_no for row in found} == set(range(1, 61))
+    assert {row.base_id for row in found} == {1, 2, 3, 4} and {row.neighbor_id for row in found} == {1, 2, 3}
+    # Both rows of a repeated key are bases of its draws.
+    assert len(found) == 60 + len({row.synthetic_no for row in found if row.base_id == 4})
