class_neighbors: count digests before shuffling copies of a vector

Symptom: class_neighbors shuffled 195 MB for 21 MB of input, and moved every vector once just to look for copies.
Evidence: The window that numbers equal vectors shuffled 93,181 whole rows (20.1 MB) to set aside a few hundred, and grouping all digests again took 2.8 MB more.
Fix: Digests are counted on their own (1.9 MB). A bitmap of fixed size then lets only vectors with copies to spare into the window; all others stay where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 750 s, shuffle 3.78 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 16444 -> 11958 s, shuffle 49.65 -> 45.79 GB, spill 4.74 -> 3.56 GB, read 0.70 -> 0.70 GB, longest task 133 -> 70 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 1056 -> 906 s, shuffle 3.78 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -38,6 +38,11 @@ def screen(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     return _probe(rows, wanted, key, "left_semi")
 
 
+def screened_out(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows that ``screen`` leaves out. Rows with equal keys fall on the same side."""
+    return _probe(rows, wanted, key, "left_anti")
+
+
 def _matched(rows: DataFrame, keys: DataFrame, strategy: str, how: str) -> DataFrame:
     other = keys.toDF(*(f"_key{n}" for n in range(len(keys.columns))))
     equal = (F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(keys.columns, other.columns))

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 
 from scopesift.errors import InputError
 from scopesift.functions.distances import nearest_points
-from scopesift.operators import cells, neighbors, relational
+from scopesift.operators import cells, neighbors, relational, screening
 from scopesift.operators.neighbors import NeighborSearch
 from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
@@ -111,6 +111,38 @@ def test_small_classes_get_fewer_neighbours(spark, labels):
     assert_same_rows(found.select(*COLUMNS), plain.neighbors(np.arange(len(labels)), labels, vectors))
 
 
+def test_only_vectors_with_copies_to_spare_are_shuffled_to_find_them(spark, monkeypatch):
+    frame, n_shuffled = type(spark.range(0)), []
+    with_column = frame.withColumn
+
+    def counting(rows, name, value):
+        if name == "copy_no":
+            n_shuffled.append(rows.count())
+        return with_column(rows, name, value)
+
+    monkeypatch.setattr(frame, "withColumn", counting)
+    vectors = np.random.default_rng(7).normal(size=(500, 4))
+    vectors[:10], vectors[10:13] = vectors[0], vectors[10]
+    NeighborSearch(4).run(points(spark, np.zeros(500, int), vectors))
+    assert n_shuffled == [10]
+
+
+def test_copies_are_found_when_the_bitmap_lets_every_row_through(spark):
+    vectors = np.random.default_rng(8).integers(0, 5, size=(900, 3)).astype(float)
+    ids = np.arange(len(vectors))
+    with session_settings(spark, {screening.BITMAP_WORDS: "1"}):
+        found = NeighborSearch(3).run(points(spark, ids % 2, vectors))
+        assert_same_rows(found.select(*COLUMNS), plain.neighbors(ids, ids % 2, vectors))
+
+
+def test_a_repeated_id_among_copies_counts_once_past_the_first_three(spark):
+    rows = [(key, 0, [0.0]) for key in (1, 2, 3, 3, 3, 4)] + [(5, 0, [2.0])]
+    found = NeighborSearch(1).run(local_table(spark, rows, "id bigint, label int, vector array<double>"))
+    nearest = {1: (2, 3), 2: (1, 3), 3: (1, 2), 4: (1, 2), 5: (1, 2)}
+    expected = [(key, rank, 0, ids[rank - 1], 2.0 * (key == 5)) for key, ids in nearest.items() for rank in (1, 2)]
+    assert_same_rows(found.select(*COLUMNS), expected)
+
+
 @pytest.mark.parametrize("width", [3, 8, 40])
 def test_the_approximate_search_stays_close_whatever_the_dimension(spark, width):
     vectors = np.random.default_rng(1).normal(size=(3000, width))
