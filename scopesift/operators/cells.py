class_neighbors: send the top level of centers to the rows

Symptom: class_neighbors still shuffled 177 MB for 21 MB of input.
Evidence: Every vector was shuffled twice only to meet a handful of cell centers: once to be placed in a cell (17.7 MB) and once to plan its visits (18.7 MB).
Fix: The top level has at most 256 centers per class at any data size, so they now go to each task and the rows stay where they are. Deeper levels grow with the data and are still shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 750 s, shuffle 3.78 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 537 -> 285 MB; at 6 GB of input CPU 16444 -> 11958 s, shuffle 49.65 -> 45.79 GB, spill 4.74 -> 3.56 GB, read 0.70 -> 0.70 GB, longest task 133 -> 70 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 1056 -> 906 s, shuffle 3.78 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 285 MB.

@@ -6,11 +6,12 @@ out nothing, rows are dealt to equal cells instead.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -120,14 +121,42 @@ def _centers(members: DataFrame, width: int) -> DataFrame:
     return sample.groupBy("cell").applyInArrow(choose, "cell bigint, child bigint, center array<double>")
 
 
-def _split(members: DataFrame, centers: DataFrame, width: int) -> DataFrame:
+def _meet_centers(
+    rows: DataFrame,
+    centers: DataFrame,
+    depth: int,
+    size: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """``meet_in_batches`` for the centers of one level of the tree.
+
+    The top level has at most ``_MAX_CHILDREN`` centers per class however many rows there are, so they go to every
+    task and the rows stay where they are. Deeper levels grow with the data.
+    """
+    if depth:
+        return meet_in_batches(rows, centers, size, work, schema)
+    top = centers.toArrow()
+
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), size):
+                part = pa.table(batch.slice(start, size))
+                for cell in part["cell"].unique():
+                    in_cell = (side.filter(pc.equal(side["cell"], cell)) for side in (part, top))
+                    yield from work(*in_cell).to_batches()
+
+    return rows.mapInArrow(in_place, schema)
+
+
+def _split(members: DataFrame, centers: DataFrame, depth: int, width: int) -> DataFrame:
     """Move each row to the child of its cell whose center is nearest."""
 
     def place(rows: pa.Table, children: pa.Table) -> pa.Table:
         vectors, own_centers = to_matrix(rows["vector"], width), to_matrix(children.sort_by("child")["center"], width)
         return rows.append_column("nearest", [nearest_center(vectors, own_centers)])
 
-    placed = meet_in_batches(members, centers, max_matrix_rows(width), place, extended(members, "nearest bigint"))
+    placed = _meet_centers(members, centers, depth, max_matrix_rows(width), place, extended(members, "nearest bigint"))
     at_random = random_below(F.col("n_children"), SEED, "child", "cell", "id")
     child = F.when(F.col("is_stuck"), at_random).otherwise(F.col("nearest"))
     return placed.withColumns({"cell": F.xxhash64("cell", child), "parent_rows": F.col("n_rows")})
@@ -158,7 +187,7 @@ class CellTree:
             settled.append(placed.join(crowded, "cell", "left_anti"))
             members = placed.join(crowded, "cell")
             levels.append(checkpoint(_centers(members, width)))
-            placed = checkpoint(_split(members, levels[-1], width).select(placed.columns))
+            placed = checkpoint(_split(members, levels[-1], len(levels) - 1, width).select(placed.columns))
 
     def visits(self, seekers: DataFrame, reach: float) -> DataFrame:
         """A row per seeker and other ``cell`` within ``reach`` times its radius, with the reach that it takes.
@@ -180,11 +209,11 @@ class CellTree:
         at_root = "cell as home", "bigint(label) as cell", "0d as gap"
         waiting = seekers.selectExpr("id", "label", "vector", "radius", *at_root)
         arrived, added = [], "visits array<struct<child: bigint, gap: double>>"
-        for centers in self.levels:
+        for depth, centers in enumerate(self.levels):
             split = broadcast_if_small(centers.select("cell").distinct())
             arrived.append(waiting.join(split, "cell", "left_anti"))
             inside = waiting.join(split, "cell", "left_semi")
-            planned = meet_in_batches(inside, centers, max_matrix_rows(width), descend, extended(inside, added))
+            planned = _meet_centers(inside, centers, depth, max_matrix_rows(width), descend, extended(inside, added))
             waiting = checkpoint(planned).drop("gap").select("*", F.inline("visits"))
             waiting = waiting.withColumn("cell", F.xxhash64("cell", "child")).drop("visits", "child")
         visits = union_all([*arrived, waiting]).where("cell != home")

@@ -143,6 +143,17 @@ def test_a_repeated_id_among_copies_counts_once_past_the_first_three(spark):
     assert_same_rows(found.select(*COLUMNS), expected)
 
 
+def test_rows_are_not_shuffled_to_meet_the_top_level_of_centers(spark, shuffled, monkeypatch):
+    # Smaller than a batch from Spark, so that these are cut up.
+    monkeypatch.setattr(cells, "_MAX_MATRIX_VALUES", 1)
+    vectors, ids = np.random.default_rng(9).random((2400, 2)), np.arange(2400)
+    rows, search = points(spark, ids % 2, vectors).coalesce(2), NeighborSearch(2, cell_rows=300)
+    schemas = shuffled(lambda: search.plan(rows.selectExpr("*", "true as wanted"))[1])
+    # The sample in which centers are found, and the rows on their way to their own cells.
+    assert sum("vector:array" in schema for schema in schemas) == 2
+    assert_same_rows(search.run(rows).select(*COLUMNS), plain.neighbors(ids, ids % 2, vectors))
+
+
 @pytest.mark.parametrize("width", [3, 8, 40])
 def test_the_approximate_search_stays_close_whatever_the_dimension(spark, width):
     vectors = np.random.default_rng(1).normal(size=(3000, width))
