evidence_pages: shuffle the pages of ordinary reports once

Symptom: evidence_pages shuffled 59 MB for 15 MB of extracted pages.
Evidence: Every page text was shuffled by file name and page to pick its latest record (30.2 MB, keeping 172,536 of 178,591 rows) and again by file name to gather the report (28.5 MB).
Fix: Records are shuffled once by file name and both steps run there. A count over two narrow columns picks out a bounded list of very long or often re-extracted reports, which are still thinned page by page first, so a hot name cannot swamp a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 188 -> 191 s, shuffle 0.61 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 454 -> 456 s, shuffle 3.66 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB; with hot keys, at 1 GB of input CPU 186 -> 176 s, shuffle 0.51 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -9,12 +9,17 @@ from scopesift.functions.text import contains_any, join_pages
 from scopesift.operators.labeling import with_excerpts, with_rule_label
 from scopesift.settings import LabelRules
 
+# A report is crowded if its records outnumber twice its pages by more than the first, or if it has over the second.
+_SPARE_RECORDS = 64
+_MAX_RECORDS = 4096
+_MAX_CROWDED_REPORTS = 100_000
+
 
 def _current_pages(records: DataFrame) -> DataFrame:
     """One row per page of a report, with its latest text.
 
-    This is a partial aggregation, so superseded and repeated records of a page are dropped by the
-    task that reads them, however many there are.
+    Unless the records are already partitioned by report, this is a partial aggregation, so superseded
+    and repeated records of a page are dropped by the task that reads them, however many there are.
     """
     return records.groupBy("filename", "page_no").agg(
         F.max_by("page_text", F.struct("extracted_at", "record_id")).alias("page_text"),
@@ -23,13 +28,32 @@ def _current_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_reports(records: DataFrame) -> DataFrame:
+    """The names, as ``_crowded``, of a bounded number of reports that are very long or were extracted over and over.
+
+    A crowded report beyond that list holds under 1 / ``_MAX_CROWDED_REPORTS`` of the records.
+    """
+    sizes = records.groupBy("filename").agg(F.count("*").alias("n"), F.max("page_no").alias("last_page"))
+    crowded = sizes.where(f"n > least(2L * last_page + {_SPARE_RECORDS}, {_MAX_RECORDS})")
+    return crowded.orderBy(F.desc("n"), "filename").limit(_MAX_CROWDED_REPORTS).selectExpr("filename as _crowded")
+
+
 def assemble_reports(records: DataFrame) -> DataFrame:
     """One row per report: filename, n_pages, complete, completed_at, pages and text.
 
     A report is complete when it has every page from 1 to the greatest page count that any of its
     records states. ``completed_at`` is when the last of its pages was first extracted. The only
     group ever gathered is the current pages of one report, which is the output row itself.
+
+    An ordinary report's records are shuffled once, by file name. Those of a crowded one would swamp a
+    task, so they are first cut down page by page. The records are read once more to tell the two apart.
     """
+    crowded, same_name = F.broadcast(_crowded_reports(records)), F.expr("filename <=> _crowded")
+    ordinary = records.join(crowded, same_name, "left_anti").repartition("filename")
+    return _assemble(ordinary).union(_assemble(records.join(crowded, same_name, "left_semi")))
+
+
+def _assemble(records: DataFrame) -> DataFrame:
     expected = "filter(pages.page_no, number -> number between 1 and page_count)"
     return (
         _current_pages(records)
