@@ -1,6 +1,7 @@
 """Building test tables and comparing results."""
 
 import math
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -130,6 +131,20 @@ def shuffles_of_bytes(rows: DataFrame) -> list[str]:
     return [node.toString() for node in shuffles(rows) if ":binary" in node.schema().catalogString()]
 
 
+def rows_shuffled(result: DataFrame, columns: str) -> list[int]:
+    """For a result that has been collected, the rows of each shuffle whose schema matches the pattern ``columns``."""
+
+    def search(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange" and re.search(columns, node.schema().catalogString()):
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from search(node.plan())
+        for index in range(node.children().size()):
+            yield from search(node.children().apply(index))
+
+    return list(search(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

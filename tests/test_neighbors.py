@@ -12,7 +12,7 @@ from scopesift.operators.relational import local_table
 from scopesift.operators.smote import oversample, synthetic_rows
 from scopesift.queries import features
 from tests import plain
-from tests.support import assert_same_rows, session_settings, shuffles, tuples
+from tests.support import assert_same_rows, rows_shuffled, session_settings, shuffles, tuples
 
 COLUMNS = ("id", "neighbor_rank", "label", "neighbor_id", "distance")
 
@@ -211,6 +211,27 @@ def test_no_task_of_a_sparse_search_compares_much_more_than_its_share(spark, mon
     assert sum(loads) == 3000**2 and len(loads) >= 25
 
 
+def test_one_shipment_of_two_sparse_cells_serves_both_directions(spark):
+    vectors = np.random.default_rng(10).random((600, 8))
+    search = NeighborSearch(8, cell_rows=200)
+    homes, visits = search.plan(sparse_points(spark, vectors))
+    found = search._finds(homes, visits, homes)
+    found.collect()
+    # Three cells: each row goes to one meeting per cell, not once as a guest and once more as a host.
+    assert sum(rows_shuffled(found, "vector|point")) == 3 * 600
+
+
+@pytest.mark.parametrize(("wanted", "cell_rows"), [("id % 4 > 0", 25), ("id = 7", 25), ("id < 9", 1), ("false", 25)])
+def test_sparse_rows_that_want_no_neighbours_can_still_be_one(spark, wanted, cell_rows):
+    # Cells of one row on average leave some cells empty.
+    ids = np.arange(18 if cell_rows == 1 else 150)
+    vectors = (np.random.default_rng(11).random((len(ids), 12)) < 0.2).astype(float)
+    rows = sparse_points(spark, vectors).selectExpr("id", "int(id % 2) as label", "vector", f"{wanted} as wanted")
+    seekers = {row.id for row in rows.where("wanted").collect()}
+    expected = [row for row in plain.neighbors(ids, ids % 2, vectors) if row[0] in seekers]
+    assert_same_rows(NeighborSearch(12, cell_rows=cell_rows).run(rows).select(*COLUMNS), expected)
+
+
 def test_sparse_vectors_meet_only_their_own_class(spark):
     vectors, ids = (np.random.default_rng(6).random((300, 20)) < 0.2).astype(float), np.arange(300)
     rows = sparse_points(spark, vectors).selectExpr("id", "int(id % 3 = 0) as label", "vector")

@@ -1,14 +1,12 @@
 """Assembling reports from extracted pages. All page texts here are made up for the tests."""
 
-import re
-
 import pytest
 
 from scopesift.operators import pages
 from scopesift.operators.relational import local_table
 from scopesift.queries import corpus, corpus_sql
 from scopesift.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, at, physical_plan, run_sql, write_tables
+from tests.support import assert_same_rows, at, physical_plan, rows_shuffled, run_sql, write_tables
 
 
 def ordinary_records():
@@ -21,18 +19,8 @@ def polled_records(n):
 
 
 def shuffled_texts(rows) -> list[int]:
-    """Run the query, and count the rows of each shuffle that carried page texts."""
-
-    def search(node):
-        if node.nodeName() == "Exchange" and re.search("page_text|valueWith|buf:", node.schema().catalogString()):
-            yield node.metrics().apply("shuffleRecordsWritten").value()
-        if node.nodeName().endswith("QueryStage"):
-            yield from search(node.plan())
-        for index in range(node.children().size()):
-            yield from search(node.children().apply(index))
-
     rows.collect()
-    return list(search(rows._jdf.queryExecution().executedPlan().executedPlan()))
+    return rows_shuffled(rows, "page_text|valueWith|buf:")
 
 
 def test_the_pages_of_ordinary_reports_are_shuffled_once(spark, tmp_path):
